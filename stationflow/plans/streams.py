@@ -19,7 +19,7 @@ from stationflow.operators.ingest import parse_stations
 from stationflow.plans.common import EVENTS, messages_path
 from stationflow.session import new_run_dir, tune_session
 from stationflow.sources.events import events_station_view
-from stationflow.sources.message_log import read_queue_stream, stream_message_log
+from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
 from stationflow.streaming.runner import run_for
@@ -47,7 +47,7 @@ def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     tune_session(spark)
     out, ckpt = _paths(spark, "events-stream")
     path = table_path(tables_dir, EVENTS)
-    events = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    events = spark.readStream.schema(spark.read.parquet(path).schema).parquet(streamable_path(spark, path))
     stations = events_station_view(events)
     run_for([start_window_metrics(stations, out, ckpt, 3600, 1800, 0, with_stamp=False)], 0)
     return read_window_metrics(spark, out)
@@ -90,7 +90,7 @@ def read_queue_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     tune_session(spark)
     out, ckpt = _paths(spark, "queue")
     stream = read_queue_stream(
-        spark, "parquet", {"path": messages_path(tables_dir)},
+        spark, "parquet", {"path": streamable_path(spark, messages_path(tables_dir))},
         value_col="value", time_col="arrival_ts", id_col="message_id", schema=schemas.MESSAGE_LOG,
     )
     q = (

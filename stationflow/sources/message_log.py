@@ -7,6 +7,7 @@ consumer only needs the *envelope*: message id, payload bytes, arrival time.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,20 @@ def read_envelopes(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return to_envelope(read_message_log(spark, paths))
 
 
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts.
+
+    The stream source watches folders; a table stored as a single file is
+    given as an exact-name glob of its folder instead.
+    """
+    from stationflow.sinks.files import is_file
+
+    if is_file(spark, path):
+        parent, name = os.path.split(path.rstrip("/"))
+        return os.path.join(parent, "{" + name + "}")
+    return path
+
+
 def stream_message_log(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -45,7 +60,7 @@ def stream_message_log(
     reader = spark.readStream.schema(schemas.MESSAGE_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(streamable_path(spark, path))
 
 
 def read_queue_stream(
