@@ -22,6 +22,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Exact medians keep a map of distinct values per group; let a task hold
+    # that many groups in its hash table before it falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Overwrite only the partitions a retried write produces.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
