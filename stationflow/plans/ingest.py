@@ -114,3 +114,35 @@ def latest_station_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = reports.latest_station_record(parsed(spark, tables_dir))
     table_dir = new_run_dir(spark, "latest-station")
     return upsert(spark, table_dir, latest, merge_latest)
+
+
+# DuckDB statements of the delivery jobs, over a view named ``station_messages``.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT message_id, publish_ts, arrival_ts, delivery_attempt, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrival_ts) AS rn FROM station_messages
+) WHERE rn = 1
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT message_id, publish_ts, arrival_ts,
+       (epoch_us(arrival_ts) - epoch_us(publish_ts)) / 1e6 AS delay_seconds, delivery_attempt
+FROM station_messages WHERE epoch_us(arrival_ts) - epoch_us(publish_ts) > 300000000
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT message_id, count(*) AS log_rows, count(DISTINCT arrival_ts) AS deliveries,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM station_messages GROUP BY message_id HAVING count(*) > 1
+"""
+
+MESSAGE_RATE_PER_MINUTE_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(arrival_ts) / 60000000) * 60000000 AS BIGINT)) AS minute_start,
+       count(*) AS deliveries, count(DISTINCT message_id) AS messages
+FROM station_messages GROUP BY 1
+"""
+
+STAMP_ROWS_SQL = """
+SELECT message_id, arrival_ts,
+       strftime(CAST(timezone('UTC', arrival_ts) AS TIMESTAMP), '%Y-%m-%d_%I:%M') AS timestamp
+FROM station_messages
+"""

@@ -22,3 +22,40 @@ def combined_level_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.level_daily_summary(*_tables(spark, tables_dir))
+
+
+_TAGGED_SQL = """
+WITH t AS (
+  SELECT timestamp, 'minmax' AS tag, min_elevation, max_elevation, NULL::DOUBLE AS avg_elevation, NULL::DOUBLE AS median FROM minmax_levels
+  UNION ALL SELECT timestamp, 'average', NULL, NULL, avg_elevation, NULL FROM average_levels
+  UNION ALL SELECT timestamp, 'median', NULL, NULL, NULL, median FROM median_levels
+)
+"""
+
+# DuckDB statements of the level-table jobs.
+RECONCILE_LEVEL_TABLES_SQL = _TAGGED_SQL + """
+SELECT timestamp,
+       count(*) FILTER (WHERE tag = 'minmax') AS minmax_rows,
+       count(*) FILTER (WHERE tag = 'average') AS average_rows,
+       count(*) FILTER (WHERE tag = 'median') AS median_rows
+FROM t GROUP BY timestamp
+HAVING NOT (minmax_rows = 1 AND average_rows = 1 AND median_rows = 1)
+"""
+
+COMBINED_LEVEL_VIEW_SQL = """
+SELECT m.timestamp, m.min_elevation, m.max_elevation, a.avg_elevation, d.median
+FROM minmax_levels m JOIN average_levels a USING (timestamp) JOIN median_levels d USING (timestamp)
+WHERE m.timestamp IN (SELECT timestamp FROM minmax_levels GROUP BY 1 HAVING count(*) = 1)
+  AND m.timestamp IN (SELECT timestamp FROM average_levels GROUP BY 1 HAVING count(*) = 1)
+  AND m.timestamp IN (SELECT timestamp FROM median_levels GROUP BY 1 HAVING count(*) = 1)
+"""
+
+LEVEL_DAILY_SUMMARY_SQL = _TAGGED_SQL + """
+SELECT substr(timestamp, 1, 10) AS day,
+       count(*) FILTER (WHERE tag = 'minmax') AS minmax_rows,
+       count(*) FILTER (WHERE tag = 'average') AS average_rows,
+       count(*) FILTER (WHERE tag = 'median') AS median_rows,
+       min(min_elevation) AS lowest_elevation, max(max_elevation) AS highest_elevation,
+       avg(avg_elevation) AS mean_avg_elevation, avg(median) AS mean_median
+FROM t GROUP BY 1
+"""

@@ -135,3 +135,22 @@ def top_stations_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elevation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.elevation_histogram(parsed(spark, tables_dir))
+
+
+# DuckDB statement of the archive job, over a view named ``station_archive``.
+ARCHIVE_STAMP_METRICS_SQL = """
+WITH r AS (
+  SELECT timestamp, elevation,
+         row_number() OVER (PARTITION BY timestamp ORDER BY id, elevation) AS rn,
+         count(*) OVER (PARTITION BY timestamp) AS n
+  FROM station_archive
+)
+SELECT timestamp, n AS row_count, min(elevation) AS min_elevation, max(elevation) AS max_elevation,
+       avg(elevation) AS avg_elevation,
+       CASE WHEN n < 2 THEN NULL
+            WHEN n % 2 = 0 THEN (max(CASE WHEN rn = n // 2 THEN elevation END)
+                                 + max(CASE WHEN rn = n // 2 + 1 THEN elevation END)) / 2.0
+            ELSE CAST(max(CASE WHEN rn = n // 2 THEN elevation END) AS DOUBLE) END AS median,
+       CAST(quantile_cont(elevation, 0.5) AS DOUBLE) AS true_median
+FROM r GROUP BY timestamp, n
+"""

@@ -85,3 +85,39 @@ def replay_archive_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = spark.read.parquet(os.path.join(out, "payloads"))
     append_messages(staged.select("value"), os.path.join(out, "message_log"), None)
     return staged
+
+
+# DuckDB statements of the seed jobs, over a view named ``station_csv_rows``.
+COERCE_INT_FIELDS_SQL = """
+SELECT file_name, line_no,
+       COALESCE(CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS INTEGER) END, 0) AS id,
+       COALESCE(CASE WHEN regexp_full_match(elevation, '[+-]?[0-9]+') THEN TRY_CAST(elevation AS INTEGER) END, 0)
+         AS elevation
+FROM station_csv_rows
+"""
+
+SEED_DUPLICATE_RECORDS_SQL = """
+SELECT id, name, address, lon, lat, elevation, count(*) AS copies
+FROM station_csv_rows WHERE line_no <> 1
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REPLAY_TABLE_PASSES_SQL = """
+SELECT s.*, CAST(p AS INTEGER) AS pass_no FROM station_csv_rows s, range(1, 3) AS r(p)
+"""
+
+ENCODE_STATION_PAYLOADS_SQL = """
+SELECT file_name, line_no,
+       encode(concat_ws(',', coalesce(id, ''), '"' || coalesce(name, '') || '"',
+                        '"' || coalesce(address, '') || '"', coalesce(lon, ''), coalesce(lat, ''),
+                        coalesce(elevation, ''))) AS value
+FROM station_csv_rows WHERE line_no <> 1
+"""
+
+ESCAPE_QUOTE_PAYLOADS_SQL = """
+SELECT file_name, line_no,
+       encode(concat_ws(',', coalesce(id, ''), '"' || replace(coalesce(name, ''), '"', '""') || '"',
+                        '"' || replace(coalesce(address, ''), '"', '""') || '"', coalesce(lon, ''),
+                        coalesce(lat, ''), coalesce(elevation, ''))) AS value
+FROM station_csv_rows WHERE line_no <> 1
+"""
