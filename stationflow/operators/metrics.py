@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.ranking import N, positional_median, tuple_counts
+from stationflow.operators.ranking import N, positional_median, summary_with_median, tuple_counts
 from stationflow.operators.windows import assign_windows
 from stationflow.session import stage_table
 
@@ -46,15 +46,19 @@ def metrics_from_counts(
     order_cols: Sequence[str] = ("id", "elevation"),
     value_col: str = "elevation",
 ) -> DataFrame:
-    """Metric row per group from tuple counts ``(keys, order_cols, _n)``."""
-    stats = counts.groupBy(*keys).agg(*summary_aggregates(value_col))
-    median = positional_median(counts, keys, order_cols, value_col)
-    if keys:
-        joined = stats.join(median, list(keys), "left")
-    else:
-        # A single group: its median is one value, attached as a scalar subquery.
-        joined = stats.select("*", median.select("median").scalar().alias("median"))
-    return joined.select(*keys, *METRIC_COLUMNS)
+    """Metric row per group from tuple counts ``(keys, order_cols, _n)``.
+
+    Count, min, max, mean and the positional median come from one bucket-table
+    pass (``ranking.summary_with_median``); the true median is an exact
+    ``percentile`` with the counts as frequencies, joined on the group keys.
+    """
+    if not keys:
+        raise ValueError("use whole_table_metrics for a single group")
+    positional = summary_with_median(counts, keys, order_cols, value_col)
+    true_median = counts.groupBy(*keys).agg(
+        F.percentile(F.col(value_col), F.lit(0.5), F.col(N)).alias("true_median")
+    )
+    return positional.join(true_median, list(keys)).select(*keys, *METRIC_COLUMNS)
 
 
 def group_metrics(

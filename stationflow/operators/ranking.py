@@ -79,8 +79,26 @@ def values_at_ranks(
     """
     bucketed = _bucketed(counts, order_cols, bucket_bits)
     offsets = _bucket_offsets(bucketed, keys)
+    return rank_hits(bucketed, offsets, keys, order_cols, value_col, ranks).select(*keys, TOTAL, RANK, value_col)
+
+
+def rank_hits(
+    bucketed: DataFrame,
+    offsets: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    ranks: Callable[[Column], list[Column]],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Locate the wanted ranks: first the bucket (from ``offsets``), then the tuple inside it.
+
+    ``offsets`` has one row per (keys, bucket) with ``_bucket_n``,
+    ``_bucket_start`` and ``_total``; ``carry`` names further per-group columns
+    of ``offsets`` to keep on the result.
+    """
     wanted = offsets.select(
-        *keys, _B, _BSTART, _BN, TOTAL,
+        *keys, _B, _BSTART, _BN, TOTAL, *carry,
         F.explode(F.array_distinct(F.array(*ranks(F.col(TOTAL))))).alias(RANK),
     ).where((F.col(RANK) > F.col(_BSTART)) & (F.col(RANK) <= F.col(_BSTART) + F.col(_BN)))
     chosen = wanted.groupBy(*keys, _B).agg(F.min(_BSTART).alias(_BSTART))
@@ -89,10 +107,73 @@ def values_at_ranks(
         Window.unboundedPreceding, Window.currentRow
     )
     inside = inside.withColumn(_END, F.col(_BSTART) + F.sum(N).over(running))
-    hits = inside.join(wanted.select(*keys, _B, TOTAL, RANK), [*keys, _B]).where(
+    hits = inside.join(wanted.select(*keys, _B, TOTAL, RANK, *carry), [*keys, _B]).where(
         (F.col(RANK) > F.col(_END) - F.col(N)) & (F.col(RANK) <= F.col(_END))
     )
-    return hits.select(*keys, TOTAL, RANK, value_col)
+    return hits.select(*keys, TOTAL, RANK, value_col, *carry)
+
+
+def summary_with_median(
+    counts: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """Per group: row count, min, max, exact sum and the positional median, in one pass.
+
+    One aggregate over the tuple counts produces the bucket table; window
+    frames over it give both the bucket offsets and the group's count, min,
+    max and sum, which ride along to the rank lookup.  Groups need at least
+    one row.
+    """
+    v = F.col(value_col)
+    n = F.col(N)
+    bucketed = _bucketed(counts, order_cols, bucket_bits)
+    table = bucketed.groupBy(*keys, _B).agg(
+        F.sum(n).alias(_BN),
+        F.min(v).alias("_bmin"),
+        F.max(v).alias("_bmax"),
+        F.sum(v.cast("decimal(10,0)") * n.cast("decimal(19,0)")).alias("_bsum"),
+    )
+    ordered = Window.partitionBy(*keys).orderBy(_B)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = table.select(
+        *keys, _B, _BN,
+        (F.sum(_BN).over(running) - F.col(_BN)).alias(_BSTART),
+        F.sum(_BN).over(whole).alias(TOTAL),
+        F.min("_bmin").over(whole).alias("min_elevation"),
+        F.max("_bmax").over(whole).alias("max_elevation"),
+        F.sum("_bsum").over(whole).alias("_sum"),
+    )
+    carry = ["min_elevation", "max_elevation", "_sum"]
+    hits = rank_hits(bucketed, offsets, keys, order_cols, value_col, middle_ranks, carry)
+    h = F.floor(F.col(TOTAL) / 2)
+    per_group = hits.groupBy(*keys).agg(
+        F.first(TOTAL).alias(TOTAL),
+        F.first("min_elevation").alias("min_elevation"),
+        F.first("max_elevation").alias("max_elevation"),
+        F.first("_sum").alias("_sum"),
+        F.max(F.when(F.col(RANK) == h, F.col(value_col))).cast("double").alias("_lo"),
+        F.max(F.when(F.col(RANK) == h + 1, F.col(value_col))).cast("double").alias("_hi"),
+    )
+    return per_group.select(
+        *keys,
+        F.col(TOTAL).alias("row_count"),
+        "min_elevation",
+        "max_elevation",
+        (F.col("_sum").cast("double") / F.col(TOTAL)).alias("avg_elevation"),
+        _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi")).alias("median"),
+    )
+
+
+def _median_of(total: Column, lo: Column, hi: Column) -> Column:
+    return (
+        F.when(total < 2, F.lit(None).cast("double"))
+        .when(total % 2 == 0, (lo + hi) / 2)
+        .otherwise(lo)
+    )
 
 
 def middle_ranks(total: Column) -> list[Column]:
@@ -122,12 +203,7 @@ def positional_median(
         F.max(F.when(F.col(RANK) == h, F.col(value_col))).cast("double").alias("_lo"),
         F.max(F.when(F.col(RANK) == h + 1, F.col(value_col))).cast("double").alias("_hi"),
     )
-    median = (
-        F.when(F.col(TOTAL) < 2, F.lit(None).cast("double"))
-        .when(F.col(TOTAL) % 2 == 0, (F.col("_lo") + F.col("_hi")) / 2)
-        .otherwise(F.col("_lo"))
-    )
-    return per_group.select(*keys, median.alias(out_col))
+    return per_group.select(*keys, _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi")).alias(out_col))
 
 
 def tuple_starts(

@@ -22,6 +22,7 @@ from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
+from stationflow.streaming.late_rows import read_late_rows, start_late_rows
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
 
@@ -119,3 +120,17 @@ def stream_run_for_duration(spark: SparkSession, tables_dir: str, minutes: float
     )
     run_for([archive_q, metrics_q], minutes)
     return read_window_metrics(spark, os.path.join(root, "metrics"))
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed deliveries that reached the stream after (some of) their windows had closed.
+
+    Runs beside the window-metric stream with the same windows and four-hour
+    lateness bound; each late row carries how many of its windows it missed
+    and the watermark it was judged by.
+    """
+    tune_session(spark)
+    out, ckpt = _paths(spark, "late-rows")
+    stations = parse_stations(stream_message_log(spark, messages_path(tables_dir)))
+    run_for([start_late_rows(stations, out, ckpt, 600, 300, LATENESS_S)], 0)
+    return read_late_rows(spark, out, stations)

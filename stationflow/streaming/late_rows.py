@@ -1,0 +1,89 @@
+"""Side output of the windowed stream: rows that arrived after their windows closed.
+
+Spark's windowed aggregate silently leaves such rows out.  This query runs
+beside it on the same log and applies the same rule: the watermark used in
+micro-batch ``b`` is the largest arrival time of the batches before ``b`` minus
+the lateness bound, and a row misses every one of its windows whose end is at
+or before that watermark.  Each batch's largest arrival time is kept in a small
+table (one row per batch, written idempotently), so restarts see the same
+watermark.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from stationflow.operators.windows import check_window
+from stationflow.streaming.sinks import write_batch
+
+
+def missed_windows(ts, watermark_us: int, length_s: int, slide_s: int):
+    """How many of the windows holding ``ts`` end at or before the watermark."""
+    step = slide_s * 1_000_000
+    t = F.unix_micros(ts)
+    last_start = t - F.pmod(t, F.lit(step))
+    count = F.lit(0)
+    for k in range(length_s // slide_s):
+        end = last_start - k * step + length_s * 1_000_000
+        count = count + F.when(end <= F.lit(watermark_us), 1).otherwise(0)
+    return count
+
+
+def start_late_rows(
+    stations: DataFrame,
+    out_path: str,
+    checkpoint_path: str,
+    length_s: int = 600,
+    slide_s: int = 300,
+    delay_s: int = 4 * 3600,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the side-output query; late rows are appended to ``out_path`` once."""
+    check_window(length_s, slide_s)
+    progress_path = os.path.join(checkpoint_path, "batch_max_arrival")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            earlier = None
+            try:
+                seen = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
+                earlier = seen.agg(F.max("max_arrival_us")).first()[0]
+            except Exception as error:
+                if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+                    raise
+            if earlier is not None:
+                watermark = earlier - delay_s * 1_000_000
+                missed = missed_windows(F.col("arrival_ts"), watermark, length_s, slide_s)
+                late = batch.select("*", missed.alias("missed_windows")).where(F.col("missed_windows") > 0)
+                late = late.withColumn("watermark", F.timestamp_micros(F.lit(watermark)))
+                write_batch(late, batch_id, out_path)
+            progress = batch.agg(F.max(F.unix_micros("arrival_ts")).alias("max_arrival_us"))
+            write_batch(progress.where(F.col("max_arrival_us").isNotNull()), batch_id, progress_path)
+        finally:
+            batch.unpersist()
+
+    return (
+        stations.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_late_rows(spark, out_path: str, schema_of: DataFrame) -> DataFrame:
+    """Late rows written so far; an empty table with the right columns if there are none."""
+    try:
+        return spark.read.parquet(out_path).drop("batch_id")
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        cols = schema_of.select(
+            "*", F.lit(0).alias("missed_windows"), F.lit(None).cast("timestamp").alias("watermark")
+        )
+        return spark.createDataFrame([], cols.schema)

@@ -9,6 +9,7 @@ from stationflow.operators.metrics import window_metrics
 from stationflow.schemas import MESSAGE_LOG
 from stationflow.sources.message_log import stream_message_log
 from stationflow.streaming.ingest import read_table, start_ingest
+from stationflow.streaming.late_rows import read_late_rows, start_late_rows
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
 from tests import brute_force as bf
@@ -96,6 +97,7 @@ def test_fixture_windows_and_late_row(spark, scratch):
     ]
     log_dir, out, ckpt = (os.path.join(scratch, n) for n in ("log", "out", "ckpt"))
     emitted = []
+    late_out, late_ckpt = os.path.join(scratch, "late"), os.path.join(scratch, "late-ckpt")
     for k, batch in enumerate(batches):
         rows = [(100 * k + j, None, None, 1, payload(i, e)) for j, (_, i, e) in enumerate(batch)]
         df = spark.createDataFrame(rows, MESSAGE_LOG).withColumn(
@@ -104,6 +106,7 @@ def test_fixture_windows_and_late_row(spark, scratch):
         df.coalesce(1).write.mode("append").parquet(log_dir)
         stations = parse_stations(stream_message_log(spark, log_dir))
         run_for([start_window_metrics(stations, out, ckpt, 20, 10, 0, with_stamp=False)], 0)
+        run_for([start_late_rows(parse_stations(stream_message_log(spark, log_dir)), late_out, late_ckpt, 20, 10, 0)], 0)
         emitted.append(sorted(int(r.window_start.timestamp()) for r in read_window_metrics(spark, out).collect()))
     assert emitted[0] == [90]
     assert emitted[1] == [90, 100, 110, 120]
@@ -113,3 +116,5 @@ def test_fixture_windows_and_late_row(spark, scratch):
     assert final[90].median == 25.0 and final[100].median == 15.0 and final[100].row_count == 4
     assert final[110].median == 20.0 and final[110].true_median == 30.0 and final[110].row_count == 3
     assert final[120].median is None and final[140].median is None and 130 not in final
+    late = read_late_rows(spark, late_out, parse_stations(stream_message_log(spark, log_dir))).collect()
+    assert [(r.id, r.missed_windows) for r in late] == [(7, 2)]
