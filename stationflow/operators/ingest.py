@@ -84,8 +84,12 @@ def type_fields(split: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 
 def split_log(log: DataFrame, keep: tuple[str, ...] = ("message_id", "arrival_ts")) -> DataFrame:
-    """Decode, drop empty lines and split: ``keep`` columns, ``line``, ``fields``."""
-    return split_payloads(drop_empty(decode_messages(log, keep)))
+    """Decode, split and drop empty lines: ``keep`` columns, ``line``, ``fields``.
+
+    The empty-line filter comes after the split's generator, so it is not
+    pushed into the scan either (see ``split_payloads``).
+    """
+    return drop_empty(split_payloads(decode_messages(log, keep)))
 
 
 def parse_split(split: DataFrame, keep: tuple[str, ...] = ("message_id", "arrival_ts")) -> DataFrame:

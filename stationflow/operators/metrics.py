@@ -5,7 +5,8 @@ shuffle with map-side combine, so repeated records and hot stations are
 collapsed before any row crosses the network:
 
 * ``row_count``, ``min``, ``max`` - plain aggregates over the tuples.
-* ``avg_elevation`` - exact decimal sum of elevation * count over the row count.
+* ``avg_elevation`` - exact 64-bit sum of elevation * count over the row count
+  (ANSI arithmetic raises on overflow instead of wrapping).
 * ``true_median`` - ``percentile(elevation, 0.5, count)``: exact, buffered as a
   map of distinct values per group, mergeable across tasks.
 * ``median`` - the feed's positional median (``ranking.positional_median``).
@@ -30,7 +31,7 @@ METRIC_COLUMNS = [
 def summary_aggregates(value_col: str = "elevation", count_col: str = N) -> list:
     v = F.col(value_col)
     n = F.col(count_col)
-    exact_sum = F.sum(v.cast("decimal(10,0)") * n.cast("decimal(19,0)"))
+    exact_sum = F.sum(v.cast("long") * n)
     return [
         F.sum(n).alias("row_count"),
         F.min(v).alias("min_elevation"),

@@ -134,7 +134,7 @@ def summary_with_median(
         F.sum(n).alias(_BN),
         F.min(v).alias("_bmin"),
         F.max(v).alias("_bmax"),
-        F.sum(v.cast("decimal(10,0)") * n.cast("decimal(19,0)")).alias("_bsum"),
+        F.sum(v.cast("long") * n).alias("_bsum"),
     )
     ordered = Window.partitionBy(*keys).orderBy(_B)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -21,8 +21,8 @@ def min_max(rows: DataFrame) -> DataFrame:
 
 
 def average(rows: DataFrame) -> DataFrame:
-    """Mean elevation computed from an exact decimal sum; null when there are no rows."""
-    exact = F.sum(F.col("elevation").cast("decimal(38,0)"))
+    """Mean elevation from an exact 64-bit sum; null when there are no rows."""
+    exact = F.sum(F.col("elevation").cast("long"))
     return rows.agg((exact.cast("double") / F.count("elevation")).alias("avg_elevation"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationflow.operators.metrics import window_metrics
 from stationflow.plans.common import SLIDE_S, WINDOW_S, parsed
 from stationflow.plans.metrics import stamped
-from stationflow.session import new_run_dir, stage_table
+from stationflow.session import new_run_dir
 from stationflow.sinks.outputs import (
     archive_window_rows as archive_rows,
     read_window_outputs,
@@ -33,15 +33,12 @@ def archive_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_window_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three metric outputs and the archive for every window, written retry-safe.
+    """The archive and the three metric outputs for every window, written retry-safe.
 
-    The metrics are staged once so that the four outputs carry the same values;
-    the rows returned are read back from the written metric outputs.
+    The rows returned are read back from the written metric outputs.
     """
-    stations = parsed(spark, tables_dir)
-    metrics = stage_table(stamped(window_metrics(stations, WINDOW_S, SLIDE_S)), "window-metrics")
     out = new_run_dir(spark, "window-outputs")
-    write_outputs(metrics, archive_rows(stations, WINDOW_S, SLIDE_S), out)
+    write_outputs(parsed(spark, tables_dir), out, WINDOW_S, SLIDE_S)
     return read_window_outputs(spark, out)
 
 

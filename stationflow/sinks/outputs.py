@@ -39,13 +39,27 @@ def write_archive(archived: DataFrame, path: str) -> None:
     overwrite_partitions(archived.withColumn("window_date", window_date()), path, ["window_date"])
 
 
-def write_window_outputs(metrics: DataFrame, archived: DataFrame, out_dir: str) -> None:
-    """Write the three metric outputs and the archive for every window in ``metrics``.
+def write_window_outputs(stations: DataFrame, out_dir: str, length_s: int, slide_s: int) -> None:
+    """Archive every window's rows, then write its three metric rows.
 
-    ``metrics`` must be already computed (the caller stages it), so that the
-    four writes read the same values.  Null medians are skipped, as a window
-    with one row has no median.
+    The metrics are computed from the archive just written (three of its
+    columns), so the log is parsed once and the four outputs agree by
+    construction.  Null medians are skipped, as a window with one row has no
+    median.
     """
+    from stationflow.operators.metrics import group_metrics
+    from stationflow.session import stage_table
+
+    archive_path = os.path.join(out_dir, ARCHIVE_DIR)
+    write_archive(archive_window_rows(stations, length_s, slide_s), archive_path)
+    archived = stations.sparkSession.read.parquet(archive_path).select("window_start", "window_end", "id", "elevation")
+    metrics = group_metrics(archived, ["window_start", "window_end"])
+    metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")
+    write_metric_outputs(metrics, out_dir)
+
+
+def write_metric_outputs(metrics: DataFrame, out_dir: str) -> None:
+    """The three metric outputs of already computed (staged) window metrics."""
     m = metrics.withColumn("window_date", window_date())
     keys = ["window_start", "window_end", "window_date"]
     overwrite_partitions(m.select("min_elevation", "max_elevation", "timestamp", *keys),
@@ -54,7 +68,6 @@ def write_window_outputs(metrics: DataFrame, archived: DataFrame, out_dir: str)
                          os.path.join(out_dir, AVERAGE_DIR), ["window_date"])
     overwrite_partitions(m.where(F.col("median").isNotNull()).select("median", "timestamp", *keys),
                          os.path.join(out_dir, MEDIAN_DIR), ["window_date"])
-    write_archive(archived, os.path.join(out_dir, ARCHIVE_DIR))
 
 
 def read_window_outputs(spark, out_dir: str) -> DataFrame:

@@ -56,11 +56,19 @@ def stream_message_log(
 
     New Parquet files are picked up in the order they appear; the source offsets
     live in the query's checkpoint, so a restart neither skips nor repeats files.
+    A log stored as a single file arrives as one split per micro-batch, so its
+    rows are spread over the cluster's cores before parsing; a folder of many
+    files is left alone.
     """
+    from stationflow.sinks.files import is_file
+
     reader = spark.readStream.schema(schemas.MESSAGE_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(streamable_path(spark, path))
+    stream = reader.parquet(streamable_path(spark, path))
+    if is_file(spark, path):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def read_queue_stream(

@@ -30,8 +30,11 @@ def start_ingest(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Materialise the micro-batch once: the jobs below read it in several
+        # branches, which would otherwise each re-run the source or state step.
         batch.persist()
         try:
+            batch.count()
             split = split_log(batch, KEEP)
             table = parse_split(split, KEEP)
             if stamp:

@@ -48,8 +48,11 @@ def start_late_rows(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Materialise the micro-batch once: the jobs below read it in several
+        # branches, which would otherwise each re-run the source or state step.
         batch.persist()
         try:
+            batch.count()
             earlier = None
             try:
                 seen = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id)

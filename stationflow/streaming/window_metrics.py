@@ -10,6 +10,7 @@ from stationflow.functions.stamps import write_stamp
 from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
 from stationflow.operators.ranking import N
 from stationflow.operators.windows import window_column
+from stationflow.session import stage_table
 from stationflow.streaming.sinks import write_batch
 
 
@@ -29,10 +30,16 @@ def closed_window_counts(stations: DataFrame, length_s: int, slide_s: int, delay
 
 
 def metrics_of_closed_windows(counts: DataFrame, with_stamp: bool = True) -> DataFrame:
-    """Metric rows from one micro-batch of closed-window tuple counts."""
+    """Metric rows from one micro-batch of closed-window tuple counts.
+
+    The counts are written once below the scratch root and read back, so the
+    stateful step that produced them runs once even though the metrics read
+    them in several branches.
+    """
     flat = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id", "elevation", N
     )
+    flat = stage_table(flat, "closed-window-counts")
     metrics = metrics_from_counts(flat, ["window_start", "window_end"]).select(
         "window_start", "window_end", *METRIC_COLUMNS
     )
@@ -58,11 +65,7 @@ def start_window_metrics(
     counts = closed_window_counts(stations, length_s, slide_s, delay_s)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(metrics_of_closed_windows(batch, with_stamp), batch_id, out_path)
-        finally:
-            batch.unpersist()
+        write_batch(metrics_of_closed_windows(batch, with_stamp), batch_id, out_path)
 
     return (
         counts.writeStream.outputMode("append")
