@@ -45,11 +45,13 @@ def split_payloads(lines: DataFrame) -> DataFrame:
     The split is produced by a one-element generator.  Filters on a
     generator's output stay above it, so a later field-count filter is not
     pushed down into the scan; for a small log that was spread over more
-    tasks after the scan, the regex split then runs in all of them.
+    tasks after the scan, the regex split then runs in all of them.  Only the
+    line goes through the generator; the other columns pass alongside it and
+    are pruned from the scan when a job does not use them.
     """
-    cols = [c for c in lines.columns]
-    row = F.struct(*[F.col(c) for c in cols], split_fields(F.col("line")).alias("fields"))
-    return lines.select(F.inline(F.array(row)))
+    others = [c for c in lines.columns if c != "line"]
+    pair = F.struct(F.col("line").alias("line"), split_fields(F.col("line")).alias("fields"))
+    return lines.select(*others, F.inline(F.array(pair)))
 
 
 def _field(i: int) -> Column:
