@@ -48,3 +48,28 @@ def archive_payloads(archive: DataFrame) -> DataFrame:
         quote_text=False,
     )
     return archive.select(value.alias("value"), "timestamp")
+
+
+def stamp_instant(stamp):
+    """A ``yyyy-MM-dd_hh:mm`` stamp back to an instant (UTC, hours read as 00-11).
+
+    The 12-hour stamp cannot tell 00:05 from 12:05; both become 00:05, which
+    formats back to the same stamp.
+    """
+    def part(start, length):
+        return F.substring(stamp, start, length).cast("int")
+
+    return F.make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2) % 12, part(15, 2), F.lit(0), F.lit("UTC"))
+
+
+def archive_replay_log(archive: DataFrame) -> DataFrame:
+    """Archive rows as message-log rows whose arrival time is rebuilt from their stamp."""
+    payloads = archive_payloads(archive)
+    at = stamp_instant(F.col("timestamp"))
+    return payloads.select(
+        F.monotonically_increasing_id().alias("message_id"),
+        at.alias("publish_ts"),
+        at.alias("arrival_ts"),
+        F.lit(1).alias("delivery_attempt"),
+        "value",
+    )

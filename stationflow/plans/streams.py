@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from stationflow import schemas
 from stationflow.operators.ingest import parse_stations
-from stationflow.plans.common import EVENTS, messages_path
+from stationflow.operators.feed import archive_replay_log
+from stationflow.plans.common import EVENTS, archive, messages_path
 from stationflow.session import new_run_dir, tune_session
 from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
 from stationflow.streaming.late_rows import read_late_rows, start_late_rows
+from stationflow.streaming.stamp_metrics import start_stamp_metrics
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
 
@@ -134,3 +136,21 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations = parse_stations(stream_message_log(spark, messages_path(tables_dir)))
     run_for([start_late_rows(stations, out, ckpt, 600, 300, LATENESS_S)], 0)
     return read_late_rows(spark, out, stations)
+
+
+def replay_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the archive through a message log and a stream, recomputing metrics per stamp.
+
+    Archive rows are written back as payloads into a replay log, each with an
+    arrival time rebuilt from its stamp; the stream parses them and keeps
+    tuple counts per stamp.  Rows whose name or address hold a comma outside
+    their quotes misparse on the way, as they would on the original wire.
+    """
+    tune_session(spark)
+    root = new_run_dir(spark, "replay-stream")
+    log_dir = os.path.join(root, "log")
+    archive_replay_log(archive(spark, tables_dir)).write.parquet(log_dir)
+    out = os.path.join(root, "output")
+    stations = parse_stations(stream_message_log(spark, log_dir))
+    run_for([start_stamp_metrics(stations, out, os.path.join(root, "checkpoint"))], 0)
+    return spark.read.parquet(out)

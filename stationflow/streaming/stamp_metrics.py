@@ -1,0 +1,38 @@
+"""Metrics per write stamp, recomputed by streaming rows replayed into the log.
+
+A replay is finite, so the query runs in complete mode: every micro-batch
+receives the full table of ``(stamp, id, elevation) -> count`` from the state
+store and rewrites the metric output from it.  The state holds one entry per
+distinct tuple, which a bounded archive replay keeps small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from stationflow.functions.stamps import write_stamp
+from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
+from stationflow.operators.ranking import N
+from stationflow.session import stage_table
+
+
+def start_stamp_metrics(stations: DataFrame, out_path: str, checkpoint_path: str) -> StreamingQuery:
+    """Start the query; ``out_path`` holds one metric row per stamp after each batch."""
+    counts = stations.groupBy(write_stamp(F.col("arrival_ts")).alias("timestamp"), "id", "elevation").agg(
+        F.count(F.lit(1)).alias(N)
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staged = stage_table(batch, "stamp-counts")
+        metrics = metrics_from_counts(staged, ["timestamp"]).select("timestamp", *METRIC_COLUMNS)
+        metrics.write.mode("overwrite").parquet(out_path)
+
+    return (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )

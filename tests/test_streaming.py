@@ -118,3 +118,23 @@ def test_fixture_windows_and_late_row(spark, scratch):
     assert final[120].median is None and final[140].median is None and 130 not in final
     late = read_late_rows(spark, late_out, parse_stations(stream_message_log(spark, log_dir))).collect()
     assert [(r.id, r.missed_windows) for r in late] == [(7, 2)]
+
+
+def test_replay_equals_plain_python(spark, small_dir):
+    from collections import defaultdict
+
+    from stationflow.operators.feed import archive_payloads
+    from stationflow.plans import streams
+
+    archive = spark.read.parquet(os.path.join(small_dir, "station_archive.parquet"))
+    groups = defaultdict(list)
+    for r in archive_payloads(archive).collect():
+        status, st = bf.parse(bytes(r.value))
+        if status == "parsed":
+            groups[r.timestamp].append((st[0], st[5]))
+    want = {k: bf.metrics(v) for k, v in groups.items()}
+    got = {r.timestamp: r for r in streams.replay_stream_metrics(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for c, v in w.items():
+            assert bf.same(getattr(got[k], c), v), (k, c)
