@@ -43,8 +43,9 @@ def hourly_level_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_deliveries_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed rows of the first delivery of each message id."""
-    return parse_stations(dedupe_redeliveries(messages(spark, tables_dir)), ("message_id", "publish_ts", "arrival_ts"))
+    """Parsed rows of the first delivery (smallest arrival) of each message id."""
+    first = dedupe_redeliveries(messages(spark, tables_dir))
+    return parse_stations(first, ("message_id", "publish_ts", "arrival_ts"))
 
 
 def dedup_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -140,3 +140,21 @@ def test_whole_feed_positional_median(spark, small_dir):
     ordered = sorted(pairs)
     n = len(ordered)
     assert ranks == {k: ordered[k - 1][1] for k in {1, n // 2, n // 2 + 1, n}}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_first_delivery_windows(spark, data_dir, odd_dir, folder):
+    tables = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    log = spark.read.parquet(os.path.join(tables, "station_messages.parquet"))
+    first = {}
+    for r in log.select("message_id", "publish_ts", "arrival_ts", "value").collect():
+        if r.message_id not in first or r.arrival_ts < first[r.message_id].arrival_ts:
+            first[r.message_id] = r
+    by_arrival, by_publish = [], []
+    for r in first.values():
+        status, st = bf.parse(r.value)
+        if status == "parsed":
+            by_arrival.append((int(r.arrival_ts.timestamp() * 1_000_000), st[0], st[5]))
+            by_publish.append((int(r.publish_ts.timestamp() * 1_000_000), st[0], st[5]))
+    _check_windows(jobs.dedup_window_metrics(spark, tables).collect(), _expected_windows(by_arrival, 600, 300))
+    _check_windows(jobs.publish_time_window_metrics(spark, tables).collect(), _expected_windows(by_publish, 600, 300))
