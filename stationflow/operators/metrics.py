@@ -29,6 +29,7 @@ METRIC_COLUMNS = [
 
 
 def summary_aggregates(value_col: str = "elevation", count_col: str = N) -> list:
+    """Count, min, max, exact mean and true median aggregates over tuple counts."""
     v = F.col(value_col)
     n = F.col(count_col)
     exact_sum = F.sum(v.cast("long") * n)

@@ -27,6 +27,7 @@ def average(rows: DataFrame) -> DataFrame:
 
 
 def row_count(rows: DataFrame) -> DataFrame:
+    """Number of rows; 0 when there are none."""
     return rows.agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -19,6 +19,7 @@ def check_window(length_s: int, slide_s: int) -> None:
 
 
 def window_column(ts_col: str, length_s: int, slide_s: int):
+    """``F.window`` for the given length and slide (tumbling when they are equal)."""
     check_window(length_s, slide_s)
     if length_s == slide_s:
         return F.window(ts_col, f"{length_s} seconds")

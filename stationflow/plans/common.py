@@ -20,11 +20,13 @@ WINDOW_S, SLIDE_S = 600, 300
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log, spread over the cores when its scan yields too few partitions."""
     tune_session(spark)
     return spread_small_scan(load_table(spark, tables_dir, MESSAGES))
 
 
 def messages_path(tables_dir: str) -> str:
+    """Location of the message log table."""
     return table_path(tables_dir, MESSAGES)
 
 
@@ -34,20 +36,24 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed CSV records as text rows (file_name, line_no and six fields)."""
     tune_session(spark)
     return load_table(spark, tables_dir, SEED_ROWS)
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Parquet archive of earlier runs."""
     tune_session(spark)
     return load_table(spark, tables_dir, ARCHIVE)
 
 
 def event_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station table derived from the shared events table."""
     tune_session(spark)
     return events_station_view(load_table(spark, tables_dir, EVENTS))
 
 
 def level_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the three warehouse metric tables."""
     tune_session(spark)
     return load_table(spark, tables_dir, name)

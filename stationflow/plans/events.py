@@ -12,6 +12,7 @@ from stationflow.plans.common import event_stations
 
 
 def events_station_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations with arrival times derived from the shared events table (stand-in input for the metric jobs)."""
     return event_stations(spark, tables_dir)
 
 

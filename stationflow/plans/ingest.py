@@ -73,26 +73,32 @@ def stamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts of deliveries, dropped, rejected and parsed lines, and of zero-filled fields."""
     return reports.ingest_quality_report(messages(spark, tables_dir))
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per message id: its first delivery, every column unchanged."""
     return deliveries.dedupe_redeliveries(messages(spark, tables_dir))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that arrived more than five minutes after publishing, with the delay in seconds."""
     return deliveries.late_deliveries(messages(spark, tables_dir))
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ids logged more than once: rows, distinct deliveries, first and last arrival."""
     return deliveries.redelivery_report(messages(spark, tables_dir))
 
 
 def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries and distinct messages per minute of arrival time."""
     return deliveries.message_rate_per_minute(messages(spark, tables_dir))
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 delivery lag per hour of publishing."""
     return deliveries.arrival_lag_quantiles(messages(spark, tables_dir))
 
 

@@ -13,14 +13,17 @@ def _tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def reconcile_level_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamps whose min/max, mean and median appends are missing or repeated, with per-table counts."""
     return levels.reconcile_level_tables(*_tables(spark, tables_dir))
 
 
 def combined_level_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per stamp held exactly once in each of the three metric tables."""
     return levels.combined_level_view(*_tables(spark, tables_dir))
 
 
 def level_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: appends per metric table, lowest and highest elevation, mean of window means and medians."""
     return levels.level_daily_summary(*_tables(spark, tables_dir))
 
 

@@ -75,14 +75,17 @@ def archive_stamp_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def min_max_elevation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest elevation over every parsed delivery."""
     return reports.min_max(parsed(spark, tables_dir))
 
 
 def average_elevation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean elevation over every parsed delivery, duplicates and zero fills counted."""
     return reports.average(parsed(spark, tables_dir))
 
 
 def count_station_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of parsed deliveries: the count that locates the middle for the median."""
     return reports.row_count(parsed(spark, tables_dir))
 
 
@@ -92,6 +95,7 @@ def positional_median_elevation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def true_median_elevation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordinary median elevation over every parsed delivery."""
     return reports.true_median(parsed(spark, tables_dir))
 
 
@@ -111,6 +115,7 @@ def value_at_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = stage_table(tuple_counts(parsed(spark, tables_dir), [], ["id", "elevation"]), "tuple-counts")
 
     def ranks(total):
+        """First, the two middle and the last rank of n rows."""
         h = F.floor(total / 2)
         return [F.lit(1).cast("long"), h, h + 1, total]
 
@@ -119,22 +124,27 @@ def value_at_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and distinct station ids per 10-minute window sliding by 5."""
     return reports.window_station_counts(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)
 
 
 def empty_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows between the first and last busy window that hold no parsed row (such as an outage)."""
     return reports.empty_windows(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)
 
 
 def preview_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 500 parsed rows of each window, in a fixed order, numbered from 1."""
     return reports.preview_window_rows(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)
 
 
 def top_stations_by_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten station ids with the most parsed rows, ranked."""
     return reports.top_stations(parsed(spark, tables_dir))
 
 
 def elevation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed rows per 100-metre elevation bucket."""
     return reports.elevation_histogram(parsed(spark, tables_dir))
 
 

@@ -15,10 +15,12 @@ from stationflow.sinks.message_log import append_messages
 
 
 def coerce_int_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed id and elevation texts as 32-bit integers, 0 where not plain integers."""
     return seed.coerce_int_fields(seed_rows(spark, tables_dir))
 
 
 def coerce_double_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed lon and lat texts as doubles, 0.0 where not number literals."""
     return seed.coerce_double_fields(seed_rows(spark, tables_dir))
 
 
@@ -33,26 +35,32 @@ def validate_station_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def seed_station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed records (headers and records with nulls left out) typed into the station schema."""
     return seed.seed_station_table(seed_rows(spark, tables_dir))
 
 
 def seed_station_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station id in the seed files: records, files and distinct versions of its values."""
     return seed.seed_station_versions(seed.seed_station_table(seed_rows(spark, tables_dir)))
 
 
 def seed_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-field seed records occurring more than once across the files."""
     return seed.seed_duplicate_records(seed_rows(spark, tables_dir))
 
 
 def encode_station_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed records as wire payloads: name and address quoted without escaping."""
     return feed.encode_station_payloads(seed_rows(spark, tables_dir))
 
 
 def escape_quote_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed records as wire payloads with inner double quotes doubled."""
     return feed.encode_station_payloads(seed_rows(spark, tables_dir), escape_quotes=True)
 
 
 def replay_table_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seed rows twice, numbered by pass, as the publisher replays its files."""
     return feed.replay_passes(seed_rows(spark, tables_dir), 2)
 
 

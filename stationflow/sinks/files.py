@@ -35,6 +35,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -48,5 +49,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file (not a folder)."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())

@@ -24,6 +24,7 @@ MINMAX_DIR, AVERAGE_DIR, MEDIAN_DIR, ARCHIVE_DIR = "minmax_levels", "average_lev
 
 
 def window_date(col: str = "window_start"):
+    """UTC date of a window's start: the partition of every per-window output."""
     return F.to_date(utc_wall_clock(F.col(col)))
 
 

@@ -19,6 +19,7 @@ _PREFIX = "version="
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Versions of the table whose write completed, oldest first."""
     found = []
     for name in child_names(spark, table_dir):
         if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
