@@ -69,7 +69,7 @@ def publish_seed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = feed.publish_payloads(seed_rows(spark, tables_dir), 2)
     out = new_run_dir(spark, "publish")
     published.write.parquet(os.path.join(out, "published"))
-    rows = spark.read.parquet(os.path.join(out, "published"))
+    rows = spark.read.parquet(os.path.join(out, "published")).select("file_name", "line_no", "pass_no", "value")
     append_messages(rows.select("value"), os.path.join(out, "message_log"), None)
     return rows
 
