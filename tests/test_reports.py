@@ -147,3 +147,39 @@ def test_window_outputs_and_merge(spark, small_dir):
 
 def test_archive_rows_twice_each(spark, small_dir):
     assert outputs.archive_window_rows(spark, small_dir).count() == 2 * metrics.count_station_rows(spark, small_dir).first()[0]
+
+
+def test_arrival_lag_quantiles(spark, small_dir):
+    log = spark.read.parquet(os.path.join(small_dir, "station_messages.parquet")).collect()
+    lags = defaultdict(list)
+    for r in log:
+        hour = r.publish_ts.replace(minute=0, second=0, microsecond=0)
+        lags[hour].append((r.arrival_ts - r.publish_ts).total_seconds())
+    for r in ingest.arrival_lag_quantiles(spark, small_dir).collect():
+        vals = sorted(lags[r.hour_start])
+        n = len(vals)
+        assert r.deliveries == n and r.p50 <= r.p95 <= r.p99
+        for p, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            target = math.ceil(p * n)
+            positions = [k + 1 for k, x in enumerate(vals) if abs(x - v) < 1e-6]
+            assert positions and min(abs(q - target) for q in positions) <= max(1, 0.01 * n)
+
+
+def test_preview_order(spark, small_dir, parsed_rows):
+    groups = defaultdict(list)
+    for r in parsed_rows:
+        for s in bf.window_starts(int(r[1].timestamp() * 1e6), 600, 300):
+            groups[s].append((r[2], r[7], r[0], r[1]))
+    got = defaultdict(list)
+    for r in metrics.preview_window_rows(spark, small_dir).collect():
+        got[int(r.window_start.timestamp() * 1e6)].append((r.position, r.id, r.elevation, r.message_id))
+    assert got.keys() == groups.keys()
+    for s, rows in groups.items():
+        want = [(k + 1, i, e, m) for k, (i, e, m, _) in enumerate(sorted(rows)[:500])]
+        assert sorted(got[s]) == want
+
+
+def test_row_index_job(spark, small_dir, parsed_rows):
+    got = sorted((r.row_index, r.id, r.elevation) for r in metrics.row_index_by_id(spark, small_dir).collect())
+    want = [(k + 1, i, e) for k, (i, e) in enumerate(sorted((r[2], r[7]) for r in parsed_rows))]
+    assert got == want

@@ -138,3 +138,16 @@ def test_replay_equals_plain_python(spark, small_dir):
     for k, w in want.items():
         for c, v in w.items():
             assert bf.same(getattr(got[k], c), v), (k, c)
+
+
+def test_events_stream_equals_batch(spark, small_dir):
+    from stationflow.plans import events, streams
+
+    batch = {r.window_start: r for r in events.events_window_metrics(spark, small_dir).collect()}
+    horizon = events.events_station_view(spark, small_dir).agg(F.max("arrival_ts")).first()[0]
+    want = {k: r for k, r in batch.items() if r.window_end <= horizon}
+    got = {r.window_start: r for r in streams.events_stream_window_metrics(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        for c in ["row_count", "min_elevation", "max_elevation", "avg_elevation", "median", "true_median"]:
+            assert bf.same(getattr(got[k], c), getattr(w, c)), (k, c)
