@@ -147,16 +147,28 @@ def summary_with_median(
         F.max("_bmax").over(whole).alias("max_elevation"),
         F.sum("_bsum").over(whole).alias("_sum"),
     )
-    carry = ["min_elevation", "max_elevation", "_sum"]
-    hits = rank_hits(bucketed, offsets, keys, order_cols, value_col, middle_ranks, carry)
+    # Keep only the (at most two) buckets holding ranks h and h + 1, carrying
+    # the group's figures; inside them a running count finds the two tuples.
     h = F.floor(F.col(TOTAL) / 2)
-    per_group = hits.groupBy(*keys).agg(
+
+    def holds(rank, start, size):
+        return (rank > start) & (rank <= start + size)
+
+    chosen = offsets.where(holds(h, F.col(_BSTART), F.col(_BN)) | holds(h + 1, F.col(_BSTART), F.col(_BN))).drop(_BN)
+    running = Window.partitionBy(*keys, _B).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    inside = bucketed.join(chosen, [*keys, _B]).withColumn(_END, F.col(_BSTART) + F.sum(N).over(running))
+    first_row = F.col(_END) - F.col(N)
+    lo_hit = holds(h, first_row, F.col(N))
+    hi_hit = holds(h + 1, first_row, F.col(N))
+    per_group = inside.where(lo_hit | hi_hit).groupBy(*keys).agg(
         F.first(TOTAL).alias(TOTAL),
         F.first("min_elevation").alias("min_elevation"),
         F.first("max_elevation").alias("max_elevation"),
         F.first("_sum").alias("_sum"),
-        F.max(F.when(F.col(RANK) == h, F.col(value_col))).cast("double").alias("_lo"),
-        F.max(F.when(F.col(RANK) == h + 1, F.col(value_col))).cast("double").alias("_hi"),
+        F.max(F.when(lo_hit, v)).cast("double").alias("_lo"),
+        F.max(F.when(hi_hit, v)).cast("double").alias("_hi"),
     )
     return per_group.select(
         *keys,
