@@ -99,3 +99,53 @@ def test_events_roundtrip(spark, small_dir):
         F.concat(F.lit('"'), "address", F.lit('"')).alias("address"), "lon", "lat", "elevation", "arrival_ts",
     )
     assert back.exceptAll(view).count() == 0 and view.exceptAll(back).count() == 0
+
+
+def test_seed_csv_file_to_payloads(spark, scratch):
+    from stationflow.operators.feed import publish_payloads
+    from stationflow.sources.seed_csv import scan_station_csv
+
+    # A made-up seed file: header, quoted comma, empty last field, doubled quote.
+    path = os.path.join(scratch, "stations.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,name,address,lon,lat,elevation\n1,North,1 Main St,-3.70,40.42,635\n'
+                '2,East,"Oak Rd, 12",-3.68,40.41,670\n10,a,b,1,2,\n13,"5"" pipe",b,1,2,3\n')
+    rows = scan_station_csv(spark, path).select(
+        F.lit("stations.csv").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "*"
+    ).withColumn("line_no", F.col("line_no") + 2)
+    got = sorted(bytes(r.value) for r in publish_payloads(rows, 2).collect())
+    want = sorted([
+        b'1,"North","1 Main St",-3.70,40.42,635',
+        b'2,"East","Oak Rd, 12",-3.68,40.41,670',
+        b'10,"a","b",1,2,',
+        b'13,"5" pipe","b",1,2,3',
+    ] * 2)
+    assert got == want
+    assert publish_payloads(rows, 0).count() == 0
+
+
+def test_window_shape_is_checked():
+    import pytest
+
+    from stationflow.operators.windows import check_window
+
+    check_window(600, 300)
+    for length, slide in [(600, 400), (600, 0), (0, 300)]:
+        with pytest.raises(ValueError):
+            check_window(length, slide)
+
+
+def test_runner_stops_a_continuous_query(spark, small_dir, scratch):
+    import time as clock
+
+    from stationflow.operators.ingest import parse_stations
+    from stationflow.sources.message_log import stream_message_log
+    from stationflow.streaming.runner import run_for
+    from stationflow.streaming.window_metrics import start_window_metrics
+
+    stations = parse_stations(stream_message_log(spark, os.path.join(small_dir, "station_messages.parquet")))
+    q = start_window_metrics(stations, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
+                             trigger={"processingTime": "2 seconds"})
+    started = clock.monotonic()
+    run_for([q], 0.25)
+    assert not q.isActive and clock.monotonic() - started < 60
