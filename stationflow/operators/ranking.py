@@ -208,14 +208,8 @@ def positional_median(
     e[k] the k-th value: (e[h] + e[h+1]) / 2 in double arithmetic for even n,
     e[h] (the row *before* the middle) for odd n >= 3, null for n = 1.
     """
-    hits = values_at_ranks(counts, keys, order_cols, value_col, middle_ranks, bucket_bits)
-    h = F.floor(F.col(TOTAL) / 2)
-    per_group = hits.groupBy(*keys).agg(
-        F.first(TOTAL).alias(TOTAL),
-        F.max(F.when(F.col(RANK) == h, F.col(value_col))).cast("double").alias("_lo"),
-        F.max(F.when(F.col(RANK) == h + 1, F.col(value_col))).cast("double").alias("_hi"),
-    )
-    return per_group.select(*keys, _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi")).alias(out_col))
+    summary = summary_with_median(counts, keys, order_cols, value_col, bucket_bits)
+    return summary.select(*keys, F.col("median").alias(out_col))
 
 
 def tuple_starts(

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow import schemas
 from stationflow.functions.stamps import utc_wall_clock, write_stamp
 from stationflow.functions.text import strip_wire_quotes
 from stationflow.operators import deliveries, reports

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stationflow.operators import feed, seed
 from stationflow.plans.common import archive, messages, seed_rows
 from stationflow.session import new_run_dir
-from stationflow.sinks.files import append_parquet
 from stationflow.sinks.message_log import append_messages
 
 

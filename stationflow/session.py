@@ -80,7 +80,8 @@ def stage_table(df, label: str):
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known: reading it back needs no schema-discovery job.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread_small_scan(df):

@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators import ingest
-from stationflow.operators.metrics import group_metrics, whole_table_metrics, window_metrics
+
+from stationflow.operators.metrics import group_metrics, whole_table_metrics
 from stationflow.plans import events as event_jobs
 from stationflow.plans import metrics as jobs
 from tests import brute_force as bf
