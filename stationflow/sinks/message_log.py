@@ -12,7 +12,7 @@ def append_messages(payloads: DataFrame, log_dir: str, existing: DataFrame | Non
     """Append one new log row per payload to ``log_dir``; returns the appended rows read back.
 
     New message ids lie above the largest id already in the log (``existing``,
-    one scalar brought to the driver) and are made unique with
+    one scalar brought to the Spark driver) and are made unique with
     ``monotonically_increasing_id``.  Publish and arrival times are the write
     time and the attempt is 1.  Earlier files of the log are never touched.
     """

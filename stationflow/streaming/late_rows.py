@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.windows import check_window
+from stationflow.sinks.files import exists
 from stationflow.streaming.sinks import write_batch
 
 
@@ -54,12 +55,9 @@ def start_late_rows(
         try:
             batch.count()
             earlier = None
-            try:
+            if exists(spark, progress_path):
                 seen = spark.read.parquet(progress_path).where(F.col("batch_id") < batch_id)
                 earlier = seen.agg(F.max("max_arrival_us")).first()[0]
-            except Exception as error:
-                if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-                    raise
             if earlier is not None:
                 watermark = earlier - delay_s * 1_000_000
                 missed = missed_windows(F.col("arrival_ts"), watermark, length_s, slide_s)
@@ -81,12 +79,7 @@ def start_late_rows(
 
 def read_late_rows(spark, out_path: str, schema_of: DataFrame) -> DataFrame:
     """Late rows written so far; an empty table with the right columns if there are none."""
-    try:
+    if exists(spark, out_path):
         return spark.read.parquet(out_path).drop("batch_id")
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-        cols = schema_of.select(
-            "*", F.lit(0).alias("missed_windows"), F.lit(None).cast("timestamp").alias("watermark")
-        )
-        return spark.createDataFrame([], cols.schema)
+    cols = schema_of.select("*", F.lit(0).alias("missed_windows"), F.lit(None).cast("timestamp").alias("watermark"))
+    return spark.createDataFrame([], cols.schema)
