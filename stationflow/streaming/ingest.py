@@ -30,12 +30,10 @@ def start_ingest(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Materialise the micro-batch once: the jobs below read it in several
-        # branches, which would otherwise each re-run the source or state step.
-        batch.persist()
+        # Split once and keep it: the table and the quarantine both read it.
+        split = split_log(batch, KEEP).persist()
         try:
-            batch.count()
-            split = split_log(batch, KEEP)
+            split.count()
             table = parse_split(split, KEEP)
             if stamp:
                 table = table.withColumn("timestamp", write_stamp(F.col("arrival_ts")))
@@ -44,7 +42,7 @@ def start_ingest(
             rejects = reject_split(split, KEEP).withColumn("arrival_date", day)
             write_batch(rejects, batch_id, quarantine_path, ("arrival_date",))
         finally:
-            batch.unpersist()
+            split.unpersist()
 
     return (
         log_stream.writeStream.foreachBatch(write)
