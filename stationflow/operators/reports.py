@@ -63,22 +63,26 @@ def window_station_counts(rows: DataFrame, length_s: int, slide_s: int) -> DataF
 def empty_windows(rows: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     """Windows between the first and last busy window that hold no row.
 
-    The candidate starts are generated from the busy range (one per slide, so
-    their number grows with the time span, not the data) and anti-joined with
-    the busy windows.
+    The first and last busy slot (two numbers) come to the Spark driver; the
+    candidate window starts between them are generated by ``spark.range``
+    across the cluster and anti-joined with the busy windows, so no task
+    holds the whole range.
     """
-    step = slide_s * 1_000_000
+    spark = rows.sparkSession
     busy = (
         assign_windows(rows.select("arrival_ts"), "arrival_ts", length_s, slide_s)
-        .select(F.unix_micros("window_start").alias("_s"))
+        .select((F.unix_micros("window_start") / (slide_s * 1_000_000)).cast("long").alias("_slot"))
         .distinct()
     )
-    span = busy.agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi")).where(F.col("_lo").isNotNull())
-    starts = span.select(F.explode(F.sequence("_lo", "_hi", F.lit(step))).alias("_s"))
-    gaps = starts.join(busy, "_s", "left_anti")
+    lo, hi = busy.agg(F.min("_slot"), F.max("_slot")).first()
+    if lo is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp")
+    slots = spark.range(lo, hi + 1).withColumnRenamed("id", "_slot")
+    gaps = slots.join(busy, "_slot", "left_anti")
+    start = F.col("_slot") * (slide_s * 1_000_000)
     return gaps.select(
-        F.timestamp_micros("_s").alias("window_start"),
-        F.timestamp_micros(F.col("_s") + length_s * 1_000_000).alias("window_end"),
+        F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + length_s * 1_000_000).alias("window_end"),
     )
 
 

@@ -183,3 +183,12 @@ def test_row_index_job(spark, small_dir, parsed_rows):
     got = sorted((r.row_index, r.id, r.elevation) for r in metrics.row_index_by_id(spark, small_dir).collect())
     want = [(k + 1, i, e) for k, (i, e) in enumerate(sorted((r[2], r[7]) for r in parsed_rows))]
     assert got == want
+
+
+def test_station_window_counts_add_up(spark, odd_dir):
+    per_station = metrics.station_window_metrics(spark, odd_dir)
+    totals = per_station.groupBy("window_start").agg(F.sum("row_count").alias("n"))
+    windows = metrics.window_level_metrics(spark, odd_dir).select("window_start", F.col("row_count").alias("m"))
+    joined = totals.join(windows, "window_start", "full_outer")
+    assert joined.where(~F.equal_null(F.col("n"), F.col("m"))).count() == 0
+    assert per_station.where(F.col("id") == 0).count() > 0 or per_station.count() > 0
