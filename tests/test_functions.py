@@ -68,3 +68,21 @@ def test_encode_then_parse_round_trips(spark, records):
     ).collect()
     for r in parsed:
         assert (r.pid, r.pname, r.paddress, r.plon, r.pelevation) == (r.id, f'"{r.name}"', f'"{r.address}"', r.lon, r.elevation)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3600), st.integers(-3, 3), st.integers(-20, 20)), min_size=1, max_size=60),
+    st.integers(1, 5),
+)
+def test_window_metrics_ignore_order_and_partitioning(spark, rows, parts):
+    from stationflow.operators.metrics import window_metrics
+
+    df = spark.createDataFrame(rows, "t long, id int, elevation int").select(
+        F.timestamp_seconds("t").alias("arrival_ts"), "id", "elevation"
+    )
+    shuffled = df.repartition(parts).orderBy(F.rand(7))
+    a = {r.window_start: r for r in window_metrics(df, 600, 300).collect()}
+    b = {r.window_start: r for r in window_metrics(shuffled, 600, 300).collect()}
+    assert a == b
+    assert sum(r.row_count for r in a.values()) == 2 * len(rows)
