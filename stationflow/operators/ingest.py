@@ -119,11 +119,6 @@ def reject_messages(log: DataFrame, keep: tuple[str, ...] = ("message_id", "arri
     return reject_split(split_log(log, keep), keep)
 
 
-def station_rows(log: DataFrame) -> DataFrame:
-    """Parsed rows reduced to what the metric jobs read: arrival time, id, elevation."""
-    return parse_stations(log).select("arrival_ts", "id", "elevation")
-
-
 def field_quality_flags() -> list[Column]:
     """Per parsed line: which numeric fields were not literals and were zero-filled."""
     return [

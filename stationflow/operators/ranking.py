@@ -188,12 +188,6 @@ def _median_of(total: Column, lo: Column, hi: Column) -> Column:
     )
 
 
-def middle_ranks(total: Column) -> list[Column]:
-    """h and h + 1 with h = floor(total / 2)."""
-    h = F.floor(total / 2)
-    return [h, h + 1]
-
-
 def positional_median(
     counts: DataFrame,
     keys: Sequence[str],

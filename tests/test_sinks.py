@@ -51,3 +51,12 @@ def test_latest_record_in_batches(spark, small_dir, scratch):
     batched = upsert(spark, table, reports.latest_station_record(stations.where(F.col("arrival_ts") >= cut)), merge_latest)
     once = reports.latest_station_record(stations)
     assert batched.exceptAll(once).count() == 0 and once.exceptAll(batched).count() == 0
+
+
+def test_plain_append(spark, scratch):
+    from stationflow.sinks.files import append_parquet
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    append_parquet(df, os.path.join(scratch, "t"))
+    append_parquet(df, os.path.join(scratch, "t"))
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 4
