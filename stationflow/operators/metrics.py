@@ -83,17 +83,35 @@ def group_metrics(
     return metrics_from_counts(counts, keys, order_cols, value_col)
 
 
+def exact_median(counts: DataFrame, value_col: str = "elevation") -> DataFrame:
+    """The ordinary median of all rows, from tuple counts, as at most one row.
+
+    Ranked with the bucketed rank lookup ordered by the value, so no task has
+    to hold every distinct value of the table.
+    """
+    by_value = counts.groupBy(value_col).agg(F.sum(N).alias(N))
+    return summary_with_median(by_value, [], [value_col], value_col, odd_rank="middle").select(
+        F.col("median").alias("true_median")
+    )
+
+
 def whole_table_metrics(rows: DataFrame, value_col: str = "elevation") -> DataFrame:
-    """Exactly one metric row over all rows (nulls when there are none)."""
+    """Exactly one metric row over all rows (nulls when there are none).
+
+    Count, min, max and mean are one aggregate over the tuple counts; the
+    positional and the ordinary median come from the bucketed rank lookup
+    and are attached as scalar subqueries.
+    """
     kept = rows.where(F.col(value_col).isNotNull())
     counts = stage_table(tuple_counts(kept, [], ["id", value_col]), "tuple-counts")
-    stats = counts.agg(*summary_aggregates(value_col)).withColumn(
+    stats = counts.agg(*summary_aggregates(value_col)[:4]).withColumn(
         "row_count", F.coalesce(F.col("row_count"), F.lit(0).cast("long"))
     )
     median = positional_median(counts, [], ["id", value_col], value_col)
     return stats.select(
         "row_count", "min_elevation", "max_elevation", "avg_elevation",
-        median.select("median").scalar().alias("median"), "true_median",
+        median.select("median").scalar().alias("median"),
+        exact_median(counts, value_col).scalar().alias("true_median"),
     )
 
 

@@ -119,13 +119,17 @@ def summary_with_median(
     order_cols: Sequence[str],
     value_col: str,
     bucket_bits: int = BUCKET_BITS,
+    odd_rank: str = "before_middle",
 ) -> DataFrame:
-    """Per group: row count, min, max, exact sum and the positional median, in one pass.
+    """Per group: row count, min, max, exact sum and a median, in one pass.
 
     One aggregate over the tuple counts produces the bucket table; window
     frames over it give both the bucket offsets and the group's count, min,
     max and sum, which ride along to the rank lookup.  Groups need at least
-    one row.
+    one row.  For an even count the median is the mean of ranks h and h + 1
+    (h = floor(n/2)); for an odd count it is rank h (``odd_rank="before_middle"``,
+    the feed's positional median, null for one row) or rank h + 1
+    (``odd_rank="middle"``, the ordinary median when ordered by the value).
     """
     v = F.col(value_col)
     n = F.col(N)
@@ -176,11 +180,13 @@ def summary_with_median(
         "min_elevation",
         "max_elevation",
         (F.col("_sum").cast("double") / F.col(TOTAL)).alias("avg_elevation"),
-        _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi")).alias("median"),
+        _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi"), odd_rank).alias("median"),
     )
 
 
-def _median_of(total: Column, lo: Column, hi: Column) -> Column:
+def _median_of(total: Column, lo: Column, hi: Column, odd_rank: str = "before_middle") -> Column:
+    if odd_rank == "middle":
+        return F.when(total % 2 == 0, (lo + hi) / 2).otherwise(hi)
     return (
         F.when(total < 2, F.lit(None).cast("double"))
         .when(total % 2 == 0, (lo + hi) / 2)

@@ -32,8 +32,17 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 
 def true_median(rows: DataFrame) -> DataFrame:
-    """The ordinary median, exact: a map of distinct values per task, merged."""
-    return rows.agg(F.median("elevation").cast("double").alias("true_median"))
+    """The ordinary median, exact, as one row (null when there are no rows).
+
+    Elevations are counted per value (a partial aggregate) and the middle
+    ranks found with the bucketed rank lookup, so no single task holds all
+    distinct values of a large table.
+    """
+    from stationflow.operators.metrics import exact_median
+    from stationflow.operators.ranking import tuple_counts
+
+    counts = tuple_counts(rows.where(F.col("elevation").isNotNull()), [], ["elevation"])
+    return rows.sparkSession.range(1).select(exact_median(counts).scalar().alias("true_median"))
 
 
 def station_window_metrics(rows: DataFrame, length_s: int, slide_s: int) -> DataFrame:

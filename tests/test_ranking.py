@@ -37,3 +37,15 @@ def test_no_python_and_no_single_partition_sort_of_rows(spark):
     df = spark.range(1000).select((F.col("id") % 97).cast("int").alias("id"), (F.col("id") % 13).cast("int").alias("elevation"))
     plan = ranking.number_rows(df, [], ["id", "elevation"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("bits", [0, 3, 12])
+def test_ordinary_median_by_buckets(spark, bits):
+    import statistics
+
+    values = [((i * 7919) % 61) - 30 for i in range(301)] + [5] * 40
+    for sample in (values, values[:-1], values[:1], values[:2]):
+        df = spark.createDataFrame([(v,) for v in sample], "elevation int")
+        counts = ranking.tuple_counts(df, [], ["elevation"])
+        got = ranking.summary_with_median(counts, [], ["elevation"], "elevation", bucket_bits=bits, odd_rank="middle")
+        assert got.first().median == float(statistics.median(sample))
