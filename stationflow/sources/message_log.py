@@ -50,9 +50,9 @@ def streamable_path(spark: SparkSession, path: str) -> str:
 
 
 def stream_message_log(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=schemas.ENVELOPE
 ) -> DataFrame:
-    """The log folder as a streaming source with the declared schema.
+    """The log folder as a streaming source with a declared schema (the envelope by default).
 
     New Parquet files are picked up in the order they appear; the source offsets
     live in the query's checkpoint, so a restart neither skips nor repeats files.
@@ -62,7 +62,7 @@ def stream_message_log(
     """
     from stationflow.sinks.files import is_file
 
-    reader = spark.readStream.schema(schemas.MESSAGE_LOG)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(streamable_path(spark, path))
