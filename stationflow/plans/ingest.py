@@ -13,7 +13,7 @@ from stationflow.operators import deliveries, reports
 from stationflow.operators import ingest as ing
 from stationflow.plans.common import messages, messages_path, parsed
 from stationflow.session import new_run_dir, tune_session
-from stationflow.sinks.files import overwrite_partitions
+from stationflow.sinks.files import overwrite_partitions, read_back
 from stationflow.sinks.snapshots import upsert
 from stationflow.sources.message_log import read_envelopes
 
@@ -53,8 +53,9 @@ def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = ing.reject_messages(messages(spark, tables_dir))
     path = os.path.join(new_run_dir(spark, "quarantine"), "rejected_lines")
     day = F.to_date(utc_wall_clock(F.col("arrival_ts")))
-    overwrite_partitions(rejects.withColumn("arrival_date", day), path, ["arrival_date"])
-    return spark.read.parquet(path).select("message_id", "arrival_ts", "line", "field_count", "reason")
+    dated = rejects.withColumn("arrival_date", day)
+    overwrite_partitions(dated, path, ["arrival_date"])
+    return read_back(spark, path, dated.schema).select("message_id", "arrival_ts", "line", "field_count", "reason")
 
 
 def strip_quote_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

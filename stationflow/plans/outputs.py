@@ -18,6 +18,7 @@ from stationflow.sinks.outputs import (
     write_archive,
     write_window_outputs as write_outputs,
 )
+from stationflow.sinks.files import read_back
 from stationflow.sinks.snapshots import replace_by_key, upsert
 from stationflow.sinks.warehouse import append_table, stamp_rows
 
@@ -29,7 +30,7 @@ def archive_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     archived = archive_rows(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)
     path = os.path.join(new_run_dir(spark, "archive"), "archive")
     write_archive(archived, path)
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    return read_back(spark, path, archived.schema).select(*ARCHIVE_COLUMNS)
 
 
 def write_window_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

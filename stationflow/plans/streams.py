@@ -12,12 +12,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stationflow import schemas
 from stationflow.operators.ingest import parse_stations
 from stationflow.operators.feed import archive_replay_log
 from stationflow.plans.common import EVENTS, archive, messages_path
 from stationflow.session import new_run_dir, tune_session
+from stationflow.sinks.files import read_back
 from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
@@ -29,6 +31,17 @@ from stationflow.streaming.window_metrics import read_window_metrics, start_wind
 
 LATENESS_S = 4 * 3600
 
+# Columns of the per-stamp metrics written by the replay stream.
+STAMP_METRICS = T.StructType([
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("min_elevation", T.IntegerType()),
+    T.StructField("max_elevation", T.IntegerType()),
+    T.StructField("avg_elevation", T.DoubleType()),
+    T.StructField("median", T.DoubleType()),
+    T.StructField("true_median", T.DoubleType()),
+])
+
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     root = new_run_dir(spark, label)
@@ -52,7 +65,7 @@ def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     events = spark.readStream.schema(spark.read.parquet(path).schema).parquet(streamable_path(spark, path))
     stations = events_station_view(events)
     run_for([start_window_metrics(stations, out, ckpt, 3600, 1800, 0, with_stamp=False)], 0)
-    return read_window_metrics(spark, out)
+    return read_window_metrics(spark, out, with_stamp=False)
 
 
 STATION_COLUMNS = ["id", "name", "address", "lon", "lat", "elevation"]
@@ -68,7 +81,7 @@ def stream_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         stamp=True,
     )
     run_for([q], 0)
-    return read_table(spark, os.path.join(root, "archive")).select(*STATION_COLUMNS, "arrival_ts", "timestamp")
+    return read_table(spark, os.path.join(root, "archive"), stamp=True).select(*STATION_COLUMNS, "arrival_ts", "timestamp")
 
 
 def ingest_station_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,4 +165,4 @@ def replay_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(root, "output")
     stations = parse_stations(stream_message_log(spark, log_dir))
     run_for([start_stamp_metrics(stations, out, os.path.join(root, "checkpoint"))], 0)
-    return spark.read.parquet(out)
+    return read_back(spark, out, STAMP_METRICS)

@@ -52,3 +52,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file (not a folder)."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an output written by these jobs with its known schema.
+
+    An output written from no rows holds no data files, and a stream that
+    received nothing has not created its folder; both read as an empty table
+    with ``schema`` instead of failing on schema discovery.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -15,10 +15,27 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationflow.functions.stamps import utc_wall_clock, write_stamp
 from stationflow.operators.windows import assign_windows
-from stationflow.sinks.files import overwrite_partitions
+from stationflow.sinks.files import overwrite_partitions, read_back
+
+_WINDOW_KEYS = [
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("window_date", T.DateType()),
+]
+MINMAX_OUTPUT = T.StructType([
+    T.StructField("min_elevation", T.IntegerType()), T.StructField("max_elevation", T.IntegerType()),
+    T.StructField("timestamp", T.StringType()), *_WINDOW_KEYS,
+])
+AVERAGE_OUTPUT = T.StructType([
+    T.StructField("avg_elevation", T.DoubleType()), T.StructField("timestamp", T.StringType()), *_WINDOW_KEYS,
+])
+MEDIAN_OUTPUT = T.StructType([
+    T.StructField("median", T.DoubleType()), T.StructField("timestamp", T.StringType()), *_WINDOW_KEYS,
+])
 
 MINMAX_DIR, AVERAGE_DIR, MEDIAN_DIR, ARCHIVE_DIR = "minmax_levels", "average_levels", "median_levels", "archive"
 
@@ -53,7 +70,10 @@ def write_window_outputs(stations: DataFrame, out_dir: str, length_s: int, slide
 
     archive_path = os.path.join(out_dir, ARCHIVE_DIR)
     write_archive(archive_window_rows(stations, length_s, slide_s), archive_path)
-    archived = stations.sparkSession.read.parquet(archive_path).select("window_start", "window_end", "id", "elevation")
+    written = archive_window_rows(stations, length_s, slide_s).withColumn("window_date", window_date())
+    archived = read_back(stations.sparkSession, archive_path, written.schema).select(
+        "window_start", "window_end", "id", "elevation"
+    )
     metrics = group_metrics(archived, ["window_start", "window_end"])
     metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")
     write_metric_outputs(metrics, out_dir)
@@ -74,9 +94,9 @@ def write_metric_outputs(metrics: DataFrame, out_dir: str) -> None:
 def read_window_outputs(spark, out_dir: str) -> DataFrame:
     """One row per window with the values written to the three metric outputs."""
     keys = ["window_start", "window_end"]
-    mm = spark.read.parquet(os.path.join(out_dir, MINMAX_DIR)).drop("window_date")
-    av = spark.read.parquet(os.path.join(out_dir, AVERAGE_DIR)).drop("window_date", "timestamp")
-    md = spark.read.parquet(os.path.join(out_dir, MEDIAN_DIR)).drop("window_date", "timestamp")
+    mm = read_back(spark, os.path.join(out_dir, MINMAX_DIR), MINMAX_OUTPUT).drop("window_date")
+    av = read_back(spark, os.path.join(out_dir, AVERAGE_DIR), AVERAGE_OUTPUT).drop("window_date", "timestamp")
+    md = read_back(spark, os.path.join(out_dir, MEDIAN_DIR), MEDIAN_OUTPUT).drop("window_date", "timestamp")
     return (
         mm.join(av, keys, "left")
         .join(md, keys, "left")

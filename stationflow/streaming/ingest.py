@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.stamps import utc_wall_clock, write_stamp
 from stationflow.operators.ingest import parse_split, reject_split, split_log
+from stationflow.sinks.files import read_back
 from stationflow.streaming.sinks import write_batch
 
 KEEP = ("message_id", "arrival_ts")
@@ -52,6 +54,27 @@ def start_ingest(
     )
 
 
-def read_table(spark, path: str) -> DataFrame:
-    """Rows written by ``start_ingest`` (partition tags dropped)."""
-    return spark.read.parquet(path).drop("batch_id", "arrival_date")
+_TAGS = [T.StructField("arrival_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+
+
+def read_table(spark, path: str, stamp: bool = False) -> DataFrame:
+    """Station rows written by ``start_ingest`` (partition tags dropped)."""
+    fields = [
+        T.StructField("message_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+        T.StructField("address", T.StringType()), T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()), T.StructField("elevation", T.IntegerType()),
+    ]
+    if stamp:
+        fields.append(T.StructField("timestamp", T.StringType()))
+    return read_back(spark, path, T.StructType([*fields, *_TAGS])).drop("batch_id", "arrival_date")
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """Rejected lines written by ``start_ingest`` (partition tags dropped)."""
+    fields = [
+        T.StructField("message_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("line", T.StringType()), T.StructField("field_count", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+    return read_back(spark, path, T.StructType([*fields, *_TAGS])).drop("batch_id", "arrival_date")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.stamps import write_stamp
@@ -11,6 +12,7 @@ from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
 from stationflow.operators.ranking import N
 from stationflow.operators.windows import window_column
 from stationflow.session import stage_table
+from stationflow.sinks.files import read_back
 from stationflow.streaming.sinks import write_batch
 
 
@@ -76,6 +78,23 @@ def start_window_metrics(
     )
 
 
-def read_window_metrics(spark, out_path: str) -> DataFrame:
-    """The metric rows written so far (batch tags dropped)."""
-    return spark.read.parquet(out_path).drop("batch_id")
+def metric_output_schema(with_stamp: bool = True) -> T.StructType:
+    """Schema of the rows ``start_window_metrics`` writes (batch tag included)."""
+    fields = [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("min_elevation", T.IntegerType()),
+        T.StructField("max_elevation", T.IntegerType()),
+        T.StructField("avg_elevation", T.DoubleType()),
+        T.StructField("median", T.DoubleType()),
+        T.StructField("true_median", T.DoubleType()),
+    ]
+    if with_stamp:
+        fields.append(T.StructField("timestamp", T.StringType()))
+    return T.StructType([*fields, T.StructField("batch_id", T.LongType())])
+
+
+def read_window_metrics(spark, out_path: str, with_stamp: bool = True) -> DataFrame:
+    """The metric rows written so far (batch tags dropped); empty before the first window closes."""
+    return read_back(spark, out_path, metric_output_schema(with_stamp)).drop("batch_id")

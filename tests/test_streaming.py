@@ -8,7 +8,7 @@ from stationflow.operators.ingest import parse_stations
 from stationflow.operators.metrics import window_metrics
 from stationflow.schemas import MESSAGE_LOG
 from stationflow.sources.message_log import stream_message_log
-from stationflow.streaming.ingest import read_table, start_ingest
+from stationflow.streaming.ingest import read_quarantine, read_table, start_ingest
 from stationflow.streaming.late_rows import read_late_rows, start_late_rows
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
@@ -81,7 +81,7 @@ def test_ingest_stream_is_retry_safe(spark, small_dir, scratch):
     rows = read_table(spark, table)
     assert rows.count() == parse_stations(log).count()
     empty = log.where(F.col("value").isNull() | (F.length("value") == 0)).count()
-    assert rows.count() + read_table(spark, quarantine).count() + empty == log.count()
+    assert rows.count() + read_quarantine(spark, quarantine).count() + empty == log.count()
 
 
 def test_fixture_windows_and_late_row(spark, scratch):
