@@ -7,9 +7,10 @@ collapsed before any row crosses the network:
 * ``row_count``, ``min``, ``max`` - plain aggregates over the tuples.
 * ``avg_elevation`` - exact 64-bit sum of elevation * count over the row count
   (ANSI arithmetic raises on overflow instead of wrapping).
-* ``true_median`` - ``percentile(elevation, 0.5, count)``: exact, buffered as a
-  map of distinct values per group, mergeable across tasks.
-* ``median`` - the feed's positional median (``ranking.positional_median``).
+* ``true_median`` - per group ``percentile(elevation, 0.5, count)``: exact,
+  buffered as a map of distinct values per group, mergeable across tasks; over
+  a whole table the bucketed rank lookup ordered by elevation (``exact_median``).
+* ``median`` - the feed's positional median (``ranking.summary_with_median``).
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ METRIC_COLUMNS = [
 
 
 def summary_aggregates(value_col: str = "elevation", count_col: str = N) -> list:
-    """Count, min, max, exact mean and true median aggregates over tuple counts."""
+    """Count, min, max and exact mean aggregates over tuple counts."""
     v = F.col(value_col)
     n = F.col(count_col)
     exact_sum = F.sum(v.cast("long") * n)
@@ -38,7 +39,6 @@ def summary_aggregates(value_col: str = "elevation", count_col: str = N) -> list
         F.min(v).alias("min_elevation"),
         F.max(v).alias("max_elevation"),
         (exact_sum.cast("double") / F.sum(n)).alias("avg_elevation"),
-        F.percentile(v, F.lit(0.5), n).alias("true_median"),
     ]
 
 
@@ -104,7 +104,7 @@ def whole_table_metrics(rows: DataFrame, value_col: str = "elevation") -> DataFr
     """
     kept = rows.where(F.col(value_col).isNotNull())
     counts = stage_table(tuple_counts(kept, [], ["id", value_col]), "tuple-counts")
-    stats = counts.agg(*summary_aggregates(value_col)[:4]).withColumn(
+    stats = counts.agg(*summary_aggregates(value_col)).withColumn(
         "row_count", F.coalesce(F.col("row_count"), F.lit(0).cast("long"))
     )
     median = positional_median(counts, [], ["id", value_col], value_col)

@@ -11,7 +11,6 @@ from stationflow.operators.deliveries import dedupe_redeliveries
 from stationflow.operators.ingest import parse_stations
 from stationflow.operators.metrics import group_metrics, whole_table_metrics, window_metrics
 from stationflow.operators.ranking import (
-    TOTAL,
     RANK,
     number_rows,
     tuple_counts,
@@ -120,7 +119,7 @@ def value_at_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
         return [F.lit(1).cast("long"), h, h + 1, total]
 
     hits = values_at_ranks(counts, [], ["id", "elevation"], "elevation", ranks)
-    return hits.select(F.col(RANK).cast("long").alias("rank"), "elevation").drop(TOTAL)
+    return hits.select(F.col(RANK).cast("long").alias("rank"), "elevation")
 
 
 def window_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
