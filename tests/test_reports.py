@@ -192,3 +192,30 @@ def test_station_window_counts_add_up(spark, odd_dir):
     joined = totals.join(windows, "window_start", "full_outer")
     assert joined.where(~F.equal_null(F.col("n"), F.col("m"))).count() == 0
     assert per_station.where(F.col("id") == 0).count() > 0 or per_station.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_report_counts(spark, data_dir, odd_dir, folder):
+    tables = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    log = spark.read.parquet(os.path.join(tables, "station_messages.parquet")).collect()
+    want = defaultdict(lambda: [0] * 7)
+    for r in log:
+        hour = r.arrival_ts.replace(minute=0, second=0, microsecond=0)
+        c = want[hour]
+        c[0] += 1
+        status, f = bf.parse(r.value)
+        if status == "dropped":
+            c[1] += 1
+        elif status == "rejected":
+            c[2] += 1
+        else:
+            c[3] += 1
+            fields = bf.fields(bf.decode(r.value))
+            int_ok = lambda t: bool(bf.INT_TEXT.fullmatch(t)) and -(2**31) <= int(t) < 2**31
+            dbl_ok = lambda t: bool(bf.DOUBLE_TEXT.fullmatch(t.strip("".join(chr(x) for x in range(0x21)))))
+            c[4] += not int_ok(fields[0])
+            c[5] += not (dbl_ok(fields[3]) and dbl_ok(fields[4]))
+            c[6] += not int_ok(fields[5])
+    got = {r.hour_start: [r.deliveries, r.dropped, r.rejected, r.parsed, r.bad_id, r.bad_coordinate, r.bad_elevation]
+           for r in ingest.ingest_quality_report(spark, tables).collect()}
+    assert got == dict(want)
