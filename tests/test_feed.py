@@ -25,7 +25,7 @@ def test_validation_problems(spark):
     rows = [
         ("f", 1, "id", "name", "address", "lon", "lat", "elevation"),
         ("f", 2, "1", "ok", "a, b", "1.5", "2", "3"),
-        ("f", 3, "﻿ Station_ID ", "n", "a", "x", "1", "2"),
+        ("f", 3, "\ufeff Station_ID ", "n", "a", "x", "1", "2"),
         ("f", 4, None, 'q"n', "a", "1", "2", "635m"),
         ("f", 5, "7", "n", "a", "inf", "1,5", " 635"),
     ]
@@ -149,3 +149,35 @@ def test_runner_stops_a_continuous_query(spark, small_dir, scratch):
     started = clock.monotonic()
     run_for([q], 0.25)
     assert not q.isActive and clock.monotonic() - started < 60
+
+
+def test_validation_against_plain_python(spark, data_dir, odd_dir):
+    for tables in (os.path.join(data_dir, "sf0.001"), odd_dir):
+        rows = spark.read.parquet(os.path.join(tables, "station_csv_rows.parquet")).collect()
+        pad = "".join(chr(c) for c in range(0x21))
+        int_ok = lambda t: bool(bf.INT_TEXT.fullmatch(t)) and -(2**31) <= int(t) < 2**31
+        dbl_ok = lambda t: bool(bf.DOUBLE_TEXT.fullmatch(t.strip(pad)))
+        want = {}
+        for r in rows:
+            if r.line_no == 1:
+                continue
+            problems = []
+            six = [r.id, r.name, r.address, r.lon, r.lat, r.elevation]
+            if any(v is None for v in six):
+                problems.append("null_field")
+            if r.id is not None and r.id.strip(pad).lstrip("\ufeff").strip(pad).lower() in ("id", "station_id"):
+                problems.append("header_repeat")
+            if r.id is not None and not int_ok(r.id):
+                problems.append("bad_id")
+            if r.elevation is not None and not int_ok(r.elevation):
+                problems.append("bad_elevation")
+            if r.lon is not None and not dbl_ok(r.lon):
+                problems.append("bad_lon")
+            if r.lat is not None and not dbl_ok(r.lat):
+                problems.append("bad_lat")
+            if any(v is not None and '"' in v for v in (r.name, r.address)):
+                problems.append("quote_in_text")
+            if problems:
+                want[(r.file_name, r.line_no)] = problems
+        got = {(r.file_name, r.line_no): list(r.problems) for r in seed.validate_station_csv_rows(spark, tables).collect()}
+        assert got == want
