@@ -181,3 +181,22 @@ def test_validation_against_plain_python(spark, data_dir, odd_dir):
                 want[(r.file_name, r.line_no)] = problems
         got = {(r.file_name, r.line_no): list(r.problems) for r in seed.validate_station_csv_rows(spark, tables).collect()}
         assert got == want
+
+
+def test_seed_versions_against_plain_python(spark, odd_dir):
+    import math
+
+    rows = spark.read.parquet(os.path.join(odd_dir, "station_csv_rows.parquet")).collect()
+    per_id = {}
+    for r in rows:
+        six = [r.id, r.name, r.address, r.lon, r.lat, r.elevation]
+        if r.line_no == 1 or any(v is None for v in six):
+            continue
+        lon, lat = bf.to_double(r.lon), bf.to_double(r.lat)
+        key = (r.name, r.address, "nan" if math.isnan(lon) else lon, "nan" if math.isnan(lat) else lat, bf.to_int(r.elevation))
+        entry = per_id.setdefault(bf.to_int(r.id), [0, set(), set()])
+        entry[0] += 1
+        entry[1].add(r.file_name)
+        entry[2].add(key)
+    got = {r.id: (r.records, r.files, r.versions) for r in seed.seed_station_versions(spark, odd_dir).collect()}
+    assert got == {i: (e[0], len(e[1]), len(e[2])) for i, e in per_id.items()}
