@@ -57,9 +57,10 @@ def approx_window_median(rows: DataFrame, length_s: int, slide_s: int, accuracy:
 def heavy_stations(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Station ids holding at least ``share`` of all rows, with their row counts.
 
-    The total is a scalar subquery; the per-id counts are combined on each task
-    first, so the hot station costs one row per task.
+    The per-id counts are combined on each task first, so the hot station
+    costs one row per task; the total is a scalar subquery over those counts,
+    which Spark computes from the same aggregate rather than a second scan.
     """
     counts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= total * F.lit(share))
