@@ -250,7 +250,10 @@ def number_rows(
     chunk = F.col("_chunk")
     big = (
         starts.where(F.col(N) > INDEX_CHUNK)
-        .select(*cols, START, N, F.explode(F.sequence(F.lit(0), F.floor((F.col(N) - 1) / INDEX_CHUNK))).alias("_chunk"))
+        .select(
+            *cols, START, N,
+            F.explode(F.sequence(F.lit(0), F.floor((F.col(N) - 1) / INDEX_CHUNK))).alias("_chunk"),
+        )
         .repartition(F.col(START), chunk)
         .select(
             *cols,

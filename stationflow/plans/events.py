@@ -72,7 +72,8 @@ WHERE event_id IS NULL OR event_id BETWEEN -2147483648 AND 2147483647
 def _events_windows_sql(length_s: int, slide_s: int) -> str:
     return f"""
 WITH v AS (
-  SELECT CAST(event_id AS INTEGER) AS id, CAST(FLOOR(value) AS INTEGER) AS elevation, epoch_us(CAST(ts AS TIMESTAMP)) AS t
+  SELECT CAST(event_id AS INTEGER) AS id, CAST(FLOOR(value) AS INTEGER) AS elevation,
+         epoch_us(CAST(ts AS TIMESTAMP)) AS t
   FROM events
   WHERE event_id BETWEEN -2147483648 AND 2147483647 AND value IS NOT NULL AND ts IS NOT NULL
 ), w AS (

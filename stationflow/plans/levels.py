@@ -29,7 +29,9 @@ def level_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TAGGED_SQL = """
 WITH t AS (
-  SELECT timestamp, 'minmax' AS tag, min_elevation, max_elevation, NULL::DOUBLE AS avg_elevation, NULL::DOUBLE AS median FROM minmax_levels
+  SELECT timestamp, 'minmax' AS tag, min_elevation, max_elevation,
+         NULL::DOUBLE AS avg_elevation, NULL::DOUBLE AS median
+  FROM minmax_levels
   UNION ALL SELECT timestamp, 'average', NULL, NULL, avg_elevation, NULL FROM average_levels
   UNION ALL SELECT timestamp, 'median', NULL, NULL, NULL, median FROM median_levels
 )

@@ -81,7 +81,8 @@ def stream_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         stamp=True,
     )
     run_for([q], 0)
-    return read_table(spark, os.path.join(root, "archive"), stamp=True).select(*STATION_COLUMNS, "arrival_ts", "timestamp")
+    archived = read_table(spark, os.path.join(root, "archive"), stamp=True)
+    return archived.select(*STATION_COLUMNS, "arrival_ts", "timestamp")
 
 
 def ingest_station_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
