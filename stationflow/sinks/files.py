@@ -64,3 +64,15 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run.
+
+    Only for folders made by ``session.new_run_dir`` inside the same call, once
+    nothing reads them any more; never for a path that came from an argument,
+    a setting or the data.
+    """
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.functions.stamps import write_stamp
 from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
 from stationflow.operators.ranking import N
-from stationflow.session import stage_table
+from stationflow.session import new_run_dir
+from stationflow.sinks.files import remove_own_folder
 
 
 def start_stamp_metrics(stations: DataFrame, out_path: str, checkpoint_path: str) -> StreamingQuery:
@@ -25,9 +26,13 @@ def start_stamp_metrics(stations: DataFrame, out_path: str, checkpoint_path: str
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_table(batch, "stamp-counts")
-        metrics = metrics_from_counts(staged, ["timestamp"]).select("timestamp", *METRIC_COLUMNS)
+        spark = batch.sparkSession
+        staged = new_run_dir(spark, "stamp-counts")
+        batch.write.parquet(staged)
+        counts = spark.read.schema(batch.schema).parquet(staged)
+        metrics = metrics_from_counts(counts, ["timestamp"]).select("timestamp", *METRIC_COLUMNS)
         metrics.write.mode("overwrite").parquet(out_path)
+        remove_own_folder(spark, staged)
 
     return (
         counts.writeStream.outputMode("complete")

@@ -11,8 +11,8 @@ from stationflow.functions.stamps import write_stamp
 from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
 from stationflow.operators.ranking import N
 from stationflow.operators.windows import window_column
-from stationflow.session import stage_table
-from stationflow.sinks.files import read_back
+from stationflow.session import new_run_dir
+from stationflow.sinks.files import read_back, remove_own_folder
 from stationflow.streaming.sinks import write_batch
 
 
@@ -32,16 +32,10 @@ def closed_window_counts(stations: DataFrame, length_s: int, slide_s: int, delay
 
 
 def metrics_of_closed_windows(counts: DataFrame, with_stamp: bool = True) -> DataFrame:
-    """Metric rows from one micro-batch of closed-window tuple counts.
-
-    The counts are written once below the scratch root and read back, so the
-    stateful step that produced them runs once even though the metrics read
-    them in several branches.
-    """
+    """Metric rows from (already materialised) closed-window tuple counts."""
     flat = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id", "elevation", N
     )
-    flat = stage_table(flat, "closed-window-counts")
     metrics = metrics_from_counts(flat, ["window_start", "window_end"]).select(
         "window_start", "window_end", *METRIC_COLUMNS
     )
@@ -67,7 +61,15 @@ def start_window_metrics(
     counts = closed_window_counts(stations, length_s, slide_s, delay_s)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(metrics_of_closed_windows(batch, with_stamp), batch_id, out_path)
+        # The counts are written once and read back, so the stateful step that
+        # produced them runs once although the metrics read them in several
+        # branches; the folder is removed when the batch's rows are written.
+        spark = batch.sparkSession
+        staged = new_run_dir(spark, "closed-window-counts")
+        batch.write.parquet(staged)
+        counts = spark.read.schema(batch.schema).parquet(staged)
+        write_batch(metrics_of_closed_windows(counts, with_stamp), batch_id, out_path)
+        remove_own_folder(spark, staged)
 
     return (
         counts.writeStream.outputMode("append")
