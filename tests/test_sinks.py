@@ -60,3 +60,18 @@ def test_plain_append(spark, scratch):
     append_parquet(df, os.path.join(scratch, "t"))
     append_parquet(df, os.path.join(scratch, "t"))
     assert spark.read.parquet(os.path.join(scratch, "t")).count() == 4
+
+
+def test_warehouse_append_through_staging(spark, scratch):
+    import datetime as dt
+
+    from stationflow.sinks.warehouse import append_table, stamp_rows
+
+    at = dt.datetime(2024, 1, 1, 13, 5, 59, tzinfo=dt.timezone.utc)
+    rows = stamp_rows(spark.createDataFrame([(1, 2, at)], "min_elevation int, max_elevation int, t timestamp"),
+                      at=F.col("t")).drop("t")
+    target = os.path.join(scratch, "table")
+    for k in range(2):
+        staged = append_table(rows, os.path.join(scratch, f"staging-{k}"), "parquet", {"path": target})
+        assert [r.timestamp for r in staged.collect()] == ["2024-01-01_01:05"]
+    assert spark.read.parquet(target).count() == 2
