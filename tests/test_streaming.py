@@ -151,3 +151,24 @@ def test_events_stream_equals_batch(spark, small_dir):
     for k, w in want.items():
         for c in ["row_count", "min_elevation", "max_elevation", "avg_elevation", "median", "true_median"]:
             assert bf.same(getattr(got[k], c), getattr(w, c)), (k, c)
+
+
+def test_queue_source_maps_connector_columns(spark, scratch):
+    import datetime as dt
+
+    from stationflow.sources.message_log import read_queue_stream
+
+    src = os.path.join(scratch, "queue")
+    at = dt.datetime(2026, 3, 2, 0, 0, 1, tzinfo=dt.timezone.utc)
+    # Made-up queue rows under connector-specific column names.
+    spark.createDataFrame([(7, b'1,"a","b",1,2,3', at), (8, None, at)], "mid long, payload binary, ts timestamp") \
+        .write.parquet(src)
+    stream = read_queue_stream(spark, "parquet", {"path": src}, value_col="payload", time_col="ts", id_col="mid",
+                               schema="mid long, payload binary, ts timestamp")
+    assert stream.columns == ["message_id", "value", "arrival_ts"]
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
+        .trigger(availableNow=True).start()
+    run_for([q], 0)
+    got = sorted((r.message_id, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [(7, bytearray(b'1,"a","b",1,2,3')), (8, None)]
