@@ -86,3 +86,16 @@ def test_window_metrics_ignore_order_and_partitioning(spark, rows, parts):
     b = {r.window_start: r for r in window_metrics(shuffled, 600, 300).collect()}
     assert a == b
     assert sum(r.row_count for r in a.values()) == 2 * len(rows)
+
+
+NUMBER_CHARS = st.sampled_from(list("0123456789+-.eEdDfF xNaIinty,٣"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(NUMBER_CHARS, max_size=12), min_size=1, max_size=50))
+def test_number_coercion_matches_rules(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.n, r.d) for r in df.select("i", coerce_int(F.col("t")).alias("n"), coerce_double(F.col("t")).alias("d")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i][0] == bf.to_int(t), t
+        assert bf.same(got[i][1], bf.to_double(t)), t
