@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
@@ -57,12 +56,20 @@ def repeats(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes, ids, np.where(again, 2, np.where(ids > first, 1, 0))
 
 
+def by_value(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct value of a sorted array, with where it stands."""
+    edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(values)] if len(values) else []
+    for a, b in zip(edges, edges[1:]):
+        yield int(values[a]), slice(a, b)
+
+
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """Hashes of the windows of each document that a smaller doc_id has too, as (doc_id, hashes).
 
     A task first settles what repeats within its own documents, and sends on one document per
-    hash only. A passage that very many documents share thus reaches the task that settles it a
-    few times, not once per document. Hashes travel in blocks, one per flush and receiving task.
+    hash only. A passage that very many documents share thus reaches the task that judges it a few
+    times, not once per document. Hashes travel in blocks, one per batch and receiving task: first
+    to where equal hashes meet, then to where those of a document do.
     """
     parts = partitions_for(total_chars(docs), 10_000_000)
     blocks = pa.schema([("slot", pa.int32()), ("settled", pa.bool_()), ("hashes", pa.binary()), ("ids", pa.binary())])
@@ -92,8 +99,6 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         if held:
             yield from settle(held)
 
-    found = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary())])
-
     def judge(batches) -> Iterator[tuple]:
         known, open_ = [], []
         for _, settled, hashes, ids in rows_of(batches):
@@ -101,21 +106,30 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         if open_:
             hashes, ids, marks = repeats(*(np.concatenate(x) for x in zip(*open_)))
             known.append((hashes[marks == 1], ids[marks == 1]))
-        if not known:
-            return
-        hashes, ids = (np.concatenate(x) for x in zip(*known))
-        order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else []
-        for a, b in zip(starts, [*starts[1:], len(ids)]):
-            yield int(ids[a]), hashes[a:b].tobytes()
-
-    sent = docs.select("doc_id", "text").mapInArrow(
-        lambda b: batched(send(b), blocks, weight=lambda r: len(r[2])), "slot int, settled boolean, hashes binary, ids binary"
-    )
-    return sent.repartitionById(parts, "slot").mapInArrow(
-        lambda b: batched(judge(b), found, weight=lambda r: len(r[1])), "doc_id long, hashes binary"
-    )
+        if known:
+            hashes, ids = (np.concatenate(x) for x in zip(*known))
+            slots = ids % parts
+            order = np.argsort(slots, kind="stable")
+            for slot, at in by_value(slots[order]):
+                yield slot, True, planes(hashes[order[at]]), planes(ids[order[at]])
+
+    found = pa.schema([("doc_id", pa.int64()), ("hashes", pa.binary())])
+
+    def gather(batches) -> Iterator[tuple]:
+        known = [(unplanes(hashes), unplanes(ids).view("i8")) for _, _, hashes, ids in rows_of(batches)]
+        if known:
+            hashes, ids = (np.concatenate(x) for x in zip(*known))
+            order = np.argsort(ids, kind="stable")
+            for doc_id, at in by_value(ids[order]):
+                yield doc_id, hashes[order[at]].tobytes()
+
+    def step(rows: DataFrame, function, to: pa.Schema, types: str) -> DataFrame:
+        return rows.mapInArrow(lambda b: batched(function(b), to, weight=lambda r: len(r[-1])), types)
+
+    block = "slot int, settled boolean, hashes binary, ids binary"
+    sent = step(docs.select("doc_id", "text"), send, blocks, block).repartitionById(parts, "slot")
+    judged = step(sent, judge, blocks, block).repartitionById(parts, "slot")
+    return step(judged, gather, found, "doc_id long, hashes binary")
 
 
 def cut_windows(text: str, repeated: np.ndarray, size: int) -> tuple[str, int]:
@@ -144,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     rows that share an id are one document to the comparison, so neither loses words to the other.
     """
     docs = docs.drop("n_words", "n_removed")
-    repeated = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_list("hashes").alias("__repeated"))
+    repeated = repeated_windows(docs, size).withColumnRenamed("hashes", "__repeated")
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     at = docs.columns.index("text")
 
@@ -156,7 +170,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
                 words.append(len((text or "").encode().split()))
                 removed.append(0)
                 if text and (hashes := repeated[k].as_py()):
-                    texts[k], removed[k] = cut_windows(text, np.frombuffer(b"".join(hashes), "u8"), size)
+                    texts[k], removed[k] = cut_windows(text, np.frombuffer(hashes, "u8"), size)
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.int64()), pa.array(removed, pa.int64())], schema.names)
 
