@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.session import new_run_dir
@@ -87,3 +87,12 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A named table of a folder, with the columns as they are."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used.
+
+    A column of an inner select would do as well, until a filter on the result makes the optimiser
+    put the column's expression in place of each use.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.common import staged
+from stationflow.llm.common import let, staged
 
 SHINGLE = 5
 RADIUS = 15
@@ -27,16 +27,20 @@ def with_shingles(rows: DataFrame) -> DataFrame:
     A text of one to four words has one shingle, all of it.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = rows.withColumn("words", F.transform(words, lambda w: F.xxhash64(w)))
 
-    def later(column: str, by: int) -> Column:
-        return F.slice(column, by + 1, F.greatest(F.size(column), F.lit(1)))
+    def joined(left: Column, right: Column, by: int) -> Column:
+        later = F.slice(right, by + 1, F.greatest(F.size(right), F.lit(1)))
+        return F.zip_with(left, later, lambda a, b: F.xxhash64(a, b))
 
-    for name, left, right, by in (("two", "words", "words", 1), ("four", "two", "two", 2), ("five", "four", "words", 4)):
-        hashed = hashed.withColumn(name, F.zip_with(left, later(right, by), lambda a, b: F.xxhash64(a, b)))
-    # The last four pairs reach beyond the text.
-    shingles = F.slice("five", 1, F.greatest(F.size("words") - (SHINGLE - 1), F.least(F.size("words"), F.lit(1))))
-    return hashed.withColumn("shingles", shingles).drop("two", "four", "five")
+    def hashed(own: Column) -> Column:
+        five = let(joined(own, own, 1), lambda two: joined(joined(two, two, 2), own, 4))
+        # The last four of these reach beyond the text.
+        count = F.greatest(F.size(own) - (SHINGLE - 1), F.least(F.size(own), F.lit(1)))
+        return F.struct(own.alias("words"), F.slice(five, 1, count).alias("shingles"))
+
+    return rows.withColumn("__hashed", let(F.transform(words, lambda w: F.xxhash64(w)), hashed)).select(
+        *rows.columns, "__hashed.words", "__hashed.shingles"
+    )
 
 
 def simhash_of(word: Column) -> Column:
@@ -73,7 +77,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     weights = staged(weights.groupBy("item_id", "length", "shingle").agg(F.count("*").alias("weight")), "benchmark-weights")
 
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    places = with_shingles(texts).select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
+    places = with_shingles(texts).select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle"))
     hits = places.join(weights.select("item_id", "length", "shingle"), "shingle")
     needed = F.ceil(F.lit(similarity) * F.col("length")).cast("int")
     # A window starts at a hit and holds as many as the similarity needs.
@@ -98,7 +102,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     distinct = staged(distinct, "distinct-windows")
 
     def prints(rows: DataFrame, key: str) -> DataFrame:
-        return rows.select(key, F.explode("words").alias("word")).groupBy(key).agg(simhash_of(F.col("word")).alias("fp"))
+        words = rows.select(key, F.explode("words").alias("word"))
+        return staged(words.groupBy(key).agg(simhash_of(F.col("word")).alias("fp")), "window-prints")
 
     flips = F.array(F.lit(0), *(F.lit(1 << k) for k in range(BLOCK_BITS)))
     index = prints(items, "item_id").select(

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.common import SPACE_CHARS, staged
+from stationflow.llm.common import SPACE_CHARS, let, staged
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -37,15 +37,6 @@ RULES: dict[str, Rule] = {
 }
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used.
-
-    A column of an inner select would do as well, until a filter on the result makes the optimiser
-    put the column's expression in place of each use.
-    """
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def words_of(text: Column) -> Column:
     """The words of a text, which end at ASCII white space."""
     return F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")

@@ -182,7 +182,7 @@ def test_quality_counts_and_verdicts(docs, texts, empty, spark):
         assert found[d].base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
     assert judge_quality(empty).count() == 0
     lines = "some line of words that is long enough\n" * 2 + " \n \nanother line with # and * in it, for twenty words in all or more " + prose(40)
-    row = judge_quality(spark.createDataFrame([(1, lines), (2, "### $$$ &&& " * 5 + prose(30))], "doc_id long, text string"))
+    row = judge_quality(spark.createDataFrame([(1, lines), (2, prose(30).replace(" ", "### "))], "doc_id long, text string"))
     one, two = row.orderBy("doc.doc_id").collect()
     assert (one.n_dup_lines, one.n_symbols, one.kept, two.kept, two.rejected_by) == (1, 2, True, False, "symbols")
 
@@ -230,7 +230,7 @@ def test_main_text_leaves_out_the_page_around_it():
 
 def test_toxicity_learns_words_and_weighs_clauses(spark):
     """The hostile words are made up for this test."""
-    rows = [(prose(40) + (f" you grobian{rng.choice(VOCABULARY)} " if k % 4 == 0 else " ") + prose(9), int(k % 4 == 0)) for k in range(300)]
+    rows = [(prose(40) + " you" + (f" grobian{rng.choice(VOCABULARY)} " if k % 4 == 0 else " ") + prose(9), int(k % 4 == 0)) for k in range(300)]
     terms, prior = learn_terms(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, toxic int"))
     assert terms and all(term.startswith("grob") for term in terms)
     scores = lambda text: sum(hostile_clauses(text, Lexicon(terms)))
