@@ -7,7 +7,6 @@ from stationflow.functions.stamps import (
     write_stamp,
 )
 from stationflow.functions.text import (
-    FIELD_SEPARATOR,
     decode_utf8,
     encode_payload,
     split_fields,
@@ -16,7 +15,6 @@ from stationflow.functions.text import (
 
 __all__ = [
     "DEFAULT_STAMP_PATTERN",
-    "FIELD_SEPARATOR",
     "coerce_double",
     "coerce_int",
     "decode_utf8",

@@ -12,8 +12,8 @@ DEFAULT_STAMP_PATTERN = "yyyy-MM-dd_hh:mm"
 
 def utc_wall_clock(ts: Column) -> Column:
     """A TIMESTAMP instant as the UTC wall-clock time (TIMESTAMP_NTZ)."""
-    local = ts.cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    seconds = (F.unix_micros(ts).cast("decimal(20, 0)") / 1_000_000).cast("decimal(18, 6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def write_stamp(ts: Column, pattern: str = DEFAULT_STAMP_PATTERN) -> Column:

@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed, up to the very end of the text, by an even number (zero
-# included) of double quotes.  Possessive quantifiers keep the look-ahead from
-# backtracking; \z (not $) so that a trailing line break is not skipped over.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field with the comma before it: runs without quotes or commas, and quoted runs.
+FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
 
 def decode_utf8(value: Column) -> Column:
@@ -31,12 +29,15 @@ def split_fields(line: Column) -> Column:
     Empty fields at the end of the list are removed (a line of commas only
     gives an empty list); leading and inner empty fields stay.  Trailing commas
     are always separators, so trimming them first is the same as dropping the
-    trailing empty fields after the split.
+    trailing empty fields after the split.  Quotes pair up from the end of the
+    line: if their number is odd, the first one closes a run that began with
+    the line, so a quote is put before it and taken off again.
     """
     trimmed = F.rtrim(line, F.lit(","))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, FIELD_SEPARATOR, -1)
-    )
+    odd = (F.length(trimmed) - F.length(F.replace(trimmed, F.lit('"'), F.lit("")))) % 2 == 1
+    paired = F.regexp_extract_all(F.concat(F.when(odd, F.lit(',"')).otherwise(F.lit(",")), trimmed), F.lit(FIELD), F.lit(1))
+    fields = F.transform(paired, lambda field, i: F.when(odd & (i == 0), F.substr(field, F.lit(2))).otherwise(field))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def quote(text: Column, escape: bool = False) -> Column:

@@ -66,3 +66,18 @@ def level_daily_summary(minmax: DataFrame, average: DataFrame, median: DataFrame
         F.avg("avg_elevation").alias("mean_avg_elevation"),
         F.avg("median").alias("mean_median"),
     )
+
+
+def audit_levels(minmax: DataFrame, archive: DataFrame) -> DataFrame:
+    """Write stamps where the extremes in the warehouse differ from those of the archived rows.
+
+    Repeated appends of a stamp are pooled on both sides, and nulls skipped. A stamp that one side
+    lacks, or has only nulls for, differs unless the other side has no value either.
+    """
+    appended = minmax.groupBy("timestamp").agg(F.min("min_elevation").alias("level_min"), F.max("max_elevation").alias("level_max"))
+    kept = archive.groupBy("timestamp").agg(
+        F.min("elevation").alias("archive_min"), F.max("elevation").alias("archive_max"), F.count("*").alias("archive_rows")
+    )
+    both = appended.join(kept, "timestamp", "full").withColumn("archive_rows", F.coalesce("archive_rows", F.lit(0).cast("long")))
+    same = F.col("level_min").eqNullSafe(F.col("archive_min")) & F.col("level_max").eqNullSafe(F.col("archive_max"))
+    return both.where(~same).select("timestamp", "level_min", "level_max", "archive_min", "archive_max", "archive_rows")

@@ -238,28 +238,17 @@ def number_rows(
     """Number rows 1..n per group in ``order_cols`` order.
 
     Rows equal in keys and order columns are interchangeable, so the output is
-    the tuples with one distinct index per copy.  Tuples repeated more than
-    ``INDEX_CHUNK`` times are cut into chunks that are spread over tasks before
-    their indexes are generated.
+    the tuples with one distinct index per copy.  The copies of a tuple are cut
+    into chunks of ``INDEX_CHUNK``, spread over tasks before their indexes are
+    generated.
     """
     starts = tuple_starts(tuple_counts(rows, keys, order_cols), keys, order_cols, bucket_bits)
     cols = [*keys, *order_cols]
     first = F.col(START) + 1
     last = F.col(START) + F.col(N)
-    small = starts.where(F.col(N) <= INDEX_CHUNK).select(*cols, F.explode(F.sequence(first, last)).alias(index_col))
     chunk = F.col("_chunk")
-    big = (
-        starts.where(F.col(N) > INDEX_CHUNK)
-        .select(
-            *cols, START, N,
-            F.explode(F.sequence(F.lit(0), F.floor((F.col(N) - 1) / INDEX_CHUNK))).alias("_chunk"),
-        )
-        .repartition(F.col(START), chunk)
-        .select(
-            *cols,
-            F.explode(
-                F.sequence(first + chunk * INDEX_CHUNK, F.least(last, F.col(START) + (chunk + 1) * INDEX_CHUNK))
-            ).alias(index_col),
-        )
+    chunks = starts.select(
+        *cols, START, N, F.explode(F.sequence(F.lit(0), F.floor((F.col(N) - 1) / INDEX_CHUNK))).alias("_chunk")
     )
-    return small.unionByName(big)
+    indexes = F.sequence(first + chunk * INDEX_CHUNK, F.least(last, F.col(START) + (chunk + 1) * INDEX_CHUNK))
+    return chunks.repartition(F.col(START), chunk).select(*cols, F.explode(indexes).alias(index_col))

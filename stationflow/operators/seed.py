@@ -96,3 +96,17 @@ def seed_duplicate_records(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+def station_coverage(listed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per station id of either table: seed records, deliveries, first and last arrival.
+
+    Id 0 stands for unreadable ids and is left out. Counts are 0 on the side that lacks a station.
+    """
+    records = listed.where("id <> 0").groupBy("id").agg(F.count("*").alias("seed_records"))
+    reports = delivered.where("id <> 0").groupBy("id").agg(
+        F.count("*").alias("deliveries"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")
+    )
+    return records.join(reports, "id", "full").na.fill(0, ["seed_records", "deliveries"]).select(
+        "id", "seed_records", "deliveries", "first_arrival", "last_arrival"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators.ingest import parse_stations
-from stationflow.session import spread_small_scan, tune_session
+from stationflow.session import tune_session
 from stationflow.sources.events import events_station_view
 from stationflow.sources.tables import load_table, table_path
 
@@ -20,9 +20,9 @@ WINDOW_S, SLIDE_S = 600, 300
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message log, spread over the cores when its scan yields too few partitions."""
+    """The message log."""
     tune_session(spark)
-    return spread_small_scan(load_table(spark, tables_dir, MESSAGES))
+    return load_table(spark, tables_dir, MESSAGES)
 
 
 def messages_path(tables_dir: str) -> str:

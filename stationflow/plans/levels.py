@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import levels
-from stationflow.plans.common import LEVEL_TABLES, level_table
+from stationflow.plans.common import LEVEL_TABLES, archive, level_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
@@ -27,6 +27,11 @@ def level_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.level_daily_summary(*_tables(spark, tables_dir))
 
 
+def audit_levels_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamps whose minimum and maximum in the warehouse disagree with the rows archived under them."""
+    return levels.audit_levels(level_table(spark, tables_dir, LEVEL_TABLES[0]), archive(spark, tables_dir))
+
+
 _TAGGED_SQL = """
 WITH t AS (
   SELECT timestamp, 'minmax' AS tag, min_elevation, max_elevation,

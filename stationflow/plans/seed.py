@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import feed, seed
-from stationflow.plans.common import archive, messages, seed_rows
+from stationflow.plans.common import archive, messages, parsed, seed_rows
 from stationflow.session import new_run_dir
 from stationflow.sinks.message_log import append_messages
 
@@ -58,6 +58,11 @@ def escape_quote_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.encode_station_payloads(seed_rows(spark, tables_dir), escape_quotes=True)
 
 
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations of the seed files and the feed, with how often each lists or delivers them."""
+    return seed.station_coverage(seed_station_table(spark, tables_dir), parsed(spark, tables_dir))
+
+
 def replay_table_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seed rows twice, numbered by pass, as the publisher replays its files."""
     return feed.replay_passes(seed_rows(spark, tables_dir), 2)
@@ -69,7 +74,7 @@ def publish_seed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "publish")
     published.write.parquet(os.path.join(out, "published"))
     rows = spark.read.parquet(os.path.join(out, "published")).select("file_name", "line_no", "pass_no", "value")
-    append_messages(rows.select("value"), os.path.join(out, "message_log"), None)
+    append_messages(rows.select("value"), os.path.join(out, "message_log"))
     return rows
 
 
@@ -90,7 +95,7 @@ def replay_archive_to_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "replay")
     payloads.write.parquet(os.path.join(out, "payloads"))
     staged = spark.read.parquet(os.path.join(out, "payloads"))
-    append_messages(staged.select("value"), os.path.join(out, "message_log"), None)
+    append_messages(staged.select("value"), os.path.join(out, "message_log"))
     return staged
 
 

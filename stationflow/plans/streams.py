@@ -24,10 +24,14 @@ from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
-from stationflow.streaming.late_rows import read_late_rows, start_late_rows
 from stationflow.streaming.stamp_metrics import start_stamp_metrics
 from stationflow.streaming.runner import run_for
-from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
+from stationflow.streaming.window_metrics import (
+    read_level_tables,
+    read_window_metrics,
+    start_level_tables,
+    start_window_metrics,
+)
 
 LATENESS_S = 4 * 3600
 
@@ -117,38 +121,37 @@ def read_queue_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_run_for_duration(spark: SparkSession, tables_dir: str, minutes: float = 10) -> DataFrame:
-    """Source to sinks: ingest/archive and window metrics side by side for up to ``minutes``.
+def run_level_stream(
+    spark: SparkSession, log_dir: str, root: str, minutes: float, trigger: dict, batch_bytes: int = 16 << 30
+) -> DataFrame:
+    """Archive the log and add its closed windows to the level tables below ``root``, side by side.
 
-    All queries are stopped at the end; returns the window metrics written.
+    Both queries go on from their checkpoints when run again, and both stop after ``minutes``
+    (0: when they end or are stopped) or when one fails. Returns the level tables.
     """
-    tune_session(spark)
-    root = new_run_dir(spark, "pipeline")
-    log = messages_path(tables_dir)
-    archive_q = start_ingest(
-        stream_message_log(spark, log), os.path.join(root, "archive"), os.path.join(root, "quarantine"),
-        os.path.join(root, "archive-checkpoint"), stamp=True,
+    archived = start_ingest(
+        stream_message_log(spark, log_dir, batch_bytes), os.path.join(root, "archive"), os.path.join(root, "quarantine"),
+        os.path.join(root, "archive-checkpoint"), stamp=True, trigger=trigger,
     )
-    metrics_q = start_window_metrics(
-        parse_stations(stream_message_log(spark, log)), os.path.join(root, "metrics"),
-        os.path.join(root, "metrics-checkpoint"), 600, 300, LATENESS_S,
+    levels = start_level_tables(
+        parse_stations(stream_message_log(spark, log_dir, batch_bytes)), os.path.join(root, "levels"),
+        os.path.join(root, "levels-checkpoint"), LATENESS_S, trigger,
     )
-    run_for([archive_q, metrics_q], minutes)
-    return read_window_metrics(spark, os.path.join(root, "metrics"))
+    run_for([archived, levels], minutes)
+    return read_level_tables(spark, os.path.join(root, "levels"))
 
 
-def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed deliveries that reached the stream after (some of) their windows had closed.
+def stream_level_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum, mean and median of each closed window in three level tables, rows archived alongside."""
+    tune_session(spark)
+    return run_level_stream(spark, messages_path(tables_dir), new_run_dir(spark, "level-stream"), 0, {"availableNow": True})
 
-    Runs beside the window-metric stream with the same windows and four-hour
-    lateness bound; each late row carries how many of its windows it missed
-    and the watermark it was judged by.
-    """
+
+def stream_run_for_duration(spark: SparkSession, tables_dir: str, minutes: float = 0.5) -> DataFrame:
+    """The same job on a timed trigger for the given minutes, taking in files that arrive meanwhile."""
     tune_session(spark)
-    out, ckpt = _paths(spark, "late-rows")
-    stations = parse_stations(stream_message_log(spark, messages_path(tables_dir)))
-    run_for([start_late_rows(stations, out, ckpt, 600, 300, LATENESS_S)], 0)
-    return read_late_rows(spark, out, stations)
+    root = new_run_dir(spark, "timed-level-stream")
+    return run_level_stream(spark, messages_path(tables_dir), root, minutes, {"processingTime": "2 seconds"})
 
 
 def replay_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,11 +22,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Exact medians keep a map of distinct values per group; let a task hold
-    # that many groups in its hash table before it falls back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Overwrite only the partitions a retried write produces.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -82,16 +77,3 @@ def stage_table(df, label: str):
     df.write.parquet(path)
     # The schema is known: reading it back needs no schema-discovery job.
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread_small_scan(df):
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A large log arrives in many file splits and is left alone; a small log
-    stored as one row group would otherwise be parsed by a single task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -20,6 +21,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence | None) -> None:
+    """Write ``df`` partitioned by ``column``, in place of its partitions ``values`` (None: all).
+
+    A partition that gets no rows any more is left empty; those not named stay as they are.
+    """
+    if values is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+        return
+    for value in values:
+        rows = df.where(F.col(column) == F.lit(value)).drop(column)
+        rows.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def append_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Plain append (for outputs whose rows carry a unique id)."""
     writer = df.write.mode("append")

@@ -2,16 +2,17 @@
 
 Every output carries ``window_start`` and ``window_end`` (the 12-hour text
 stamp alone cannot tell two windows twelve hours apart) and is partitioned by
-``window_date``, the UTC date of the window start.  Writes use dynamic
-partition overwrite, so re-running the job for a set of days - after a failure
-between outputs or not - leaves exactly one row per window in each metric
-output and one copy of each window's rows in the archive.  The unit of re-run
-is therefore a whole day, which the jobs recompute from the log.
+``window_date``, the UTC date of the window start.  The unit of a re-run is a
+day: the windows that start on it are computed from the log and take the place
+of what the outputs held for it, after a failure between outputs or not.  Other
+days are not touched.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from stationflow.functions.stamps import utc_wall_clock, write_stamp
 from stationflow.operators.windows import assign_windows
-from stationflow.sinks.files import overwrite_partitions, read_back
+from stationflow.sinks.files import read_back, replace_partitions
 
 _WINDOW_KEYS = [
     T.StructField("window_start", T.TimestampType()),
@@ -52,43 +53,47 @@ def archive_window_rows(stations: DataFrame, length_s: int, slide_s: int) -> Dat
     return windowed.withColumn("timestamp", write_stamp(F.col("window_end")))
 
 
-def write_archive(archived: DataFrame, path: str) -> None:
-    """Retry-safe archive write, partitioned by window date."""
-    overwrite_partitions(archived.withColumn("window_date", window_date()), path, ["window_date"])
+def write_archive(archived: DataFrame, path: str, days: Sequence[date] | None = None) -> None:
+    """Put the rows of windows that start on ``days`` (None: of all windows) in place of those archived."""
+    replace_partitions(archived.withColumn("window_date", window_date()), path, "window_date", days)
 
 
-def write_window_outputs(stations: DataFrame, out_dir: str, length_s: int, slide_s: int) -> None:
+def write_window_outputs(
+    stations: DataFrame, out_dir: str, length_s: int, slide_s: int, days: Sequence[date] | None = None
+) -> None:
     """Archive every window's rows, then write its three metric rows.
 
-    The metrics are computed from the archive just written (three of its
-    columns), so the log is parsed once and the four outputs agree by
-    construction.  Null medians are skipped, as a window with one row has no
-    median.
+    ``days`` limits the run to windows that start on these UTC dates; ``stations``
+    must hold all rows of such windows and may hold more.  Without ``days`` the
+    outputs are replaced whole.  The metrics are computed from the archive just
+    written (three of its columns), so the log is parsed once and the four outputs
+    agree by construction.  Null medians are skipped, as a window with one row has
+    no median; a median that becomes null in a re-run goes.
     """
     from stationflow.operators.metrics import group_metrics
     from stationflow.session import stage_table
 
     archive_path = os.path.join(out_dir, ARCHIVE_DIR)
-    write_archive(archive_window_rows(stations, length_s, slide_s), archive_path)
-    written = archive_window_rows(stations, length_s, slide_s).withColumn("window_date", window_date())
-    archived = read_back(stations.sparkSession, archive_path, written.schema).select(
-        "window_start", "window_end", "id", "elevation"
-    )
-    metrics = group_metrics(archived, ["window_start", "window_end"])
+    archived = archive_window_rows(stations, length_s, slide_s)
+    write_archive(archived, archive_path, days)
+    schema = archived.withColumn("window_date", window_date()).schema
+    written = read_back(stations.sparkSession, archive_path, schema)
+    if days is not None:
+        written = written.where(F.col("window_date").isin(list(days)))
+    metrics = group_metrics(written.select("window_start", "window_end", "id", "elevation"), ["window_start", "window_end"])
     metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")
-    write_metric_outputs(metrics, out_dir)
-
-
-def write_metric_outputs(metrics: DataFrame, out_dir: str) -> None:
-    """The three metric outputs of already computed (staged) window metrics."""
-    m = metrics.withColumn("window_date", window_date())
-    keys = ["window_start", "window_end", "window_date"]
-    overwrite_partitions(m.select("min_elevation", "max_elevation", "timestamp", *keys),
-                         os.path.join(out_dir, MINMAX_DIR), ["window_date"])
-    overwrite_partitions(m.select("avg_elevation", "timestamp", *keys),
-                         os.path.join(out_dir, AVERAGE_DIR), ["window_date"])
-    overwrite_partitions(m.where(F.col("median").isNotNull()).select("median", "timestamp", *keys),
-                         os.path.join(out_dir, MEDIAN_DIR), ["window_date"])
+    for name, rows in metric_tables(metrics.withColumn("window_date", window_date())).items():
+        replace_partitions(rows, os.path.join(out_dir, name), "window_date", days)
+
+
+def metric_tables(metrics: DataFrame) -> dict[str, DataFrame]:
+    """The rows that window metrics add to each of the three level tables; null medians add none."""
+    keys = [c for c in ("timestamp", "window_start", "window_end", "window_date") if c in metrics.columns]
+    return {
+        MINMAX_DIR: metrics.select("min_elevation", "max_elevation", *keys),
+        AVERAGE_DIR: metrics.select("avg_elevation", *keys),
+        MEDIAN_DIR: metrics.where(F.col("median").isNotNull()).select("median", *keys),
+    }
 
 
 def read_window_outputs(spark, out_dir: str) -> DataFrame:

@@ -50,25 +50,17 @@ def streamable_path(spark: SparkSession, path: str) -> str:
 
 
 def stream_message_log(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=schemas.ENVELOPE
+    spark: SparkSession, path: str, max_bytes_per_trigger: int = 16 << 30, schema=schemas.ENVELOPE
 ) -> DataFrame:
     """The log folder as a streaming source with a declared schema (the envelope by default).
 
     New Parquet files are picked up in the order they appear; the source offsets
     live in the query's checkpoint, so a restart neither skips nor repeats files.
-    A log stored as a single file arrives as one split per micro-batch, so its
-    rows are spread over the cluster's cores before parsing; a folder of many
-    files is left alone.
+    A micro-batch takes files of ``max_bytes_per_trigger`` in all (one file at
+    least), so a backlog is read in bounded steps and the watermark moves along.
     """
-    from stationflow.sinks.files import is_file
-
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(streamable_path(spark, path))
-    if is_file(spark, path):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    return reader.parquet(streamable_path(spark, path))
 
 
 def read_queue_stream(

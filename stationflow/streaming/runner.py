@@ -9,20 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def run_for(queries: Sequence[StreamingQuery], minutes: float) -> None:
-    """Wait until every query ends, or ``minutes`` have passed (0: no limit); then stop all.
+    """Wait until every query ends, one fails, or ``minutes`` have passed (0: no limit); then stop all.
 
-    The wait is in seconds of wall time, so long runs do not overflow a
-    millisecond counter.  Errors of a query are raised after all are stopped.
+    The error of a failed query is raised once the others are stopped.
     """
-    deadline = None if minutes <= 0 else time.monotonic() + minutes * 60
+    deadline = time.monotonic() + minutes * 60 if minutes > 0 else float("inf")
     try:
-        for q in queries:
-            if deadline is None:
-                q.awaitTermination()
-            else:
-                left = deadline - time.monotonic()
-                if left <= 0 or not q.awaitTermination(left):
-                    break
+        while any(q.isActive for q in queries) and time.monotonic() < deadline:
+            if any(not q.isActive and q.exception() for q in queries):
+                break
+            time.sleep(min(0.2, max(0.0, deadline - time.monotonic())))
     finally:
         for q in queries:
             if q.isActive:

@@ -13,8 +13,20 @@ from stationflow.operators.ranking import N
 from stationflow.operators.windows import window_column
 from stationflow.session import new_run_dir
 from stationflow.sinks.files import read_back, remove_own_folder
+from stationflow.sinks.outputs import (
+    AVERAGE_DIR,
+    AVERAGE_OUTPUT,
+    MEDIAN_DIR,
+    MEDIAN_OUTPUT,
+    MINMAX_DIR,
+    MINMAX_OUTPUT,
+    metric_tables,
+)
 from stationflow.streaming.sinks import write_batch
 
+# Names of the level tables in the warehouse.
+LEVEL_TABLES = {MINMAX_DIR: "min__and_max_levels", AVERAGE_DIR: "average_level", MEDIAN_DIR: "median_level"}
+
 
 def closed_window_counts(stations: DataFrame, length_s: int, slide_s: int, delay_s: int) -> DataFrame:
     """Streaming tuple counts per (window, id, elevation), emitted when the window closes.
@@ -80,6 +92,43 @@ def start_window_metrics(
     )
 
 
+def start_level_tables(
+    stations: DataFrame, out_dir: str, checkpoint_path: str, delay_s: int = 4 * 3600, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the query that adds each closed 10-minute window to the three level tables below ``out_dir``.
+
+    A batch's rows lie in partitions of its own in each table. A batch that failed between two
+    tables is run again and replaces what it had written, so each window is in each table once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted, computed = new_run_dir(spark, "closed-window-counts"), new_run_dir(spark, "closed-window-metrics")
+        batch.write.parquet(counted)
+        metrics = metrics_of_closed_windows(spark.read.schema(batch.schema).parquet(counted))
+        metrics.write.parquet(computed)
+        for name, rows in metric_tables(spark.read.schema(metrics.schema).parquet(computed)).items():
+            write_batch(rows, batch_id, f"{out_dir}/{name}")
+        remove_own_folder(spark, counted)
+        remove_own_folder(spark, computed)
+
+    counts = closed_window_counts(stations, 600, 300, delay_s)
+    writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_path)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_level_tables(spark, out_dir: str) -> DataFrame:
+    """All rows of the three level tables, with the table's name; columns a table lacks are null."""
+    values = {"min_elevation": "int", "max_elevation": "int", "avg_elevation": "double", "median": "double"}
+    tables = []
+    for name, schema in ((MINMAX_DIR, MINMAX_OUTPUT), (AVERAGE_DIR, AVERAGE_OUTPUT), (MEDIAN_DIR, MEDIAN_OUTPUT)):
+        fields = [f for f in schema if f.name != "window_date"]
+        rows = read_back(spark, f"{out_dir}/{name}", T.StructType([*fields, T.StructField("batch_id", T.LongType())]))
+        own = [F.col(c) if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in values.items()]
+        tables.append(rows.select(F.lit(LEVEL_TABLES[name]).alias("level_table"), "window_start", "window_end", *own, "timestamp"))
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 def metric_output_schema(with_stamp: bool = True) -> T.StructType:
     """Schema of the rows ``start_window_metrics`` writes (batch tag included)."""
     fields = [

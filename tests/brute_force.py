@@ -6,7 +6,6 @@ import math
 import re
 import statistics
 
-SEPARATOR = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*\Z)')
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
 DOUBLE_TEXT = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?|NaN|[+-]?Infinity")
 
@@ -16,7 +15,13 @@ def decode(value: bytes | None) -> str | None:
 
 
 def fields(line: str) -> list[str]:
-    parts = SEPARATOR.split(line)
+    parts, quotes_ahead = [""], line.count('"')
+    for char in line:
+        quotes_ahead -= char == '"'
+        if char == "," and quotes_ahead % 2 == 0:
+            parts.append("")
+        else:
+            parts[-1] += char
     while parts and parts[-1] == "":
         parts.pop()
     return parts

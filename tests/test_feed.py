@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from stationflow.sinks.message_log import append_messages
+from stationflow.sources.message_log import read_message_log
 from stationflow.functions.text import strip_wire_quotes
 from stationflow.operators.feed import replay_passes
 from stationflow.operators.ingest import parse_stations
@@ -78,7 +80,9 @@ def test_archive_replay_roundtrip(spark, small_dir):
     archive = spark.read.parquet(os.path.join(small_dir, "station_archive.parquet"))
     assert replayed.count() == archive.count()
     parsed = parse_stations(replayed.select(F.lit(1).cast("long").alias("message_id"), F.current_timestamp().alias("arrival_ts"), "value", "timestamp"), ("timestamp",))
-    safe = archive.where(~F.col("name").rlike(",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)") & ~F.col("address").rlike(",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"))
+    texts = {text for row in archive.select("name", "address").distinct().collect() for text in row}
+    whole = [text for text in texts if len(bf.fields(text + "x")) == 1]
+    safe = archive.where(F.col("name").isin(whole) & F.col("address").isin(whole))
     cols = ["id", "name", "address", "lon", "lat", "elevation", "timestamp"]
     missing = safe.select(*cols).exceptAll(parsed.select(*cols))
     assert missing.count() == 0
@@ -92,6 +96,14 @@ def test_write_message_log_ids(spark, small_dir):
     assert appended.select("message_id").distinct().count() == appended.count()
 
 
+def test_two_appends_to_one_log(spark, scratch):
+    first = spark.createDataFrame([(b"a",), (b"b",)], "value binary").repartition(2)
+    one = {r.message_id for r in append_messages(first, scratch + "/log").collect()}
+    two = append_messages(first.limit(1), scratch + "/log").collect()
+    assert len(two) == 1 and len(one) == 2 and two[0].message_id not in one
+    assert read_message_log(spark, scratch + "/log").count() == 3
+
+
 def test_events_roundtrip(spark, small_dir):
     back = events.events_payload_roundtrip(spark, small_dir)
     view = events.wire_ready_stations(spark, small_dir).select(

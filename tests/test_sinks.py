@@ -1,6 +1,7 @@
 """Retry safety of the outputs and the laws of the keyed upserts."""
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -16,18 +17,22 @@ def _stations(spark, small_dir):
     return parse_stations(spark.read.parquet(os.path.join(small_dir, "station_messages.parquet")))
 
 
-def test_window_outputs_survive_reruns(spark, small_dir, scratch):
+def test_rerun_of_a_day_leaves_the_others(spark, small_dir, scratch):
     stations = _stations(spark, small_dir)
-    first_day = stations.where(F.col("arrival_ts") < F.lit("2026-03-03 00:00:00"))
-    write_window_outputs(first_day, scratch, 600, 300)
-    # A failed run is retried, then the whole feed is written over it.
-    write_window_outputs(first_day, scratch, 600, 300)
     write_window_outputs(stations, scratch, 600, 300)
-    out = read_window_outputs(spark, scratch)
-    assert out.count() == out.select("window_start").distinct().count()
-    assert out.count() == window_metrics(stations, 600, 300).count()
-    archive = spark.read.parquet(os.path.join(scratch, ARCHIVE_DIR))
-    assert archive.count() == 2 * stations.count()
+    archive = lambda: spark.read.parquet(os.path.join(scratch, ARCHIVE_DIR)).groupBy("window_date").count().orderBy("window_date").collect()
+    before, archived = read_window_outputs(spark, scratch).orderBy("window_start").collect(), archive()
+    assert len(before) == window_metrics(stations, 600, 300).count()
+    assert sum(r["count"] for r in archived) == 2 * stations.count()
+    day = date(2026, 3, 4)
+    write_window_outputs(stations.where("arrival_ts >= '2026-03-03 23:00:00'"), scratch, 600, 300, [day])
+    assert read_window_outputs(spark, scratch).orderBy("window_start").collect() == before and archive() == archived
+    # One row is left of the day: its two windows have no median.
+    one = stations.where("arrival_ts >= '2026-03-04 12:00:00'").orderBy("arrival_ts").limit(1)
+    write_window_outputs(one, scratch, 600, 300, [day])
+    after = read_window_outputs(spark, scratch).orderBy("window_start").collect()
+    assert [r for r in after if r.window_start.date() != day] == [r for r in before if r.window_start.date() != day]
+    assert [r.median for r in after if r.window_start.date() == day] == [None, None]
 
 
 def test_window_upsert_is_idempotent(spark, small_dir, scratch):

@@ -9,7 +9,6 @@ from stationflow.operators.metrics import window_metrics
 from stationflow.schemas import MESSAGE_LOG
 from stationflow.sources.message_log import stream_message_log
 from stationflow.streaming.ingest import read_quarantine, read_table, start_ingest
-from stationflow.streaming.late_rows import read_late_rows, start_late_rows
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import read_window_metrics, start_window_metrics
 from tests import brute_force as bf
@@ -97,7 +96,6 @@ def test_fixture_windows_and_late_row(spark, scratch):
     ]
     log_dir, out, ckpt = (os.path.join(scratch, n) for n in ("log", "out", "ckpt"))
     emitted = []
-    late_out, late_ckpt = os.path.join(scratch, "late"), os.path.join(scratch, "late-ckpt")
     for k, batch in enumerate(batches):
         rows = [(100 * k + j, None, None, 1, payload(i, e)) for j, (_, i, e) in enumerate(batch)]
         df = spark.createDataFrame(rows, MESSAGE_LOG).withColumn(
@@ -106,7 +104,6 @@ def test_fixture_windows_and_late_row(spark, scratch):
         df.coalesce(1).write.mode("append").parquet(log_dir)
         stations = parse_stations(stream_message_log(spark, log_dir))
         run_for([start_window_metrics(stations, out, ckpt, 20, 10, 0, with_stamp=False)], 0)
-        run_for([start_late_rows(parse_stations(stream_message_log(spark, log_dir)), late_out, late_ckpt, 20, 10, 0)], 0)
         emitted.append(sorted(int(r.window_start.timestamp()) for r in read_window_metrics(spark, out).collect()))
     assert emitted[0] == [90]
     assert emitted[1] == [90, 100, 110, 120]
@@ -116,8 +113,28 @@ def test_fixture_windows_and_late_row(spark, scratch):
     assert final[90].median == 25.0 and final[100].median == 15.0 and final[100].row_count == 4
     assert final[110].median == 20.0 and final[110].true_median == 30.0 and final[110].row_count == 3
     assert final[120].median is None and final[140].median is None and 130 not in final
-    late = read_late_rows(spark, late_out, parse_stations(stream_message_log(spark, log_dir))).collect()
-    assert [(r.id, r.missed_windows) for r in late] == [(7, 2)]
+
+
+def test_level_tables_hold_each_closed_window_once(spark, small_dir, scratch):
+    """Many small batches, a restart, and a run that has nothing new to read."""
+    from stationflow.plans.streams import run_level_stream
+
+    log = spark.read.parquet(os.path.join(small_dir, "station_messages.parquet"))
+    days = ["2026-03-01", "2026-03-04", "2026-03-06", "2026-04-01"]
+    for start, end in zip(days, days[1:]):
+        part = log.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+        part.coalesce(1).write.mode("append").parquet(scratch + "/log")
+    for _ in range(2):
+        found = run_level_stream(spark, scratch + "/log", scratch + "/run", 0, {"availableNow": True}, batch_bytes=1)
+    assert len([d for d in os.listdir(scratch + "/run/levels/minmax_levels") if d.startswith("batch_id")]) >= 3
+    closed = F.lit(log.agg(F.max("arrival_ts")).first()[0]) - F.expr("interval 4 hours")
+    metrics = window_metrics(parse_stations(log), 600, 300).where(F.col("window_end") <= closed)
+    rows = found.groupBy("level_table").count().collect()
+    assert {r[0]: r[1] for r in rows} == {
+        "min__and_max_levels": metrics.count(), "average_level": metrics.count(), "median_level": metrics.dropna(subset="median").count()
+    }
+    values = found.groupBy("window_start").agg(*(F.max(c).alias(c) for c in ("min_elevation", "max_elevation", "avg_elevation", "median")))
+    assert values.exceptAll(metrics.select(*values.columns)).count() == 0
 
 
 def test_replay_equals_plain_python(spark, small_dir):
