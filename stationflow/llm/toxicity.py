@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.common import batched, rows_of
@@ -105,7 +105,11 @@ def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, f
     sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 4)
     texts = labelled.where("text is not null and toxic is not null").select(words.alias("words"), F.col("toxic").cast("int"))
     texts = texts.groupBy(sketch.alias("sketch")).agg(F.max(F.struct("toxic", "words")).alias("x")).select("x.*")
-    stems = [F.transform("words", lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("*"))) for k in STEM_LENGTHS]
+
+    def stems_of(length: int) -> Column:
+        return F.transform("words", lambda w: F.concat(F.substring(w, 1, length), F.lit("*")))
+
+    stems = map(stems_of, STEM_LENGTHS)
     terms = texts.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("bad >= 3 and 2 * bad > n")
     total, bad = texts.agg(F.count("*"), F.sum("toxic")).first()
