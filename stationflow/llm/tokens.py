@@ -1,8 +1,9 @@
 """Encoding with public tokenizer files, fast on text that repeats its words.
 
 The byte-level tokenizers used here never join characters across the start of a run of
-white space. A text can thus be cut before each such run, and each piece encoded by the
-library once and remembered: most pieces of a corpus are common words.
+white space, nor a letter with the mark that follows it. A text can thus be cut at both, and each
+piece encoded by the library once and remembered: most pieces of a corpus are common words.
+Western words seen for the first time go straight to the library's BPE model.
 """
 
 from __future__ import annotations
@@ -10,23 +11,41 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# A run of white space with the word after it. \x1c-\x1f are no white space to the tokenizers.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# A run of white space with the word after it, up to a mark that ends a clause. \x1c-\x1f are no
+# white space to the tokenizers.
+PIECE = re.compile(r"[^\S\x1c-\x1f]*+[^\W_]++(?=[.,;:!?])|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]+")
 LONG_PIECE = 64
+# Letters that every normaliser leaves alone or only lower-cases.
+WESTERN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+SYMBOL_RUN = r"[^\s\p{L}\p{N}]+"
 
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTED]
+#: How byte-level vocabularies spell the bytes that do not print: as the characters from 256 on.
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_OTHERS)}
 
-def cuts_at_spaces(settings: dict) -> bool:
-    """Whether a tokenizer file's settings let texts be cut before runs of white space."""
-    pre = settings.get("pre_tokenizer") or {}
-    steps = pre.get("pretokenizers", [pre])
-    plain = steps[0].get("type") in ("ByteLevel", "Split") and not any(s.get("add_prefix_space") for s in steps)
+
+def steps_of(settings: dict, kind: str, parts: str) -> list[dict]:
+    """The steps of a tokenizer file's normaliser or pre-tokenizer."""
+    step = settings.get(kind) or {}
+    return step.get(parts, [step] if step else [])
+
+
+def cuts_at_words(settings: dict) -> bool:
+    """Whether a tokenizer file's settings let texts be cut into ``PIECE``s."""
+    steps = steps_of(settings, "pre_tokenizer", "pretokenizers")
     added = settings.get("added_tokens") or []
-    return plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added)
+    if not steps or any(s.get("add_prefix_space") for s in steps):
+        return False
+    first = steps[0]
+    plain = first["type"] == "ByteLevel" and first.get("use_regex", True)
+    plain = plain or first["type"] == "Split" and SYMBOL_RUN in first["pattern"].get("Regex", "")
+    return plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s|\w[.,;:!?]", t["content"]) for t in added)
 
 
 class TextEncoder(dict):
@@ -37,17 +56,35 @@ class TextEncoder(dict):
 
     def __init__(self, path: str, max_pieces: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
-            self.by_piece = cuts_at_spaces(json.load(file))
+            settings = json.load(file)
+        self.by_piece = cuts_at_words(settings)
         self.tokenizer, self.max_pieces = Tokenizer.from_file(path), max_pieces
+        self.model = self.tokenizer.model
+        steps = [s["type"] for s in steps_of(settings, "pre_tokenizer", "pretokenizers")]
+        changes = [s["type"] for s in steps_of(settings, "normalizer", "normalizers")]
+        self.lower, self.keeps_space = "Lowercase" in changes, steps == ["ByteLevel"]
+        words = self.keeps_space or steps == ["Split", "ByteLevel"] and "Replace" in changes
+        self.direct = self.by_piece and words and set(changes) <= {"NFC", "Replace", "Lowercase"}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= LONG_PIECE:
+        short = len(piece) <= LONG_PIECE
+        if self.direct and short and WESTERN_WORD.fullmatch(piece):
+            word = piece if self.keeps_space else piece.lstrip(" ")
+            word = word.lower() if self.lower else word
+            ids = self[word] if word != piece else self.pack(self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(ids)}I", *ids)
+        if short:
             if len(self) >= self.max_pieces:
                 self.clear()
             self[piece] = ids
         return ids
 
+    @staticmethod
+    def pack(tokens: list) -> bytes:
+        return struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text (null: none), four bytes each."""
         if not text:

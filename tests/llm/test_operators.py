@@ -64,7 +64,8 @@ def ids_of(path, text):
     return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
-ODD_TEXTS = ["", " ", "a\n\n\nb  c   d \t \n x", "x <|endoftext|> y<|endoftext|>", "ΟΔΟΣ", "#\x1c#", "it's  we'll", "日本語 テスト", "\x85a\x85\x85b"]
+ODD_TEXTS = ["", " ", "Éa, Straße.b!? e\u0301, 's;", "x\u00b2, _a_, ÿ:\u0338",
+    "a\n\n\nb  c   d \t \n x", "x <|endoftext|> y<|endoftext|>", "ΟΔΟΣ", "#\x1c#", "it's  we'll", "日本語 テスト", "\x85a\x85\x85b"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
