@@ -31,7 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str) -> DataFrame:
     # Creates the folder of a new cache; adds no row to an old one.
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("version") == version)
-    misses = digests.join(known, "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # Copies are merged before the look-up, so that those of one text do not meet in one task.
+    misses = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")).join(known, "digest", "left_anti")
     # Joined by id as well, so that copies of one text do not meet in one task.
     texts = keyed.join(
         misses.withColumnRenamed("digest", "missed"),
