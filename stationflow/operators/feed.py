@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import encode_payload
+from stationflow.schemas import STATION_FIELDS
 from stationflow.sources.seed_csv import seed_records
 
 
+def record_payload(escape_quotes: bool = False) -> Column:
+    """The payload of a seed record, from its six text columns."""
+    return encode_payload(*(F.col(name) for name in STATION_FIELDS), escape_quotes=escape_quotes)
+
+
 def encode_station_payloads(rows: DataFrame, escape_quotes: bool = False) -> DataFrame:
     """Seed records (header lines skipped) as payloads: file_name, line_no, value.
 
@@ -16,11 +22,7 @@ def encode_station_payloads(rows: DataFrame, escape_quotes: bool = False) -> Dat
     as empty text.  With ``escape_quotes`` inner quotes are doubled so that a
     name holding quotes and commas survives the split.
     """
-    value = encode_payload(
-        F.col("id"), F.col("name"), F.col("address"), F.col("lon"), F.col("lat"), F.col("elevation"),
-        escape_quotes=escape_quotes,
-    )
-    return seed_records(rows).select("file_name", "line_no", value.alias("value"))
+    return seed_records(rows).select("file_name", "line_no", record_payload(escape_quotes).alias("value"))
 
 
 def replay_passes(df: DataFrame, passes: int = 2) -> DataFrame:

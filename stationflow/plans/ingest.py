@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.stamps import utc_wall_clock, write_stamp
 from stationflow.functions.text import strip_wire_quotes
-from stationflow.operators import deliveries, reports
+from stationflow.operators import deliveries, history, reports
 from stationflow.operators import ingest as ing
 from stationflow.plans.common import messages, messages_path, parsed
 from stationflow.session import new_run_dir, tune_session
@@ -24,6 +24,11 @@ def read_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_envelopes(spark, messages_path(tables_dir))
 
 
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period during which a station's record stayed the same, with its deliveries."""
+    return history.station_history(ing.parse_stations(messages(spark, tables_dir), ("message_id", "arrival_ts", "publish_ts")))
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload bytes to text lines, invalid UTF-8 replaced; every delivery kept."""
     return ing.decode_messages(messages(spark, tables_dir))

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.metrics import window_metrics
-from stationflow.plans.common import SLIDE_S, WINDOW_S, parsed
+from stationflow.plans.common import SLIDE_S, WINDOW_S, level_table, parsed
 from stationflow.plans.metrics import stamped
-from stationflow.session import new_run_dir
+from stationflow.session import new_run_dir, stage_table
 from stationflow.sinks.outputs import (
+    AVERAGE_DIR,
+    MEDIAN_DIR,
+    MINMAX_DIR,
     archive_window_rows as archive_rows,
+    metric_tables,
     read_window_outputs,
     write_archive,
     write_window_outputs as write_outputs,
 )
 from stationflow.sinks.files import read_back
 from stationflow.sinks.snapshots import replace_by_key, upsert
-from stationflow.sinks.warehouse import append_table, stamp_rows
+from stationflow.sinks.warehouse import append_table, load_once, stamp_rows
 
 ARCHIVE_COLUMNS = ["id", "name", "address", "lon", "lat", "elevation", "window_start", "window_end", "timestamp"]
 
@@ -62,6 +66,40 @@ def merge_window_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert(spark, table_dir, stamped(window_metrics(stations, WINDOW_S, SLIDE_S)), merge)
 
 
+#: The warehouse's metric tables: where their earlier rows are, and which output feeds them.
+WAREHOUSE_TABLES = {
+    "min__and_max_levels": (MINMAX_DIR, ["min_elevation", "max_elevation", "timestamp"]),
+    "average_level": (AVERAGE_DIR, ["avg_elevation", "timestamp"]),
+    "median_level": (MEDIAN_DIR, ["median", "timestamp"]),
+}
+
+
+def load_levels(metrics: DataFrame, warehouse_dir: str, load_id: str) -> None:
+    """Add window metrics to the three warehouse tables; a repeated or broken load can run again."""
+    rows = metric_tables(metrics)
+    for name, (output, columns) in WAREHOUSE_TABLES.items():
+        load_once(rows[output].select(columns), os.path.join(warehouse_dir, name), load_id)
+
+
+def append_levels_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's window metrics appended to the existing warehouse tables, and the load retried once.
+
+    Returns all rows of the three tables, named by ``level_table``.
+    """
+    warehouse = new_run_dir(spark, "level-warehouse")
+    for name, (source, columns) in WAREHOUSE_TABLES.items():
+        load_once(level_table(spark, tables_dir, source).select(columns), os.path.join(warehouse, name), "earlier")
+    metrics = stage_table(stamped(window_metrics(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)), "staged-levels")
+    for _ in range(2):
+        load_levels(metrics, warehouse, "feed-windows")
+    tables = [
+        spark.read.parquet(os.path.join(warehouse, name)).drop("load").withColumn("level_table", F.lit(name))
+        for name in WAREHOUSE_TABLES
+    ]
+    merged = tables[0].unionByName(tables[1], True).unionByName(tables[2], True)
+    return merged.select("level_table", "min_elevation", "max_elevation", "avg_elevation", "median", "timestamp")
+
+
 def append_external_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamped min/max window rows appended to a warehouse table through a staging folder.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import feed, seed
 from stationflow.plans.common import archive, messages, parsed, seed_rows
-from stationflow.session import new_run_dir
+from stationflow.session import new_run_dir, stage_table
 from stationflow.sinks.message_log import append_messages
+from stationflow.sources.seed_csv import scan_station_csv
 
 
 def coerce_int_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +79,19 @@ def publish_seed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def publish_csv_folder(spark: SparkSession, folder: str, log_dir: str, passes: int = 2) -> DataFrame:
+    """Read every station CSV file below ``folder`` and append its records to a message log.
+
+    Each record is published once per pass.  Returns what was appended, as
+    file_path, value and pass_no.
+    """
+    records = scan_station_csv(spark, folder, multiline=True)
+    payloads = records.select("file_path", feed.record_payload().alias("value"))
+    published = stage_table(feed.replay_passes(payloads, passes), "published")
+    append_messages(published.select("value"), log_dir)
+    return published
+
+
 def write_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed payloads appended to a log after the existing one; returns the appended rows.
 

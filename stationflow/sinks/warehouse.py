@@ -38,3 +38,12 @@ def append_table(
     else:
         writer.save()
     return staged
+
+
+def load_once(rows: DataFrame, table_dir: str, load_id: str) -> None:
+    """Add the rows of a load to a Parquet warehouse table; the same load again takes their place.
+
+    Each load is a folder of the table, so neither a retry nor equal rows of other
+    loads change what the table holds.
+    """
+    rows.write.mode("overwrite").parquet(f"{table_dir}/load={load_id}")

@@ -9,20 +9,15 @@ from stationflow.schemas import STATION_FIELDS
 
 
 def scan_station_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read standard CSV seed files, header skipped, every field kept as text.
+    """Records of standard CSV files as file_path and the six fields as text, taken by position.
 
-    Quoted fields may hold commas and doubled quotes.  ``multiline`` allows
+    The first record of each file is its header and is skipped, whatever its
+    names.  Quoted fields may hold commas and doubled quotes.  ``multiline`` allows
     line breaks inside quotes but makes each file a single split.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    cols = df.columns[: len(STATION_FIELDS)]
-    return df.select([F.col(c).cast("string").alias(n) for c, n in zip(cols, STATION_FIELDS)])
+    reader = spark.read.schema(", ".join(f"{name} string" for name in STATION_FIELDS)).option("header", "true")
+    df = reader.option("escape", '"').option("multiLine", str(multiline).lower()).csv(path)
+    return df.select(F.col("_metadata.file_path").alias("file_path"), *STATION_FIELDS)
 
 
 def seed_records(rows: DataFrame) -> DataFrame:

@@ -113,27 +113,28 @@ def test_events_roundtrip(spark, small_dir):
     assert back.exceptAll(view).count() == 0 and view.exceptAll(back).count() == 0
 
 
-def test_seed_csv_file_to_payloads(spark, scratch):
-    from stationflow.operators.feed import publish_payloads
-    from stationflow.sources.seed_csv import scan_station_csv
-
-    # A made-up seed file: header, quoted comma, empty last field, doubled quote.
-    path = os.path.join(scratch, "stations.csv")
-    with open(path, "w", encoding="utf-8") as f:
-        f.write('id,name,address,lon,lat,elevation\n1,North,1 Main St,-3.70,40.42,635\n'
-                '2,East,"Oak Rd, 12",-3.68,40.41,670\n10,a,b,1,2,\n13,"5"" pipe",b,1,2,3\n')
-    rows = scan_station_csv(spark, path).select(
-        F.lit("stations.csv").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "*"
-    ).withColumn("line_no", F.col("line_no") + 2)
-    got = sorted(bytes(r.value) for r in publish_payloads(rows, 2).collect())
-    want = sorted([
-        b'1,"North","1 Main St",-3.70,40.42,635',
-        b'2,"East","Oak Rd, 12",-3.68,40.41,670',
-        b'10,"a","b",1,2,',
-        b'13,"5" pipe","b",1,2,3',
-    ] * 2)
-    assert got == want
-    assert publish_payloads(rows, 0).count() == 0
+def test_csv_folder_to_log(spark, scratch):
+    # Made-up station files with differing headers: quoted comma, empty last field, doubled quote, line break.
+    files = {
+        "a.csv": 'id,name,address,lon,lat,elevation\n1,North,1 Main St,-3.70,40.42,635\n2,East,"Oak Rd, 12",-3.68,40.41,670\n',
+        "b.csv": '\ufeffstation_id,n,a,x,y,z\n10,a, b ,1,2,\n13,"5"" pipe","b\nc",1,2,3\n,,,,,\n',
+    }
+    os.mkdir(scratch + "/files")
+    for name, text in files.items():
+        with open(f"{scratch}/files/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    log = scratch + "/log"
+    earlier = append_messages(spark.createDataFrame([(b"held",)], "value binary"), log).collect()
+    got = seed.publish_csv_folder(spark, scratch + "/files", log).collect()
+    want = {
+        "a.csv": [b'1,"North","1 Main St",-3.70,40.42,635', b'2,"East","Oak Rd, 12",-3.68,40.41,670'],
+        "b.csv": [b'10,"a"," b ",1,2,', b'13,"5" pipe","b\nc",1,2,3', b',"","",,,'],
+    }
+    assert sorted((os.path.basename(r.file_path), r.pass_no, bytes(r.value)) for r in got) == sorted(
+        (name, k, value) for name, values in want.items() for value in values for k in (1, 2)
+    )
+    held = read_message_log(spark, log).collect()
+    assert len({r.message_id for r in held}) == len(held) == 11 and earlier[0] in held
 
 
 def test_window_shape_is_checked():
