@@ -2,8 +2,9 @@
 
 All are mergeable sketches computed with a partial aggregate on each task:
 HyperLogLog (DataSketches) for distinct ids, and Greenwald-Khanna style
-summaries (``percentile_approx``) for quantiles.  Heavy hitters use exact
-per-id counts, which the partial aggregate already keeps small.
+summaries (``percentile_approx``) for medians per window.  Heavy hitters and the
+quantiles of the whole feed use exact counts per id or elevation, which the
+partial aggregate already keeps small.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.ranking import RANK, TOTAL, tuple_counts, values_at_ranks
 from stationflow.operators.windows import assign_windows
+from stationflow.session import stage_table
 
 # DataSketches HLL with 2**16 buckets: about 0.4% relative standard error,
 # and exact below its list-mode capacity.
@@ -36,13 +39,21 @@ def approx_window_station_count(
     )
 
 
-def approx_elevation_quantiles(rows: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Elevation at each quantile in ``QUANTILES``; rank error at most n / accuracy."""
-    q = F.percentile_approx("elevation", QUANTILES, accuracy)
-    probs = F.array(*[F.lit(p) for p in QUANTILES])
-    return rows.agg(q.alias("_q")).select(
-        F.inline(F.arrays_zip(probs.alias("p"), F.col("_q").alias("elevation")))
-    ).select(F.col("p").cast("double"), F.col("elevation").cast("int"))
+def elevation_quantiles(rows: DataFrame) -> DataFrame:
+    """Elevation at each quantile in ``QUANTILES``: the value at position ceil(p * n).
+
+    Rows are counted per elevation first and the positions looked up in those
+    counts, so no task merges summaries of the whole feed.
+    """
+    counts = stage_table(tuple_counts(rows.where("elevation is not null"), [], ["elevation"]), "elevation-counts")
+
+    def position(p, total):
+        return F.greatest(F.ceil(p * total), F.lit(1).cast("long"))
+
+    hits = values_at_ranks(counts, [], ["elevation"], "elevation", lambda n: [position(F.lit(p), n) for p in QUANTILES])
+    # On few rows, several quantiles share a position.
+    here = F.filter(F.array(*map(F.lit, QUANTILES)), lambda p: position(p, F.col(TOTAL)) == F.col(RANK))
+    return hits.select(F.explode(here).alias("p"), "elevation")
 
 
 def approx_window_median(rows: DataFrame, length_s: int, slide_s: int, accuracy: int = 1_000) -> DataFrame:

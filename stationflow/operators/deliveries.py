@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.stamps import epoch_floor
+from stationflow.operators.ingest import ingest_status
 
 LOG_COLUMNS = ["message_id", "publish_ts", "arrival_ts", "delivery_attempt", "value"]
 
@@ -23,6 +24,19 @@ def dedupe_redeliveries(log: DataFrame) -> DataFrame:
     )
 
 
+def first_delivered_levels(log: DataFrame) -> DataFrame:
+    """Station id and elevation of each message's first delivery, where that one parses.
+
+    Every delivery is parsed before the first is chosen, so the shuffle carries a
+    few numbers per message and no payload.  One that does not parse still counts
+    as the first delivery; its null id drops it afterwards.
+    """
+    parsed = ingest_status(log, ("message_id", "publish_ts", "arrival_ts", "delivery_attempt"))
+    first = F.min(F.struct("arrival_ts", "publish_ts", "delivery_attempt", "id", "elevation")).alias("_first")
+    rows = parsed.groupBy("message_id").agg(first).where(F.col("_first.id").isNotNull())
+    return rows.select("message_id", "_first.publish_ts", "_first.arrival_ts", "_first.id", "_first.elevation")
+
+
 def delay_seconds(arrival: str = "arrival_ts", publish: str = "publish_ts"):
     """arrival minus publish in seconds, microsecond precision."""
     return (F.unix_micros(F.col(arrival)) - F.unix_micros(F.col(publish))) / F.lit(1_000_000.0)

@@ -19,11 +19,8 @@ def approx_window_station_count(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_elevation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elevation at the 1, 5, 25, 50, 75, 95 and 99 percent quantiles of the parsed feed.
-
-    The rank error is at most n / 100000.
-    """
-    return approx.approx_elevation_quantiles(parsed(spark, tables_dir))
+    """Elevation at the 1, 5, 25, 50, 75, 95 and 99 percent quantiles of the parsed feed."""
+    return approx.elevation_quantiles(parsed(spark, tables_dir))
 
 
 def approx_heavy_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.stamps import write_stamp
 from stationflow.operators import reports
-from stationflow.operators.deliveries import dedupe_redeliveries
-from stationflow.operators.ingest import parse_stations
+from stationflow.operators.deliveries import first_delivered_levels
 from stationflow.operators.metrics import group_metrics, whole_table_metrics, window_metrics
 from stationflow.operators.ranking import (
     RANK,
@@ -41,20 +40,14 @@ def hourly_level_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stamped(window_metrics(parsed(spark, tables_dir), 3600, 1800))
 
 
-def first_deliveries_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed rows of the first delivery (smallest arrival) of each message id."""
-    first = dedupe_redeliveries(messages(spark, tables_dir))
-    return parse_stations(first, ("message_id", "publish_ts", "arrival_ts"))
-
-
 def dedup_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window metrics counting each queue message once (first arrival)."""
-    return stamped(window_metrics(first_deliveries_parsed(spark, tables_dir), WINDOW_S, SLIDE_S))
+    return stamped(window_metrics(first_delivered_levels(messages(spark, tables_dir)), WINDOW_S, SLIDE_S))
 
 
 def publish_time_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window metrics on publish time, each message once: independent of delivery delays."""
-    rows = first_deliveries_parsed(spark, tables_dir)
+    rows = first_delivered_levels(messages(spark, tables_dir))
     return window_metrics(rows, WINDOW_S, SLIDE_S, ts_col="publish_ts")
 
 

@@ -12,19 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from stationflow import schemas
-from stationflow.operators.ingest import parse_stations
 from stationflow.operators.feed import archive_replay_log
+from stationflow.operators.ingest import parse_stations
+from stationflow.operators.metrics import group_metrics
 from stationflow.plans.common import EVENTS, archive, messages_path
 from stationflow.session import new_run_dir, tune_session
-from stationflow.sinks.files import read_back
 from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
-from stationflow.streaming.stamp_metrics import start_stamp_metrics
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import (
     read_level_tables,
@@ -35,17 +33,6 @@ from stationflow.streaming.window_metrics import (
 
 LATENESS_S = 4 * 3600
 
-# Columns of the per-stamp metrics written by the replay stream.
-STAMP_METRICS = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("min_elevation", T.IntegerType()),
-    T.StructField("max_elevation", T.IntegerType()),
-    T.StructField("avg_elevation", T.DoubleType()),
-    T.StructField("median", T.DoubleType()),
-    T.StructField("true_median", T.DoubleType()),
-])
-
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     root = new_run_dir(spark, label)
@@ -75,17 +62,21 @@ def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFr
 STATION_COLUMNS = ["id", "name", "address", "lon", "lat", "elevation"]
 
 
-def stream_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every parsed delivery archived once with its stamp; rejects to a quarantine."""
-    tune_session(spark)
-    root = new_run_dir(spark, "stream-archive")
+def archive_log(spark: SparkSession, log_dir: str, root: str) -> DataFrame:
+    """Stream a message log into an archive below ``root``; returns the stamped rows archived."""
     q = start_ingest(
-        stream_message_log(spark, messages_path(tables_dir)),
+        stream_message_log(spark, log_dir),
         os.path.join(root, "archive"), os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"),
         stamp=True,
     )
     run_for([q], 0)
-    archived = read_table(spark, os.path.join(root, "archive"), stamp=True)
+    return read_table(spark, os.path.join(root, "archive"), stamp=True)
+
+
+def stream_archive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed delivery archived once with its stamp; rejects to a quarantine."""
+    tune_session(spark)
+    archived = archive_log(spark, messages_path(tables_dir), new_run_dir(spark, "stream-archive"))
     return archived.select(*STATION_COLUMNS, "arrival_ts", "timestamp")
 
 
@@ -158,15 +149,13 @@ def replay_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the archive through a message log and a stream, recomputing metrics per stamp.
 
     Archive rows are written back as payloads into a replay log, each with an
-    arrival time rebuilt from its stamp; the stream parses them and keeps
-    tuple counts per stamp.  Rows whose name or address hold a comma outside
-    their quotes misparse on the way, as they would on the original wire.
+    arrival time rebuilt from its stamp.  The stream parses and archives them in
+    bounded micro-batches; a stamp's metrics need all its rows, so they are
+    computed once the replay has ended.  Rows whose name or address hold a comma
+    outside their quotes misparse on the way, as they would on the original wire.
     """
     tune_session(spark)
     root = new_run_dir(spark, "replay-stream")
     log_dir = os.path.join(root, "log")
     archive_replay_log(archive(spark, tables_dir)).write.parquet(log_dir)
-    out = os.path.join(root, "output")
-    stations = parse_stations(stream_message_log(spark, log_dir))
-    run_for([start_stamp_metrics(stations, out, os.path.join(root, "checkpoint"))], 0)
-    return read_back(spark, out, STAMP_METRICS)
+    return group_metrics(archive_log(spark, log_dir, root), ["timestamp"])
