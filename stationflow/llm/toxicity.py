@@ -32,6 +32,8 @@ REPORTS = (
 )
 THREATS = "kill hurt stab strangle shoot töten umbringen erschießen tuer frapper égorger matar golpear apuñalar"
 THREAT_WEIGHT = 4.0
+# Chance puts hostile-looking words into long texts: a weight of 1 is expected in this many words.
+CHANCE_WORDS = 100
 
 # Each transducer: {(state, class): (next state, factor on the weight of a hostile word)}. State 0
 # starts a clause; a pair that is missing keeps the state and the weight.
@@ -128,8 +130,9 @@ def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, f
 def score_toxicity(docs: DataFrame, terms: dict[str, float], prior: float) -> DataFrame:
     """Each document's probability of being toxic, as (doc_id, score, n_clauses).
 
-    The weights of matched clauses add to the log-odds ``prior``. Null, empty and unmatched texts
-    get the prior alone. One row comes back per input row.
+    The weights of matched clauses add to the log-odds ``prior``, as far as they exceed what chance
+    gives a text of that length. Null, empty and unmatched texts get the prior alone. One row comes
+    back per input row.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("n_clauses", pa.int64())])
 
@@ -137,7 +140,8 @@ def score_toxicity(docs: DataFrame, terms: dict[str, float], prior: float) -> Da
         lexicon = Lexicon(terms)
         for doc_id, text in rows_of(batches):
             found = list(hostile_clauses(text or "", lexicon))
-            yield doc_id, 1 / (1 + math.exp(-min(50.0, prior + sum(found)))), len(found)
+            excess = max(0.0, sum(found) - len(text.split()) / CHANCE_WORDS) if found else 0.0
+            yield doc_id, 1 / (1 + math.exp(-min(50.0, prior + excess))), len(found)
 
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: batched(score(b), schema), "doc_id long, score double, n_clauses long"

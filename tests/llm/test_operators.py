@@ -237,9 +237,9 @@ def test_toxicity_learns_words_and_weighs_clauses(spark):
     scores = lambda text: sum(hostile_clauses(text, Lexicon(terms)))
     plain = scores("such a grobiano")
     assert scores("you are a grobiano") > plain > scores("he said grobiano") > scores("not a grobiano") > scores("nice words") == 0
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "You grobianx!"), (None, "fine")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "You grobianx!"), (4, "You grobianx! " + prose(5000)), (None, "fine")], "doc_id long, text string")
     found = {r.doc_id: r.score for r in score_toxicity(odd, terms, prior).collect()}
-    assert found[1] == found[2] == found[None] < 0.5 < 0.7 < found[3]
+    assert found[1] == found[2] == found[4] == found[None] < 0.5 < 0.7 < found[3]
 
 
 def test_kept_digest_is_of_words_joined_by_one_space(spark, tmp_path):
