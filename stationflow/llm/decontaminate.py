@@ -1,10 +1,13 @@
 """Documents that hold benchmark items, in Spark SQL functions only.
 
 Windows as long as an item get a SimHash of their words. Fingerprints are cut into 8 blocks of
-8 bits. Of two fingerprints within 15 bits of each other, one block at least differs in one bit at
-most, so looking up every item's blocks with up to one bit flipped finds all pairs within that
+8 bits. Of two fingerprints within 39 bits of each other, one block at least differs in four bits
+at most, so looking up every item's blocks with up to four bits flipped finds all pairs within that
 radius. What is found is verified on the words themselves.
 
+The radius is this wide because a copy cut at one end, with other text around it, can be far from
+its item. A copy beyond the radius is missed, which is possible but rare.
+
 Only windows that can pass the verification are fingerprinted: those with enough five-word
 shingles of an item of their length. This leaves out no match.
 """
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 from stationflow.llm.common import let, staged
 
 SHINGLE = 5
-RADIUS = 15
+RADIUS = 39
 BLOCKS, BLOCK_BITS = 8, 8
+FLIPS = [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= RADIUS // BLOCKS]
 
 
 def with_shingles(rows: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     each, that a window of the item's length holds; the best window counts. Case, punctuation and
     white space do not matter. Rows without an id or words match nothing; an item of fewer than five words
     matches only a text of just these words. Equal items are each reported; repeated rows are
-    reported once.
+    reported once. A copy whose fingerprint is more than ``RADIUS`` bits from the item's would be
+    missed, which is rare.
     """
     items = with_shingles(benchmark.select("item_id", "text")).where(F.size("words") > 0)
     items = items.groupBy("item_id").agg(F.first("words").alias("words"), F.first("shingles").alias("shingles"))
@@ -97,24 +102,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
         F.slice("shingles", F.col("w.start") + 1, F.col("w.length")).alias("shingles"),
     )
     # Equal windows of different documents are looked up once.
-    found = staged(found.withColumn("window", F.xxhash64("words", "shingles")), "window-words")
-    distinct = found.groupBy("window").agg(F.first("words").alias("words"), F.first("shingles").alias("shingles"))
+    found = staged(found.withColumn("window", F.xxhash64("length", "words", "shingles")), "window-words")
+    distinct = found.groupBy("window", "length").agg(F.first("words").alias("words"), F.first("shingles").alias("shingles"))
     distinct = staged(distinct, "distinct-windows")
 
     def prints(rows: DataFrame, key: str) -> DataFrame:
-        words = rows.select(key, F.explode("words").alias("word"))
-        return staged(words.groupBy(key).agg(simhash_of(F.col("word")).alias("fp")), "window-prints")
+        words = rows.select(key, "length", F.explode("words").alias("word"))
+        return staged(words.groupBy(key, "length").agg(simhash_of(F.col("word")).alias("fp")), "window-prints")
 
-    flips = F.array(F.lit(0), *(F.lit(1 << k) for k in range(BLOCK_BITS)))
+    flips = F.array(*map(F.lit, FLIPS))
     index = prints(items, "item_id").select(
-        "item_id", F.col("fp").alias("item_fp"), F.posexplode(F.array(*(block("fp", k) for k in range(BLOCKS)))).alias("block", "bits")
+        "item_id",
+        "length",
+        F.col("fp").alias("item_fp"),
+        F.posexplode(F.array(*(block("fp", k) for k in range(BLOCKS)))).alias("block", "bits"),
     )
-    index = index.select("item_id", "item_fp", "block", F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("bits")))).alias("bits"))
+    flipped = F.transform(flips, lambda f: f.bitwiseXOR(F.col("bits")))
+    index = index.select("item_id", "length", "item_fp", "block", F.explode(flipped).alias("bits"))
     index = staged(index, "benchmark-index")
     blocks = prints(distinct, "window").select(
-        "window", "fp", F.posexplode(F.array(*(block("fp", k) for k in range(BLOCKS)))).alias("block", "bits")
+        "window", "length", "fp", F.posexplode(F.array(*(block("fp", k) for k in range(BLOCKS)))).alias("block", "bits")
     )
-    near = blocks.join(index, ["block", "bits"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
+    near = blocks.join(index, ["length", "block", "bits"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
     near = near.select("window", "item_id").distinct()
 
     counts = distinct.select("window", F.explode("shingles").alias("shingle")).groupBy("window", "shingle").agg(F.count("*").alias("n"))

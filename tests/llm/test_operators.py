@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against plain statements of what they return."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -204,6 +205,20 @@ def test_leaks_are_found_whatever_the_case(spark, empty):
     assert contaminated(empty, benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_cut_at_one_end_are_found(spark):
+    """Copies keep just enough of the item, at its start or end, with other text around them."""
+    own = random.Random(11)
+    some = lambda n: [own.choice(VOCABULARY) for _ in range(n)]
+    items = [some(own.randint(15, 59)) for _ in range(150)]
+    rows = []
+    for k, words in enumerate(items):
+        n = math.ceil(0.8 * (len(words) - 4)) + 4
+        rows.append((k, " ".join(some(30) + (words[:n] if k % 2 else words[-n:]) + some(30))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(k, k) for k in range(150)}
+
+
 def test_only_longest_conversations_are_rendered(spark):
     """The turns are made up for this test."""
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|> ok")]
