@@ -27,6 +27,8 @@ MARKUP = re.compile(
 SPACE = re.compile(r"\s+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# All that can stand in a head, apart from what MARKUP takes whole; anything else begins the body.
+HEAD_TAGS = set("base link meta".split())
 CLUTTER_TAGS = set("nav footer aside form button select head dialog menu".split())
 CLUTTER_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|sidebar|menu|navbar|nav|navigation|breadcrumbs?|footer"
@@ -39,12 +41,15 @@ CLOSES_ITSELF = set("p li dt dd tr td th option".split())
 
 
 class Node:
-    """An element: its text and tag counts, those within links, and its children or texts in order."""
+    """An element: its text and tag counts, those within links, and its children or texts in order.
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "clutter")
+    A ``wrapper`` is clutter only by its class or as a form, and may hold the whole page.
+    """
+
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "clutter", "wrapper")
 
-    def __init__(self, tag: str, parent: Node | None, clutter: bool = False):
-        self.tag, self.parent, self.parts, self.clutter = tag, parent, [], clutter
+    def __init__(self, tag: str, parent: Node | None, clutter: bool = False, wrapper: bool = False):
+        self.tag, self.parent, self.parts, self.clutter, self.wrapper = tag, parent, [], clutter, wrapper
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
     def children(self) -> list[Node]:
@@ -57,9 +62,13 @@ def parse(page: str) -> Node:
     at = 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
+            if node.tag == "head" and page[at : found.start()].strip():
+                node = node.parent
             node.parts.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
+        if node.tag == "head" and tag and not found["end"] and tag not in HEAD_TAGS:
+            node = node.parent
         if not tag or tag in ("html", "body"):
             continue
         if found["end"]:
@@ -77,14 +86,41 @@ def parse(page: str) -> Node:
                 node = node.parent
         names = " ".join(filter(None, (x for m in NAMED.findall(found["attrs"]) for x in m))) if found["attrs"] else ""
         header = tag == "header" and not within(node, "article")
-        child = Node(tag, node, tag in CLUTTER_TAGS or header or bool(names and CLUTTER_NAME.search(names)))
+        always = header or tag in CLUTTER_TAGS and tag != "form"
+        wrapper = not always and (tag == "form" or bool(names and CLUTTER_NAME.search(names)))
+        child = Node(tag, node, always or wrapper, wrapper)
         node.parts.append(child)
         if tag not in VOID and not found["attrs"].endswith("/"):
             node = child
+    if node.tag == "head" and page[at:].strip():
+        node = node.parent
     node.parts.append(page[at:])
+    keep_wrappers(root)
     return root
 
 
+def keep_wrappers(root: Node) -> None:
+    """Take wrappers that hold the page's only article, or most of its text, for no clutter.
+
+    None counts as one while an article lies outside it: long comments stay clutter.
+    """
+    nodes, open_ = [], [root]
+    while open_:
+        node = open_.pop()
+        nodes.append(node)
+        open_.extend(child for child in node.children() if not child.clutter or child.wrapper)
+    if not any(node.wrapper for node in nodes):
+        return
+    chars, articles = {}, {}
+    for node in reversed(nodes):
+        inside = [child for child in node.children() if id(child) in chars]
+        chars[id(node)] = sum(len(p.strip()) for p in node.parts if isinstance(p, str)) + sum(chars[id(c)] for c in inside)
+        articles[id(node)] = sum(articles[id(c)] for c in inside) + (node.tag == "article" and not node.wrapper)
+    for node in nodes:
+        if node.wrapper and articles[id(node)] == articles[id(root)]:
+            node.clutter = articles[id(node)] != 1 and 2 * chars[id(node)] <= chars[id(root)]
+
+
 def within(node: Node | None, tag: str) -> bool:
     """Whether a node or one above it is such an element."""
     while node:

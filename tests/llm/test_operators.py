@@ -244,6 +244,21 @@ def test_main_text_leaves_out_the_page_around_it():
     assert main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>T</title><body>{}</body></html>",
+        "<head><title>T</title>{}",
+        "<body><form id=aspnet><div>{}</div></form></body>",
+        "<body><div class='page has-sidebar'>{}<div class=sidebar>More</div></div></body>",
+        "<body><div class=comments-open><article>{}</article><div id=comments><p>" + prose(400) + "</p></div></div></body>",
+    ],
+)
+def test_main_text_of_pages_inside_a_wrapper(page):
+    paragraphs = [prose(40) for _ in range(3)]
+    assert main_text(page.format("".join(f"<p>{p}</p>" for p in paragraphs))).split("\n\n") == paragraphs
+
+
 def test_toxicity_learns_words_and_weighs_clauses(spark):
     """The hostile words are made up for this test."""
     rows = [(prose(40) + " you" + (f" grobian{rng.choice(VOCABULARY)} " if k % 4 == 0 else " ") + prose(9), int(k % 4 == 0)) for k in range(300)]
