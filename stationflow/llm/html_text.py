@@ -1,8 +1,10 @@
 """Main text of web pages by composite text density.
 
 The text density of a node is its characters per tag, lowered by the share of them in links.
-The main text is the node whose children have the largest sum of densities; the lowest density
-on the path from there up to the body is the threshold under which a block inside counts as clutter.
+The main text is found from the node whose children have the largest sum of densities. The lowest
+density on the path from there up to the body is the threshold: blocks beside the path that reach it
+belong to the main text too, and a block of links inside that does not is clutter. An article element
+around the node is taken whole, and so are headings of what is kept.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ CLUTTER_NAME = re.compile(
     re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An opening tag that ends an open element of the same kind, as browsers do.
 CLOSES_ITSELF = set("p li dt dd tr td th option".split())
 
@@ -165,6 +168,28 @@ def density(node: Node, body: Node) -> float:
     return node.chars / tags * max(0.0, math.log(max(1.0, node.chars / links * tags / link_tags)) / math.log(base))
 
 
+def blocks_beside(path: list[Node], dense: dict[int, float], threshold: float) -> set[int]:
+    """Ids of the blocks next to a path that belong to the main text: dense ones and their headings."""
+    on_path, kept = {id(node) for node in path}, set()
+    for node in path[1:]:
+        follows = below = False
+        for child in reversed(node.children()):
+            if child.clutter or child.tag in INLINE or not child.chars:
+                continue
+            if id(child) in on_path:
+                follows = below = True
+            elif child.tag in HEADINGS:
+                # The headline stands above all of the text, other headings right above their part.
+                if follows or below and child.tag == "h1":
+                    kept.add(id(child))
+            else:
+                follows = 2 * child.link_chars <= child.chars and dense[id(child)] >= threshold
+                below = below or follows
+                if follows:
+                    kept.add(id(child))
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The blocks of a page's main text, joined by an empty line; empty if there is none."""
     body = parse(page or "")
@@ -175,10 +200,13 @@ def main_text(page: str | None) -> str:
     dense = {id(node): density(node, body) for node in nodes}
     sums = {id(n): sum(dense[id(c)] for c in n.children() if not c.clutter and c.tag not in INLINE) for n in nodes}
     best = max(nodes, key=lambda node: sums[id(node)])
-    threshold, node = dense[id(best)], best
-    while node.parent:
-        node = node.parent
-        threshold = min(threshold, dense[id(node)])
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(dense[id(node)] for node in path)
+    path = path[next((k for k, node in enumerate(path) if node.tag == "article"), 0) :]
+    whole = blocks_beside(path, dense, threshold) | {id(path[0])}
+    above = {id(node) for node in path[1:]}
     blocks, line = [], []
 
     def end_block() -> None:
@@ -187,7 +215,7 @@ def main_text(page: str | None) -> str:
         if text:
             blocks.append(text)
 
-    open_: list = [best]
+    open_: list = [body]
     while open_:
         part = open_.pop()
         if part is None:
@@ -196,6 +224,10 @@ def main_text(page: str | None) -> str:
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
+        elif id(part) in above:
+            end_block()
+            open_.append(None)
+            open_.extend(p for p in reversed(part.parts) if isinstance(p, Node) and id(p) in above | whole)
         elif not part.clutter and not (part.link_chars > part.chars / 2 and dense[id(part)] < threshold and part.tag not in INLINE):
             if part.tag not in INLINE:
                 end_block()

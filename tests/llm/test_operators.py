@@ -244,6 +244,17 @@ def test_main_text_leaves_out_the_page_around_it():
     assert main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_all_sections(tag):
+    parts = [[f"Part {k}"] + [prose(50) for _ in range(5)] for k in range(3)]
+    sections = "".join(f"<section><h2>{head}</h2>" + "".join(f"<p>{p}</p>" for p in rest) + "</section>" for head, *rest in parts)
+    points = [prose(25) for _ in range(12)]
+    listed = "<h2>Points</h2><ul>" + "".join(f"<li>{p}</li>" for p in points) + "</ul>"
+    links = "<div>" + "<a href=/x>Some other page</a> " * 9 + "</div>"
+    page = f"<body>{links}<{tag}><h1>Headline</h1>{sections}{listed}</{tag}>{links}<div>Imprint</div></body>"
+    assert main_text(page).split("\n\n") == ["Headline", *(b for part in parts for b in part), "Points", *points]
+
+
 @pytest.mark.parametrize(
     "page",
     [
