@@ -1,10 +1,11 @@
 """Toxicity of whole texts, by a weighted finite-state grammar of clauses.
 
-Words fall into classes: insults, threats, words for the person addressed, negations and verbs
-of reported speech. One small transducer per class reads a clause and multiplies the weight of
-hostile words: up when someone is addressed, down after a negation or within reported speech.
-Their composition is one table that scores a clause in a single pass. The insults and their
-weights are learned from labelled texts, as words and as stems with any ending.
+Words fall into classes: insults, verbs of violence, words for the person addressed, negations and
+verbs of reported speech. One small transducer per class reads a clause. Two of them find what is
+hostile: an insult, which is one by itself, and a threat, which takes a verb of violence and the person
+it is aimed at. The others multiply its weight: up when someone is addressed, down after a negation or
+within reported speech. Their composition is one table that scores a clause in a single pass. The
+insults and their weights are learned from labelled texts, as words and as stems with any ending.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ CLAUSE_ENDS = ".!?;:\n"
 STEM_LENGTHS = (4, 5, 6)
 
 TARGETS = "you your yours u du dich dir dein deine ihr euch tu te toi ton vous votre tú ti usted ustedes vosotros"
+# Of these, what stands before the verb as its object: anywhere before it, or right before it.
+OBJECTS = "dich dir euch te"
+NEAR_OBJECTS = "vous"
 NEGATIONS = "not no never isn aren don didn won nicht kein keine nie niemals ne pas jamais aucun nunca jamás ni"
 REPORTS = (
     "said says say wrote writes called quoted claimed reported told sagte sagt schrieb nannte zitierte dit disait "
@@ -35,28 +39,49 @@ THREAT_WEIGHT = 4.0
 # Chance puts hostile-looking words into long texts: a weight of 1 is expected in this many words.
 CHANCE_WORDS = 100
 
-# Each transducer: {(state, class): (next state, factor on the weight of a hostile word)}. State 0
-# starts a clause; a pair that is missing keeps the state and the weight.
+# Each transducer starts a clause in state 0. The first two rewrite classes: {(state, class): (next
+# state, class written)}. A pair that is missing moves one state towards 0 and writes what it read.
+INSULT = {(0, "insult"): (0, "hostile")}
+# States above 0: a verb came, and so many words on may be its target. Below 0: an object came, and so
+# many words on may be its verb.
+THREAT = {(s, "violence"): (0, "hostile") if s < 0 else (4, "word") for s in range(-6, 5)}
+THREAT |= {(s, kind): (0, "hostile") for s in range(1, 5) for kind in ("target", "object", "near object")}
+THREAT |= {(s, "object"): (-6, "target") for s in range(-6, 1)}
+THREAT |= {(s, "near object"): (min(s + 1, -1), "target") for s in range(-6, 1)}
+# The others weigh: {(state, class): (next state, factor on the weight of what is hostile)}. A pair that
+# is missing keeps the state and the weight.
 ADDRESSED = {(0, "target"): (1, 1.0), (1, "hostile"): (1, 1.5)}
 NEGATED = {(s, "not"): (3, 1.0) for s in range(4)} | {(s, "word"): (s - 1, 1.0) for s in (1, 2, 3)}
 NEGATED |= {(s, "target"): (s - 1, 1.0) for s in (1, 2, 3)} | {(s, "hostile"): (0, 0.3) for s in (1, 2, 3)}
 REPORTED = {(0, "report"): (1, 1.0), (1, "hostile"): (1, 0.5)}
-CLASSES = ("word", "target", "not", "report", "hostile")
+CLASSES = ("word", "target", "object", "near object", "not", "report", "violence", "insult")
 
 
-def compose(*machines: dict) -> dict:
-    """One transducer that runs all given ones side by side and multiplies their factors."""
-    states = [sorted({0} | {s for s, _ in m} | {s for s, _ in m.values()}) for m in machines]
+def states_of(machine: dict) -> list[int]:
+    return sorted({0} | {s for s, _ in machine} | {s for s, _ in machine.values()})
+
+
+def compose(writers: list[dict], weighers: list[dict]) -> dict:
+    """One transducer: each writer reads what the one before wrote, all weighers read the last one's output.
+
+    It gives the next state, the factor on the weight of an insult, and the weight of a threat that ends here.
+    """
     table = {}
-    for state in product(*states):
+    for state in product(*map(states_of, writers + weighers)):
         for kind in CLASSES:
-            steps = [m.get((s, kind), (s, 1.0)) for m, s in zip(machines, state)]
-            table[state, kind] = tuple(s for s, _ in steps), math.prod(f for _, f in steps)
+            written, after = kind, []
+            for m, s in zip(writers, state):
+                s, written = m.get((s, written), (s - (s > 0) + (s < 0), written))
+                after.append(s)
+            steps = [m.get((s, written), (s, 1.0)) for m, s in zip(weighers, state[len(writers) :])]
+            factor = math.prod(f for _, f in steps) if written == "hostile" else 0.0
+            insult, threat = (factor, 0.0) if kind == "insult" else (0.0, factor * THREAT_WEIGHT)
+            table[state, kind] = (*after, *(s for s, _ in steps)), insult, threat
     return table
 
 
-GRAMMAR = compose(ADDRESSED, NEGATED, REPORTED)
-START = (0, 0, 0)
+GRAMMAR = compose([INSULT, THREAT], [ADDRESSED, NEGATED, REPORTED])
+START = (0, 0, 0, 0, 0)
 
 
 class Lexicon(dict):
@@ -64,13 +89,18 @@ class Lexicon(dict):
 
     def __init__(self, terms: dict[str, float], max_words: int = 300_000):
         self.terms, self.max_words = terms, max_words
-        self.fixed = {word: ("hostile", THREAT_WEIGHT) for word in THREATS.split()}
-        for kind, words in (("target", TARGETS), ("not", NEGATIONS), ("report", REPORTS)):
+        self.fixed = {}
+        for kind, words in (
+            ("target", TARGETS), ("object", OBJECTS), ("near object", NEAR_OBJECTS), ("not", NEGATIONS), ("report", REPORTS)
+        ):
             self.fixed |= {word: (kind, 0.0) for word in words.split()}
+        self.violence = set(THREATS.split())
 
     def __missing__(self, word: str) -> tuple[str, float]:
         known = [self.terms.get(word, 0.0)] + [self.terms.get(word[:k] + "*", 0.0) for k in STEM_LENGTHS]
-        found = ("hostile", max(known)) if max(known) > 0 else self.fixed.get(word, ("word", 0.0))
+        found = ("insult", max(known)) if max(known) > 0 else self.fixed.get(word, ("word", 0.0))
+        if word in self.violence:  # never hostile alone, whatever was learned
+            found = ("violence", 0.0)
         if len(self) >= self.max_words:
             self.clear()
         self[word] = found
@@ -81,7 +111,7 @@ def hostile_clauses(text: str, lexicon: Lexicon) -> Iterator[float]:
     """The weight of each clause that the grammar matches."""
     tokens = TOKEN.findall(text.lower())
     kinds = list(map(lexicon.__getitem__, tokens))
-    if not any(weight for _, weight in kinds):
+    if not any(weight or kind == "violence" for kind, weight in kinds):
         return
     state, score = START, 0.0
     for token, (kind, weight) in zip(tokens, kinds):
@@ -90,8 +120,8 @@ def hostile_clauses(text: str, lexicon: Lexicon) -> Iterator[float]:
                 yield score
             state, score = START, 0.0
             continue
-        state, factor = GRAMMAR[state, kind]
-        score += weight * factor
+        state, factor, threat = GRAMMAR[state, kind]
+        score += weight * factor + threat
     if score:
         yield score
 

@@ -283,6 +283,16 @@ def test_toxicity_learns_words_and_weighs_clauses(spark):
     assert found[1] == found[2] == found[4] == found[None] < 0.5 < 0.7 < found[3]
 
 
+def test_threats_need_a_verb_and_its_target():
+    """The threats are made up for this test."""
+    weight = lambda text: sum(hostile_clauses(text, Lexicon({"kill": 5.0})))
+    for text in ("We kill the process.", "You can kill the job", "Shoot! You", "vous devez tuer le processus", "it may hurt"):
+        assert weight(text) == 0
+    threats = ("I will kill you", "they hurt all of you", "ich werde dich töten", "je vais vous tuer", "te voy a matar")
+    assert all(weight(text) >= 4 for text in threats)
+    assert 0 < weight("I will not kill you") < weight("he said he would kill you") < 4
+
+
 def test_kept_digest_is_of_words_joined_by_one_space(spark, tmp_path):
     from stationflow.llm.queries import passage_removal
 
