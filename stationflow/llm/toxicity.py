@@ -38,6 +38,8 @@ THREATS = "kill hurt stab strangle shoot töten umbringen erschießen tuer frapp
 THREAT_WEIGHT = 4.0
 # Chance puts hostile-looking words into long texts: a weight of 1 is expected in this many words.
 CHANCE_WORDS = 100
+# The worst passage that chance gives a text grows with the logarithm of its length.
+CHANCE_GROWTH = 3.0
 
 # Each transducer starts a clause in state 0. The first two rewrite classes: {(state, class): (next
 # state, class written)}. A pair that is missing moves one state towards 0 and writes what it read.
@@ -109,21 +111,37 @@ class Lexicon(dict):
 
 def hostile_clauses(text: str, lexicon: Lexicon) -> Iterator[float]:
     """The weight of each clause that the grammar matches."""
+    return (weight for weight, _ in weighed_clauses(text, lexicon) if weight)
+
+
+def weighed_clauses(text: str, lexicon: Lexicon) -> Iterator[tuple[float, int]]:
+    """Weight and number of words of each clause; nothing for a text without hostile words."""
     tokens = TOKEN.findall(text.lower())
     kinds = list(map(lexicon.__getitem__, tokens))
     if not any(weight or kind == "violence" for kind, weight in kinds):
         return
-    state, score = START, 0.0
+    state, score, words = START, 0.0, 0
     for token, (kind, weight) in zip(tokens, kinds):
         if token in CLAUSE_ENDS:
-            if score:
-                yield score
-            state, score = START, 0.0
+            if words:
+                yield score, words
+            state, score, words = START, 0.0, 0
             continue
+        words += 1
         state, factor, threat = GRAMMAR[state, kind]
         score += weight * factor + threat
-    if score:
-        yield score
+    if words:
+        yield score, words
+
+
+def excess(clauses: list[tuple[float, int]]) -> float:
+    """How far the worst run of neighbouring clauses exceeds what chance gives a text of that length."""
+    worst = run = 0.0
+    for weight, words in clauses:
+        run = max(0.0, run + weight - words / CHANCE_WORDS)
+        worst = max(worst, run)
+    length = sum(words for _, words in clauses)
+    return max(0.0, worst - CHANCE_GROWTH * math.log(max(1.0, length / CHANCE_WORDS)))
 
 
 def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, float], float]:
@@ -160,8 +178,8 @@ def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, f
 def score_toxicity(docs: DataFrame, terms: dict[str, float], prior: float) -> DataFrame:
     """Each document's probability of being toxic, as (doc_id, score, n_clauses).
 
-    The weights of matched clauses add to the log-odds ``prior``, as far as they exceed what chance
-    gives a text of that length. Null, empty and unmatched texts get the prior alone. One row comes
+    The weights of the worst run of neighbouring clauses add to the log-odds ``prior``, as far as they
+    exceed what chance gives a text of that length. Null, empty and unmatched texts get the prior alone. One row comes
     back per input row.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("n_clauses", pa.int64())])
@@ -169,9 +187,8 @@ def score_toxicity(docs: DataFrame, terms: dict[str, float], prior: float) -> Da
     def score(batches) -> Iterator[tuple]:
         lexicon = Lexicon(terms)
         for doc_id, text in rows_of(batches):
-            found = list(hostile_clauses(text or "", lexicon))
-            excess = max(0.0, sum(found) - len(text.split()) / CHANCE_WORDS) if found else 0.0
-            yield doc_id, 1 / (1 + math.exp(-min(50.0, prior + excess))), len(found)
+            clauses = list(weighed_clauses(text or "", lexicon))
+            yield doc_id, 1 / (1 + math.exp(-min(50.0, prior + excess(clauses)))), sum(weight > 0 for weight, _ in clauses)
 
     return docs.select("doc_id", "text").mapInArrow(
         lambda b: batched(score(b), schema), "doc_id long, score double, n_clauses long"

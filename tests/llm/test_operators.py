@@ -293,6 +293,15 @@ def test_threats_need_a_verb_and_its_target():
     assert 0 < weight("I will not kill you") < weight("he said he would kill you") < 4
 
 
+def test_long_texts_do_not_hide_a_toxic_passage(spark):
+    """The hostile word is made up for this test."""
+    clean = ". ".join(prose(20) for _ in range(150))
+    rows = [(1, f"{clean}. You grobian! A grobian. Such a grobian. {clean}"), (2, clean)]
+    scored = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), {"grobian": 7.0}, -2.0)
+    found = {r.doc_id: r.score for r in scored.collect()}
+    assert found[2] < 0.5 < 0.7 < found[1]
+
+
 def test_kept_digest_is_of_words_joined_by_one_space(spark, tmp_path):
     from stationflow.llm.queries import passage_removal
 
