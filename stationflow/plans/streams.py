@@ -10,6 +10,7 @@ returns what it wrote.  For a continuous run, call the functions in
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,10 +140,18 @@ def stream_level_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_run_for_duration(spark: SparkSession, tables_dir: str, minutes: float = 0.5) -> DataFrame:
-    """The same job on a timed trigger for the given minutes, taking in files that arrive meanwhile."""
+    """The same job on a timed trigger for the given minutes, taking in files that arrive meanwhile.
+
+    What the log holds at the start is taken in to its end, even if that takes longer.
+    """
     tune_session(spark)
     root = new_run_dir(spark, "timed-level-stream")
-    return run_level_stream(spark, messages_path(tables_dir), root, minutes, {"processingTime": "2 seconds"})
+    began = time.monotonic()
+    tables = run_level_stream(spark, messages_path(tables_dir), root, 0, {"availableNow": True})
+    left = minutes - (time.monotonic() - began) / 60
+    if minutes > 0 and left <= 0:
+        return tables
+    return run_level_stream(spark, messages_path(tables_dir), root, max(0, left), {"processingTime": "2 seconds"})
 
 
 def replay_stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

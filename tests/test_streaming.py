@@ -189,3 +189,10 @@ def test_queue_source_maps_connector_columns(spark, scratch):
     run_for([q], 0)
     got = sorted((r.message_id, r.value) for r in spark.read.parquet(out).collect())
     assert got == [(7, bytearray(b'1,"a","b",1,2,3')), (8, None)]
+
+
+def test_timed_run_takes_in_the_whole_log_first(spark, small_dir):
+    from stationflow.plans.streams import stream_level_tables, stream_run_for_duration
+
+    timed = stream_run_for_duration(spark, small_dir, minutes=0.001)
+    assert timed.count() == stream_level_tables(spark, small_dir).count() > 0
