@@ -14,7 +14,7 @@ from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.packing import pack_documents
 from stationflow.llm.passages import remove_repeated_passages
 from stationflow.llm.quality import judge_quality
-from stationflow.llm.simhash_dedup import near_duplicates
+from stationflow.llm.simhash_dedup import one_of_each_group
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,10 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id in each group of near-duplicates (fingerprints linked within 4 bits)."""
-    groups = near_duplicates(docs, shingle=4, radius=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """One document, that of smallest id, of each group of near-duplicates (fingerprints linked within 4 bits)."""
+    return one_of_each_group(docs, shingle=4, radius=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

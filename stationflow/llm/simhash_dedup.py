@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -108,6 +108,13 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return grouped.mapInArrow(lambda b: batched(link(b), schema), "a long, b long").distinct()
 
 
+def with_roots(prints: DataFrame, radius: int) -> DataFrame:
+    """Adds ``root``, equal for all linked fingerprints, to rows of distinct fingerprints ``fp``."""
+    prints = staged(prints, "distinct-fingerprints")
+    roots = connected_components(near_links(prints.select("fp"), radius)).withColumnRenamed("node", "fp")
+    return staged(prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")), "rooted")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Every document with its fingerprint and group, as (doc_id, fp, component_id).
 
@@ -123,8 +130,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         ),
         "fingerprints",
     )
-    prints = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints.select("fp"), radius)).withColumnRenamed("node", "fp")
-    rooted = staged(prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")), "rooted")
+    rooted = with_roots(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), radius)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(groups, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, with all its columns.
+
+    The smallest doc_id stays, a null id only where no member has one. Among rows of that id the
+    smallest hash of the text decides, and among equal texts the smallest values of all columns.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("fp", pa.int64())])
+    marked = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(
+        lambda b: batched(((d, h, signed(simhash(t, shingle))) for d, h, t in rows_of(b)), schema), "doc_id long, digest long, fp long"
+    )
+    counted = marked.groupBy("fp", "doc_id", "digest").agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("first_id"), "digest", "copies")
+    rooted = with_roots(counted.groupBy("fp").agg(F.min(order).alias("first")), radius)
+    first = staged(rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*"), "first-of-group")
+
+    def chosen(which: Column) -> DataFrame:
+        same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("digest"))
+        return docs.join(first.where(which), same, "left_semi")
+
+    repeated = chosen(F.col("copies") > 1).groupBy("doc_id", F.xxhash64("text")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return chosen(F.col("copies") == 1).unionByName(repeated.select("row.*"))

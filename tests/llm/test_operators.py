@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import keep_one_of_each_group
 from stationflow.llm.chat import format_conversations
 from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.html_text import main_text
@@ -145,6 +146,15 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, empty):
+    a, b, c = prose(80), prose(80), prose(80)
+    rows = [(1, a, "y"), (1, a, "x"), (1, b, "x"), (2, a, "x"), (None, a, "x"), (None, c, "x"), (None, c, "x"), (None, c, "w"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a, "x"), (1, b, "x"), (None, c, "w"), (3, None, "x")], key=str)
+    assert keep_one_of_each_group(spark, empty, "").count() == 0
+
+
 def test_masks_cover_every_pair_within_the_radius():
     masks = covering_masks(4)
     for _ in range(3000):
