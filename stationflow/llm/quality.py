@@ -32,7 +32,7 @@ RULES: dict[str, Rule] = {
     "symbols": lambda text, n_words: count_of(SYMBOLS, text) > 0.2 * n_words,
     "shouting": lambda text, n_words: count_of(CAPITALS, text) > 0.5 * F.length(text),
     "exclamations": lambda text, n_words: count_of("!?", text) > 0.5 * n_words,
-    "long_words": lambda text, n_words: F.length(text) > 30 * n_words,
+    "long_words": lambda text, n_words: F.length(F.translate(text, SPACE_CHARS, "")) > 30 * n_words,
     "digits": lambda text, n_words: count_of("0123456789", text) > 0.5 * F.length(text),
 }
 

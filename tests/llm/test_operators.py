@@ -199,6 +199,12 @@ def test_quality_counts_and_verdicts(docs, texts, empty, spark):
     assert (one.n_dup_lines, one.n_symbols, one.kept, two.kept, two.rejected_by) == (1, 2, True, False, "symbols")
 
 
+def test_indented_words_are_not_long(spark):
+    rows = [(1, prose(40).replace(" ", "\n" + " " * 60)), (2, prose(300).replace(" ", "-") + " " + prose(25))]
+    found = {r.doc.doc_id: r.rejected_by for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: None, 2: "long_words"}
+
+
 def test_leaks_are_found_whatever_the_case(spark, empty):
     items = [(k, prose(40)) for k in range(12)] + [(50, "tiny item"), (51, None)]
     words = items[3][1].split()
