@@ -33,11 +33,21 @@ def split_fields(line: Column) -> Column:
     line: if their number is odd, the first one closes a run that began with
     the line, so a quote is put before it and taken off again.
     """
-    trimmed = F.rtrim(line, F.lit(","))
+    return split_trimmed(F.rtrim(line, F.lit(",")))
+
+
+def split_trimmed(trimmed: Column) -> Column:
+    """``split_fields`` of a line without trailing commas; it reads ``trimmed`` several times."""
     odd = (F.length(trimmed) - F.length(F.replace(trimmed, F.lit('"'), F.lit("")))) % 2 == 1
-    paired = F.regexp_extract_all(F.concat(F.when(odd, F.lit(',"')).otherwise(F.lit(",")), trimmed), F.lit(FIELD), F.lit(1))
-    fields = F.transform(paired, lambda field, i: F.when(odd & (i == 0), F.substr(field, F.lit(2))).otherwise(field))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(fields)
+
+    def parts(text: Column) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1))
+
+    # Few lines have an odd number of quotes: only these pay for the repair of their first field.
+    paired = parts(F.concat(F.lit('"'), trimmed))
+    repaired = F.concat(F.array(F.substr(F.get(paired, F.lit(0)), F.lit(2))), F.slice(paired, F.lit(2), F.size(paired)))
+    empty = F.array().cast("array<string>")
+    return F.when(trimmed == "", empty).when(odd, repaired).otherwise(parts(trimmed))
 
 
 def quote(text: Column, escape: bool = False) -> Column:

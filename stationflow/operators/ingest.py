@@ -23,7 +23,7 @@ from stationflow.functions.numbers import (
     is_int_literal,
     trim_padding,
 )
-from stationflow.functions.text import decode_utf8, split_fields
+from stationflow.functions.text import decode_utf8, split_trimmed
 
 STATION_WIDTH = 6
 REJECT_REASON = "too_few_fields"
@@ -42,16 +42,16 @@ def drop_empty(lines: DataFrame) -> DataFrame:
 def split_payloads(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the line split at commas outside double quotes.
 
-    The split is produced by a one-element generator.  Filters on a
-    generator's output stay above it, so a later field-count filter is not
-    pushed down into the scan; for a small log that was spread over more
-    tasks after the scan, the regex split then runs in all of them.  Only the
-    line goes through the generator; the other columns pass alongside it and
-    are pruned from the scan when a job does not use them.
+    The split is produced by a one-element generator. Filters on a generator's
+    output stay above it, so a later filter on the number of fields does not
+    make the optimizer split each line a second time. Only the line goes
+    through the generator; the other columns pass alongside it and are pruned
+    from the scan when a job does not use them.
     """
     others = [c for c in lines.columns if c != "line"]
-    pair = F.struct(F.col("line").alias("line"), split_fields(F.col("line")).alias("fields"))
-    return lines.select(*others, F.inline(F.array(pair)))
+    trimmed = lines.withColumn("_trimmed", F.rtrim("line", F.lit(",")))
+    pair = F.struct(F.col("line").alias("line"), split_trimmed(F.col("_trimmed")).alias("fields"))
+    return trimmed.select(*others, F.inline(F.array(pair)))
 
 
 def _field(i: int) -> Column:
@@ -88,8 +88,7 @@ def type_fields(split: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 def split_log(log: DataFrame, keep: tuple[str, ...] = ("message_id", "arrival_ts")) -> DataFrame:
     """Decode, split and drop empty lines: ``keep`` columns, ``line``, ``fields``.
 
-    The empty-line filter comes after the split's generator, so it is not
-    pushed into the scan either (see ``split_payloads``).
+    The empty-line filter comes after the split's generator (see ``split_payloads``).
     """
     return drop_empty(split_payloads(decode_messages(log, keep)))
 

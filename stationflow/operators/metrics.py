@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.ranking import N, positional_median, summary_with_median, tuple_counts
-from stationflow.operators.windows import assign_windows
+from stationflow.operators.windows import assign_windows, check_window, pane_of
 from stationflow.session import stage_table
 
 METRIC_COLUMNS = [
@@ -121,6 +121,18 @@ def window_metrics(
     slide_s: int,
     ts_col: str = "arrival_ts",
 ) -> DataFrame:
-    """Metric row per non-empty window of ``rows`` on ``ts_col``."""
-    windowed = assign_windows(rows.select(ts_col, "id", "elevation"), ts_col, length_s, slide_s)
-    return group_metrics(windowed, ["window_start", "window_end"])
+    """Metric row per non-empty window of ``rows`` on ``ts_col``.
+
+    Rows are counted once, per slide-long pane. Windows are then put together
+    from the counts of their panes, so it is counts and not rows that are
+    repeated for each window they lie in.
+    """
+    check_window(length_s, slide_s)
+    counts = stage_table(pane_counts(rows, slide_s, ts_col), "pane-counts")
+    return metrics_from_counts(assign_windows(counts, "pane", length_s, slide_s), ["window_start", "window_end"])
+
+
+def pane_counts(rows: DataFrame, slide_s: int, ts_col: str = "arrival_ts", keys: Sequence[str] = ()) -> DataFrame:
+    """Rows with an elevation counted per (keys, pane, id, elevation)."""
+    panes = rows.where(F.col("elevation").isNotNull()).select(*keys, pane_of(ts_col, slide_s).alias("pane"), "id", "elevation")
+    return tuple_counts(panes, [*keys, "pane"], ["id", "elevation"])

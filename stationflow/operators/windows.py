@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.functions.stamps import epoch_floor
+
 
 def check_window(length_s: int, slide_s: int) -> None:
     """The feed's windows need a positive slide that divides the length."""
@@ -26,6 +28,11 @@ def window_column(ts_col: str, length_s: int, slide_s: int):
     return F.window(ts_col, f"{length_s} seconds", f"{slide_s} seconds")
 
 
+def pane_of(ts_col: str, slide_s: int):
+    """Start of the slide-long pane holding a time; all times of a pane lie in the same windows."""
+    return epoch_floor(F.col(ts_col), slide_s)
+
+
 def assign_windows(df: DataFrame, ts_col: str, length_s: int, slide_s: int) -> DataFrame:
     """One row per (row, window containing it), with window_start and window_end.
 

@@ -32,7 +32,18 @@ from stationflow.streaming.window_metrics import (
     start_window_metrics,
 )
 
-LATENESS_S = 4 * 3600
+# How far an arrival may lie behind the newest one and still count in its windows.
+LATENESS = "4 hours"
+
+
+def stations_in_time(spark: SparkSession, log_dir: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """The log as a stream of stations, with the watermark that closes windows.
+
+    The watermark is set before parsing, as time moves on with every delivery,
+    readable or not.
+    """
+    log = stream_message_log(spark, log_dir, batch_bytes)
+    return parse_stations(log.withWatermark("arrival_ts", LATENESS))
 
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -44,8 +55,8 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window metrics as a stream: each window emitted once, four hours after it closes."""
     tune_session(spark)
     out, ckpt = _paths(spark, "stream-window-metrics")
-    stations = parse_stations(stream_message_log(spark, messages_path(tables_dir)))
-    run_for([start_window_metrics(stations, out, ckpt, 600, 300, LATENESS_S)], 0)
+    stations = stations_in_time(spark, messages_path(tables_dir))
+    run_for([start_window_metrics(stations, out, ckpt, 600, 300)], 0)
     return read_window_metrics(spark, out)
 
 
@@ -55,8 +66,8 @@ def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFr
     out, ckpt = _paths(spark, "events-stream")
     path = table_path(tables_dir, EVENTS)
     events = spark.readStream.schema(spark.read.parquet(path).schema).parquet(streamable_path(spark, path))
-    stations = events_station_view(events)
-    run_for([start_window_metrics(stations, out, ckpt, 3600, 1800, 0, with_stamp=False)], 0)
+    stations = events_station_view(events).withWatermark("arrival_ts", "0 seconds")
+    run_for([start_window_metrics(stations, out, ckpt, 3600, 1800, with_stamp=False)], 0)
     return read_window_metrics(spark, out, with_stamp=False)
 
 
@@ -126,8 +137,8 @@ def run_level_stream(
         os.path.join(root, "archive-checkpoint"), stamp=True, trigger=trigger,
     )
     levels = start_level_tables(
-        parse_stations(stream_message_log(spark, log_dir, batch_bytes)), os.path.join(root, "levels"),
-        os.path.join(root, "levels-checkpoint"), LATENESS_S, trigger,
+        stations_in_time(spark, log_dir, batch_bytes), os.path.join(root, "levels"),
+        os.path.join(root, "levels-checkpoint"), trigger,
     )
     run_for([archived, levels], minutes)
     return read_level_tables(spark, os.path.join(root, "levels"))

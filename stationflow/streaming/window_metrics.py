@@ -28,24 +28,25 @@ from stationflow.streaming.sinks import write_batch
 LEVEL_TABLES = {MINMAX_DIR: "min__and_max_levels", AVERAGE_DIR: "average_level", MEDIAN_DIR: "median_level"}
 
 
-def closed_window_counts(stations: DataFrame, length_s: int, slide_s: int, delay_s: int) -> DataFrame:
+def closed_window_counts(stations: DataFrame, length_s: int, slide_s: int) -> DataFrame:
     """Streaming tuple counts per (window, id, elevation), emitted when the window closes.
 
-    The watermark trails the largest arrival time seen by ``delay_s``; a window
-    closes once the watermark reaches its end, and its state is then dropped.
-    Rows arriving for an already closed window are left out of it.
+    A window closes once the watermark on ``arrival_ts`` reaches its end, and its
+    state is then dropped. Rows arriving for an already closed window are left
+    out of it. ``stations`` brings the watermark, set where the log is read: rows
+    that hold no station, and those without an elevation, move time on as well.
+    For that reason null elevations are only left out after the aggregate; a
+    filter would be moved below the watermark.
     """
     return (
-        stations.where(F.col("elevation").isNotNull())
-        .withWatermark("arrival_ts", f"{delay_s} seconds")
-        .groupBy(window_column("arrival_ts", length_s, slide_s).alias("window"), "id", "elevation")
+        stations.groupBy(window_column("arrival_ts", length_s, slide_s).alias("window"), "id", "elevation")
         .agg(F.count(F.lit(1)).alias(N))
     )
 
 
 def metrics_of_closed_windows(counts: DataFrame, with_stamp: bool = True) -> DataFrame:
     """Metric rows from (already materialised) closed-window tuple counts."""
-    flat = counts.select(
+    flat = counts.where(F.col("elevation").isNotNull()).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id", "elevation", N
     )
     metrics = metrics_from_counts(flat, ["window_start", "window_end"]).select(
@@ -60,17 +61,17 @@ def start_window_metrics(
     checkpoint_path: str,
     length_s: int = 600,
     slide_s: int = 300,
-    delay_s: int = 4 * 3600,
     with_stamp: bool = True,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the query: each closed window's metric row is appended to ``out_path`` once.
 
-    ``stations`` is a streaming DataFrame with arrival_ts, id and elevation.
+    ``stations`` is a streaming DataFrame with arrival_ts, id and elevation, and a
+    watermark on arrival_ts (see ``closed_window_counts``).
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).
     """
-    counts = closed_window_counts(stations, length_s, slide_s, delay_s)
+    counts = closed_window_counts(stations, length_s, slide_s)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The counts are written once and read back, so the stateful step that
@@ -93,7 +94,7 @@ def start_window_metrics(
 
 
 def start_level_tables(
-    stations: DataFrame, out_dir: str, checkpoint_path: str, delay_s: int = 4 * 3600, trigger: dict | None = None
+    stations: DataFrame, out_dir: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the query that adds each closed 10-minute window to the three level tables below ``out_dir``.
 
@@ -112,7 +113,7 @@ def start_level_tables(
         remove_own_folder(spark, counted)
         remove_own_folder(spark, computed)
 
-    counts = closed_window_counts(stations, 600, 300, delay_s)
+    counts = closed_window_counts(stations, 600, 300)
     writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -38,8 +38,8 @@ def test_stream_equals_batch_with_restart(spark, small_dir, scratch):
     delay = 4 * 3600
 
     def run():
-        stations = parse_stations(stream_message_log(spark, log_dir))
-        run_for([start_window_metrics(stations, out, ckpt, 600, 300, delay)], 0)
+        stations = parse_stations(stream_message_log(spark, log_dir).withWatermark("arrival_ts", f"{delay} seconds"))
+        run_for([start_window_metrics(stations, out, ckpt, 600, 300)], 0)
 
     run()
     first = _metric_rows(read_window_metrics(spark, out))
@@ -102,8 +102,8 @@ def test_fixture_windows_and_late_row(spark, scratch):
             "arrival_ts", F.timestamp_seconds(F.element_at(F.array(*[F.lit(t) for t, _, _ in batch]), (F.col("message_id") % 100 + 1).cast("int")))
         )
         df.coalesce(1).write.mode("append").parquet(log_dir)
-        stations = parse_stations(stream_message_log(spark, log_dir))
-        run_for([start_window_metrics(stations, out, ckpt, 20, 10, 0, with_stamp=False)], 0)
+        stations = parse_stations(stream_message_log(spark, log_dir).withWatermark("arrival_ts", "0 seconds"))
+        run_for([start_window_metrics(stations, out, ckpt, 20, 10, with_stamp=False)], 0)
         emitted.append(sorted(int(r.window_start.timestamp()) for r in read_window_metrics(spark, out).collect()))
     assert emitted[0] == [90]
     assert emitted[1] == [90, 100, 110, 120]
@@ -196,3 +196,23 @@ def test_timed_run_takes_in_the_whole_log_first(spark, small_dir):
 
     timed = stream_run_for_duration(spark, small_dir, minutes=0.001)
     assert timed.count() == stream_level_tables(spark, small_dir).count() > 0
+
+
+def test_unreadable_and_empty_rows_move_time_on(spark, scratch):
+    """Windows close by the newest arrival, even if it holds no station or no elevation."""
+    log_dir, out, ckpt = (os.path.join(scratch, n) for n in ("log", "out", "ckpt"))
+    # Made-up log: a good row, and one of two fields six hours later.
+    rows = [(1, None, None, 1, b'7,"a","b",1,2,30'), (2, None, None, 1, b"no,station")]
+    at = F.timestamp_seconds((F.col("message_id") - 1) * 21600 + 100)
+    spark.createDataFrame(rows, MESSAGE_LOG).withColumn("arrival_ts", at).coalesce(1).write.parquet(log_dir)
+    stations = parse_stations(stream_message_log(spark, log_dir).withWatermark("arrival_ts", "4 hours"))
+    run_for([start_window_metrics(stations, out, ckpt, 600, 300)], 0)
+    assert sorted(r.window_start.timestamp() for r in read_window_metrics(spark, out).collect()) == [-300, 0]
+
+    # The same with a station whose elevation is missing.
+    table = os.path.join(scratch, "stations")
+    spark.sql("select timestamp_seconds(s) arrival_ts, id, elevation from values (10, 1, 5), (90, 1, null) t(s, id, elevation)") \
+        .coalesce(1).write.parquet(table)
+    stream = spark.readStream.schema("arrival_ts timestamp, id int, elevation int").parquet(table).withWatermark("arrival_ts", "0 seconds")
+    run_for([start_window_metrics(stream, out + "2", ckpt + "2", 20, 20, with_stamp=False)], 0)
+    assert [r.row_count for r in read_window_metrics(spark, out + "2", with_stamp=False).collect()] == [1]
