@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.llm.alignment import align_tokens
 from stationflow.llm.chat import format_conversations
 from stationflow.llm.common import table, tokenizer_path
 from stationflow.llm.decontaminate import contaminated
@@ -93,3 +94,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), new_run_dir(spark, "token-count-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    docs = table(spark, tables_dir, "documents")
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned = align_tokens(docs, *files, hash_groups=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
