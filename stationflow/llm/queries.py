@@ -14,6 +14,7 @@ from stationflow.llm.chat import format_conversations
 from stationflow.llm.common import table, tokenizer_path
 from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.html_text import extract_text
+from stationflow.llm.line_dedup import add_documents, drop_repeated_lines
 from stationflow.llm.packing import pack_documents
 from stationflow.llm.passages import remove_repeated_passages
 from stationflow.llm.quality import judge_quality
@@ -102,3 +103,12 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     aligned = align_tokens(docs, *files, hash_groups=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many an earlier document has, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = new_run_dir(spark, "line-index")
+    add_documents(docs, index)
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return drop_repeated_lines(docs, index).select("doc_id", "n_lines", "n_dropped", kept)
