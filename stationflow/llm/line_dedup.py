@@ -244,7 +244,8 @@ def drop_repeated_lines(docs: DataFrame, index_dir: str) -> DataFrame:
     as they are. Rows without an id lose nothing; rows that share an id are one document.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    held = holders(stored(docs.sparkSession, index_dir)[1])
+    # Written down, so that the join can split the rows of a line that very many documents have.
+    held = staged(holders(stored(docs.sparkSession, index_dir)[1]), "line-holders")
     first = held.groupBy("line", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     lost = held.join(first.where("first < last"), ["line", "more"]).where("doc_id > first")
     lost = lost.groupBy("doc_id").agg(F.collect_list(F.struct("line", "more")).alias("lost"))
