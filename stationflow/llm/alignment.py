@@ -29,7 +29,7 @@ from stationflow.llm.tokens import BYTE_LETTERS, cuts_at_words
 # A space that follows a word, white space after it, and the text up to the next such space.
 WORD = re.compile(r" \s*+\S*+(?:[^\S ]\s*+\S*+)*+")
 SPACE_MARK = "▁"
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
 LANES = 16
 
 
@@ -118,7 +118,7 @@ class WordAligner:
     not spell them are ``broken``.
     """
 
-    def __init__(self, byte_level: str, pieces: str, max_chars: int = 4_000_000):
+    def __init__(self, byte_level: str, pieces: str, max_chars: int = 3_000_000):
         self.first, self.second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
         self.first.encode_special_tokens = True
         letter = {chr(c): byte for byte, c in BYTE_LETTERS.items()}
