@@ -180,11 +180,11 @@ def summary_with_median(
         "min_elevation",
         "max_elevation",
         (F.col("_sum").cast("double") / F.col(TOTAL)).alias("avg_elevation"),
-        _median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi"), odd_rank).alias("median"),
+        median_of(F.col(TOTAL), F.col("_lo"), F.col("_hi"), odd_rank).alias("median"),
     )
 
 
-def _median_of(total: Column, lo: Column, hi: Column, odd_rank: str = "before_middle") -> Column:
+def median_of(total: Column, lo: Column, hi: Column, odd_rank: str = "before_middle") -> Column:
     if odd_rank == "middle":
         return F.when(total % 2 == 0, (lo + hi) / 2).otherwise(hi)
     return (

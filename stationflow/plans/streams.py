@@ -27,6 +27,7 @@ from stationflow.streaming.ingest import read_table, start_ingest
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import (
     read_level_tables,
+    read_open_windows,
     read_window_metrics,
     start_level_tables,
     start_window_metrics,
@@ -60,6 +61,15 @@ def stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_window_metrics(spark, out)
 
 
+def open_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of the windows that the stopped metric stream still holds, from its state."""
+    tune_session(spark)
+    out, ckpt = _paths(spark, "open-windows")
+    stations = stations_in_time(spark, messages_path(tables_dir))
+    run_for([start_window_metrics(stations, out, ckpt, 600, 300)], 0)
+    return read_open_windows(spark, ckpt)
+
+
 def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events-derived flagship as an append-mode stream with zero lateness."""
     tune_session(spark)

@@ -11,8 +11,8 @@ from stationflow.functions.stamps import write_stamp
 from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
 from stationflow.operators.ranking import N
 from stationflow.operators.windows import window_column
-from stationflow.session import new_run_dir
-from stationflow.sinks.files import read_back, remove_own_folder
+from stationflow.session import new_run_dir, stage_table
+from stationflow.sinks.files import exists, read_back, remove_own_folder
 from stationflow.sinks.outputs import (
     AVERAGE_DIR,
     AVERAGE_OUTPUT,
@@ -93,6 +93,18 @@ def start_window_metrics(
     )
 
 
+def read_open_windows(spark, checkpoint_path: str, with_stamp: bool = True) -> DataFrame:
+    """Metric rows of the windows that a stopped metric stream holds and has not emitted yet.
+
+    The counts are read from the stream's state in its checkpoint, which stays as it is. They are
+    copied, as the state changes when the stream goes on.
+    """
+    if not exists(spark, f"{checkpoint_path}/state/0"):
+        return spark.createDataFrame([], metric_output_schema(with_stamp)).drop("batch_id")
+    state = spark.read.format("statestore").load(checkpoint_path)
+    return metrics_of_closed_windows(stage_table(state.select("key.*", "value.*").toDF("window", "id", "elevation", N), "open-window-counts"), with_stamp)
+
+
 def start_level_tables(
     stations: DataFrame, out_dir: str, checkpoint_path: str, trigger: dict | None = None
 ) -> StreamingQuery:
