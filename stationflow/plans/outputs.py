@@ -12,13 +12,19 @@ from stationflow.operators.metrics import window_metrics
 from stationflow.plans.common import SLIDE_S, WINDOW_S, level_table, parsed
 from stationflow.plans.metrics import stamped
 from stationflow.session import new_run_dir, stage_table
+from stationflow.sinks.manifest import publish_run, published, read_published, write_folder
 from stationflow.sinks.outputs import (
+    ARCHIVE_DIR,
     AVERAGE_DIR,
+    AVERAGE_OUTPUT,
     MEDIAN_DIR,
+    MEDIAN_OUTPUT,
     MINMAX_DIR,
+    MINMAX_OUTPUT,
     archive_window_rows as archive_rows,
     metric_tables,
     read_window_outputs,
+    window_date,
     write_archive,
     write_window_outputs as write_outputs,
 )
@@ -111,3 +117,52 @@ def append_external_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame
                       at=F.col("window_end"))
     out = new_run_dir(spark, "warehouse")
     return append_table(rows, os.path.join(out, "staging"), "parquet", {"path": os.path.join(out, "table")})
+
+
+PUBLISHED = {
+    MINMAX_DIR: (MINMAX_OUTPUT, ["min_elevation", "max_elevation"]),
+    AVERAGE_DIR: (AVERAGE_OUTPUT, ["avg_elevation"]),
+    MEDIAN_DIR: (MEDIAN_OUTPUT, ["median"]),
+}
+
+
+def window_outputs(stations: DataFrame) -> dict[str, DataFrame]:
+    """The rows that windows add to the three level tables and the archive."""
+    metrics = stage_table(stamped(window_metrics(stations, WINDOW_S, SLIDE_S)), "window-metrics")
+    rows = metric_tables(metrics.withColumn("window_date", window_date()))
+    return rows | {ARCHIVE_DIR: archive_rows(stations, WINDOW_S, SLIDE_S)}
+
+
+def read_window_levels(spark: SparkSession, out_dir: str, archive_schema, number: int | None = None) -> DataFrame:
+    """What a manifest shows of each window: its values in the level tables and its rows in the archive."""
+    keys = ["window_start", "window_end", "timestamp"]
+    archived = read_published(spark, out_dir, ARCHIVE_DIR, archive_schema, number)
+    found = archived.groupBy(*keys).agg(F.count("*").alias("archived_rows"))
+    for name, (schema, values) in PUBLISHED.items():
+        found = found.join(read_published(spark, out_dir, name, schema, number).select(*keys, *values), keys, "full")
+    return found
+
+
+def publish_outputs_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs that publish their four outputs at one moment each, the second after a failed attempt.
+
+    The first run has the windows up to ``FIRST_LOAD_BEFORE``, the second the later ones. An attempt
+    at the second breaks off after two outputs. Returns what readers see after each attempt.
+    """
+    stations = parsed(spark, tables_dir)
+    root = new_run_dir(spark, "published-outputs")
+    outputs = window_outputs(stations)
+    early = F.col("window_end") <= F.lit(FIRST_LOAD_BEFORE)
+    first, second = ({name: rows.where(which) for name, rows in outputs.items()} for which in (early, ~early))
+    seen = [publish_run(first, root)]
+    for name in (MINMAX_DIR, AVERAGE_DIR):
+        write_folder(second[name], root, name)
+    seen += [published(spark, root)[-1], publish_run(second, root)]
+    views = [
+        read_window_levels(spark, root, outputs[ARCHIVE_DIR].schema, number).withColumn("attempt", F.lit(k + 1))
+        for k, number in enumerate(seen)
+    ]
+    return views[0].unionByName(views[1]).unionByName(views[2]).select(
+        "attempt", "window_start", "window_end", "min_elevation", "max_elevation", "avg_elevation", "median",
+        F.coalesce("archived_rows", F.lit(0).cast("long")).alias("archived_rows"), "timestamp",
+    )

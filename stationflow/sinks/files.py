@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,34 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, whole."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that appears whole, or return False if ``path`` exists.
+
+    It is written under another name and then renamed, which never replaces a file: of several
+    writers, one succeeds.
+    """
+    fs, target = _fs(spark, path)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    draft = hadoop.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    plain_rename = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, plain_rename)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise error
+    return True
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run.
 
