@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.text import encode_payload
+from stationflow.operators.ranking import START, N, tuple_starts
 from stationflow.schemas import STATION_FIELDS
 from stationflow.sources.seed_csv import seed_records
 
@@ -38,6 +41,24 @@ def publish_payloads(rows: DataFrame, passes: int = 2) -> DataFrame:
     return replay_passes(encode_station_payloads(rows), passes)
 
 
+def payload_log(payloads: DataFrame, passes: int, first_arrival: datetime, step_s: int) -> DataFrame:
+    """Payloads (file_name, line_no, value) as message-log rows that arrive one after another.
+
+    Each pass takes the files by name and their lines by number; a message arrives ``step_s`` after
+    the one before it. Messages are numbered by adding up the sizes of files and of blocks of lines,
+    so no task sorts them all.
+    """
+    placed = tuple_starts(payloads.withColumn(N, F.lit(1).cast("long")), ["file_name"], ["line_no"])
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = payloads.groupBy("file_name").agg(F.count("*").alias("lines"))
+    total = files.select(F.sum("lines")).scalar()
+    files = files.select("file_name", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.col(START) + (F.col("pass_no") - 1) * total
+    numbered = replay_passes(placed.join(files, "file_name"), passes).select((number + 1).alias("message_id"), "value")
+    at = F.timestamp_micros(F.unix_micros(F.lit(first_arrival)) + (F.col("message_id") - 1) * (step_s * 1_000_000))
+    return numbered.select("message_id", at.alias("publish_ts"), at.alias("arrival_ts"), F.lit(1).alias("delivery_attempt"), "value")
+
+
 def archive_payloads(archive: DataFrame) -> DataFrame:
     """Archive rows back to payloads, stamp carried along.
 

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.feed import encode_station_payloads, payload_log
+from stationflow.operators.ingest import parse_stations, reject_messages
 from stationflow.operators.metrics import window_metrics
-from stationflow.plans.common import SLIDE_S, WINDOW_S, level_table, parsed
+from stationflow.plans.common import SLIDE_S, WINDOW_S, level_table, parsed, seed_rows
 from stationflow.plans.metrics import stamped
 from stationflow.session import new_run_dir, stage_table
 from stationflow.sinks.manifest import publish_run, published, read_published, write_folder
@@ -31,6 +33,7 @@ from stationflow.sinks.outputs import (
 from stationflow.sinks.files import read_back
 from stationflow.sinks.snapshots import replace_by_key, upsert
 from stationflow.sinks.warehouse import append_table, load_once, stamp_rows
+from stationflow.sources.message_log import read_message_log
 
 ARCHIVE_COLUMNS = ["id", "name", "address", "lon", "lat", "elevation", "window_start", "window_end", "timestamp"]
 
@@ -55,6 +58,8 @@ def write_window_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Load boundary of the two-load demonstration of the window upsert.
 FIRST_LOAD_BEFORE = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+# When the first record of the seed files arrives on the fixed clock.
+FEED_START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def merge_window_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def append_levels_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFram
     warehouse = new_run_dir(spark, "level-warehouse")
     for name, (source, columns) in WAREHOUSE_TABLES.items():
         load_once(level_table(spark, tables_dir, source).select(columns), os.path.join(warehouse, name), "earlier")
-    metrics = stage_table(stamped(window_metrics(parsed(spark, tables_dir), WINDOW_S, SLIDE_S)), "staged-levels")
+    metrics = staged_metrics(parsed(spark, tables_dir))
     for _ in range(2):
         load_levels(metrics, warehouse, "feed-windows")
     tables = [
@@ -119,6 +124,11 @@ def append_external_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame
     return append_table(rows, os.path.join(out, "staging"), "parquet", {"path": os.path.join(out, "table")})
 
 
+def staged_metrics(stations: DataFrame) -> DataFrame:
+    """Stamped metrics of all windows, written down for several readers."""
+    return stage_table(stamped(window_metrics(stations, WINDOW_S, SLIDE_S)), "window-metrics")
+
+
 PUBLISHED = {
     MINMAX_DIR: (MINMAX_OUTPUT, ["min_elevation", "max_elevation"]),
     AVERAGE_DIR: (AVERAGE_OUTPUT, ["avg_elevation"]),
@@ -126,9 +136,8 @@ PUBLISHED = {
 }
 
 
-def window_outputs(stations: DataFrame) -> dict[str, DataFrame]:
+def window_outputs(stations: DataFrame, metrics: DataFrame) -> dict[str, DataFrame]:
     """The rows that windows add to the three level tables and the archive."""
-    metrics = stage_table(stamped(window_metrics(stations, WINDOW_S, SLIDE_S)), "window-metrics")
     rows = metric_tables(metrics.withColumn("window_date", window_date()))
     return rows | {ARCHIVE_DIR: archive_rows(stations, WINDOW_S, SLIDE_S)}
 
@@ -151,7 +160,7 @@ def publish_outputs_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stations = parsed(spark, tables_dir)
     root = new_run_dir(spark, "published-outputs")
-    outputs = window_outputs(stations)
+    outputs = window_outputs(stations, staged_metrics(stations))
     early = F.col("window_end") <= F.lit(FIRST_LOAD_BEFORE)
     first, second = ({name: rows.where(which) for name, rows in outputs.items()} for which in (early, ~early))
     seen = [publish_run(first, root)]
@@ -166,3 +175,19 @@ def publish_outputs_together(spark: SparkSession, tables_dir: str) -> DataFrame:
         "attempt", "window_start", "window_end", "min_elevation", "max_elevation", "avg_elevation", "median",
         F.coalesce("archived_rows", F.lit(0).cast("long")).alias("archived_rows"), "timestamp",
     )
+
+
+def seed_files_to_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From seed files to levels: message log, quarantine, level tables and archive, on a fixed clock.
+
+    The files' records arrive ten seconds apart, in two passes. All outputs are published at one
+    moment. Returns the metrics of every window.
+    """
+    root = new_run_dir(spark, "seed-to-levels")
+    log = payload_log(encode_station_payloads(seed_rows(spark, tables_dir)), 2, FEED_START, 10)
+    log.write.parquet(os.path.join(root, "log"))
+    log = read_message_log(spark, os.path.join(root, "log"))
+    stations = parse_stations(log)
+    metrics = staged_metrics(stations)
+    publish_run(window_outputs(stations, metrics) | {"quarantine": reject_messages(log)}, os.path.join(root, "outputs"))
+    return metrics

@@ -24,6 +24,7 @@ from stationflow.sources.events import events_station_view
 from stationflow.sources.message_log import read_queue_stream, stream_message_log, streamable_path
 from stationflow.sources.tables import table_path
 from stationflow.streaming.ingest import read_table, start_ingest
+from stationflow.streaming.previews import read_previews, start_window_previews
 from stationflow.streaming.runner import run_for
 from stationflow.streaming.window_metrics import (
     read_level_tables,
@@ -70,6 +71,16 @@ def open_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_open_windows(spark, ckpt)
 
 
+def stream_window_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 500 rows of each window, shown as it closes while the log is streamed commit by commit."""
+    tune_session(spark)
+    out, ckpt = _paths(spark, "window-previews")
+    path = table_path(tables_dir, "station_log")
+    log = stream_message_log(spark, path, schema=schemas.COMMITTED_LOG)
+    run_for([start_window_previews(log, out, ckpt, 600, 300, 4 * 3600)], 0)
+    return read_previews(spark, out)
+
+
 def events_stream_window_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events-derived flagship as an append-mode stream with zero lateness."""
     tune_session(spark)

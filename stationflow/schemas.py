@@ -11,6 +11,14 @@ MESSAGE_LOG = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# The log with the time at which each row was committed to it.
+COMMITTED_LOG = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("commit_ts", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 # What a consumer needs from a delivery: the id, the payload bytes and the arrival time.
 ENVELOPE = T.StructType([
     T.StructField("message_id", T.LongType()),

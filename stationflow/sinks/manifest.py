@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +37,10 @@ def folders(spark: SparkSession, root: str, number: int | None = None) -> dict[s
     return json.loads(read_text(spark, f"{root}/{MANIFESTS}/{numbers[-1] if number is None else number:012d}.json"))
 
 
-def write_folder(rows: DataFrame, root: str, table: str) -> str:
+def write_folder(rows: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()) -> str:
     """Write rows to a new folder for a table, seen by no reader yet; returns its name."""
     name = f"{table}/run-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{root}/{name}")
+    rows.write.parquet(f"{root}/{name}", partitionBy=list(partition_by) or None)
     return name
 
 
@@ -69,4 +69,6 @@ def read_published(spark: SparkSession, root: str, table: str, schema, number: i
     found = folders(spark, root, number).get(table, [])
     if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{root}/{name}" for name in found))
+    # Folders inside are part of the layout and add no columns.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(*(f"{root}/{name}" for name in found))
