@@ -104,6 +104,12 @@ def version_metrics(changes: DataFrame) -> DataFrame:
     return totals.join(median, keys).join(true_median, keys).withColumnRenamed("version", "commit_ts").select(*VERSIONS.names)
 
 
+def write_by_commit(rows: DataFrame, path: str) -> None:
+    """Put rows in place of those of their commits, the folders of many commits written side by side."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    overwrite_partitions(rows.repartition(tasks, "commit_ts"), path, ["commit_ts"])
+
+
 def add_commits(log: DataFrame, table_dir: str, length_s: int, slide_s: int) -> None:
     """Add the commits of ``log``, whole ones, to a table of window versions.
 
@@ -117,7 +123,7 @@ def add_commits(log: DataFrame, table_dir: str, length_s: int, slide_s: int) ->
     if first is None:
         return
     counts = pane_counts(parse_stations(log, LOG_COLUMNS), slide_s, keys=["commit_ts"])
-    overwrite_partitions(counts.hint("rebalance", "commit_ts"), f"{table_dir}/changes", ["commit_ts"])
+    write_by_commit(counts, f"{table_dir}/changes")
     stored = read_back(spark, f"{table_dir}/changes", CHANGES)
     added = assign_windows(stored.where(F.col("commit_ts") >= F.lit(first)), "pane", length_s, slide_s)
     touched = stage_table(added.select("window_start").distinct(), "touched-windows")
@@ -131,7 +137,7 @@ def add_commits(log: DataFrame, table_dir: str, length_s: int, slide_s: int) ->
     known = earlier.groupBy(*keys).agg(F.sum(N).alias(N)).withColumn("commit_ts", F.lit(EARLIER))
     changes = stage_table(added.select(*known.columns).unionByName(known), "window-changes")
     versions = version_metrics(changes).where(F.col("commit_ts") > F.lit(EARLIER))
-    overwrite_partitions(versions.hint("rebalance", "commit_ts"), f"{table_dir}/versions", ["commit_ts"])
+    write_by_commit(versions, f"{table_dir}/versions")
 
 
 def read_versions(spark: SparkSession, table_dir: str) -> DataFrame:

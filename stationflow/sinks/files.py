@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -24,16 +25,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence | None) -> None:
-    """Write ``df`` partitioned by ``column``, in place of its partitions ``values`` (None: all).
+    """Write ``df`` partitioned by ``column``, in one pass, in place of its partitions ``values``.
 
-    A partition that gets no rows any more is left empty; those not named stay as they are.
+    One of these that gets no rows any more is left empty. Without ``values`` only partitions that
+    get rows are replaced. All others stay as they are.
     """
     if values is None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+        overwrite_partitions(df, path, [column])
         return
-    for value in values:
-        rows = df.where(F.col(column) == F.lit(value)).drop(column)
-        rows.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    if not values:
+        return
+    filled = Observation()
+    has = (F.coalesce(F.max(F.col(column) == F.lit(v)), F.lit(False)).alias(f"v{k}") for k, v in enumerate(values))
+    overwrite_partitions(df.where(F.col(column).isin(list(values))).observe(filled, *has), path, [column])
+    nothing = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema if f.name != column]))
+    for k, value in enumerate(values):
+        if not filled.get[f"v{k}"] and exists(df.sparkSession, f"{path}/{column}={value}"):
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def append_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:

@@ -14,7 +14,7 @@ import os
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,7 +54,7 @@ def archive_window_rows(stations: DataFrame, length_s: int, slide_s: int) -> Dat
 
 
 def write_archive(archived: DataFrame, path: str, days: Sequence[date] | None = None) -> None:
-    """Put the rows of windows that start on ``days`` (None: of all windows) in place of those archived."""
+    """Put the rows of windows that start on ``days`` (None: on days with rows) in place of those archived."""
     replace_partitions(archived.withColumn("window_date", window_date()), path, "window_date", days)
 
 
@@ -65,7 +65,8 @@ def write_window_outputs(
 
     ``days`` limits the run to windows that start on these UTC dates; ``stations``
     must hold all rows of such windows and may hold more.  Without ``days`` the
-    outputs are replaced whole.  The metrics are computed from the archive just
+    run covers the days on which ``stations`` has windows; no other day is touched.
+    The metrics are computed from the archive just
     written (three of its columns), so the log is parsed once and the four outputs
     agree by construction.  Null medians are skipped, as a window with one row has
     no median; a median that becomes null in a re-run goes.
@@ -74,11 +75,15 @@ def write_window_outputs(
     from stationflow.session import stage_table
 
     archive_path = os.path.join(out_dir, ARCHIVE_DIR)
+    span = Observation()
     archived = archive_window_rows(stations, length_s, slide_s)
+    archived = archived.observe(span, F.min(window_date()).alias("first"), F.max(window_date()).alias("last"))
     write_archive(archived, archive_path, days)
     schema = archived.withColumn("window_date", window_date()).schema
     written = read_back(stations.sparkSession, archive_path, schema)
-    if days is not None:
+    if days is None:
+        written = written.where(F.col("window_date").between(F.lit(span.get["first"]), F.lit(span.get["last"])))
+    else:
         written = written.where(F.col("window_date").isin(list(days)))
     metrics = group_metrics(written.select("window_start", "window_end", "id", "elevation"), ["window_start", "window_end"])
     metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")

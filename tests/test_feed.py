@@ -156,7 +156,8 @@ def test_runner_stops_a_continuous_query(spark, small_dir, scratch):
     from stationflow.streaming.runner import run_for
     from stationflow.streaming.window_metrics import start_window_metrics
 
-    stations = parse_stations(stream_message_log(spark, os.path.join(small_dir, "station_messages.parquet")))
+    log = stream_message_log(spark, os.path.join(small_dir, "station_messages.parquet"))
+    stations = parse_stations(log.withWatermark("arrival_ts", "4 hours"))
     q = start_window_metrics(stations, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
                              trigger={"processingTime": "2 seconds"})
     started = clock.monotonic()

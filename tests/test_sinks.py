@@ -27,6 +27,15 @@ def test_rerun_of_a_day_leaves_the_others(spark, small_dir, scratch):
     day = date(2026, 3, 4)
     write_window_outputs(stations.where("arrival_ts >= '2026-03-03 23:00:00'"), scratch, 600, 300, [day])
     assert read_window_outputs(spark, scratch).orderBy("window_start").collect() == before and archive() == archived
+    # Without days named, only those with rows are written; the others stay.
+    noon = stations.where("arrival_ts >= '2026-03-04 00:05:00' and arrival_ts < '2026-03-04 23:55:00'")
+    write_window_outputs(noon, scratch, 600, 300)
+    partly = read_window_outputs(spark, scratch).orderBy("window_start").collect()
+    assert [r for r in partly if r.window_start.date() != day] == [r for r in before if r.window_start.date() != day]
+    # A day named without rows is left empty.
+    write_window_outputs(noon.limit(0), scratch, 600, 300, [day, date(2031, 1, 1)])
+    emptied = read_window_outputs(spark, scratch).orderBy("window_start").collect()
+    assert emptied == [r for r in before if r.window_start.date() != day]
     # One row is left of the day: its two windows have no median.
     one = stations.where("arrival_ts >= '2026-03-04 12:00:00'").orderBy("arrival_ts").limit(1)
     write_window_outputs(one, scratch, 600, 300, [day])
