@@ -118,7 +118,7 @@ class WordAligner:
     not spell them are ``broken``.
     """
 
-    def __init__(self, byte_level: str, pieces: str, max_chars: int = 3_000_000):
+    def __init__(self, byte_level: str, pieces: str, max_chars: int = 2_000_000):
         self.first, self.second = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
         self.first.encode_special_tokens = True
         letter = {chr(c): byte for byte, c in BYTE_LETTERS.items()}
