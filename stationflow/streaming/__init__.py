@@ -6,6 +6,7 @@
   the metric rows with the batch code and writes them idempotently.
 * ``ingest``: the stateless parse of every delivery into the station table or
   archive, with rejects in a quarantine.
+* ``previews``: the first rows of each window, shown as it closes.
 * ``runner``: run a set of queries for a given time (or until they finish)
   and always stop them.
 """
