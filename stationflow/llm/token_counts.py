@@ -9,6 +9,8 @@ from stationflow.llm.common import batched, rows_of, staged
 from stationflow.llm.tokens import encoder, file_digest
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens long"
+# Copies of one text are dealt into so many shares.
+SHARES = 64
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str) -> DataFrame:
     version = file_digest(tokenizer)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    digests = staged(keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
+    n_bytes, share = F.octet_length("text").cast("long"), F.monotonically_increasing_id() % SHARES
+    digests = staged(keyed.select("doc_id", "digest", n_bytes.alias("n_bytes"), share.alias("share")), "digests")
     # Creates the folder of a new cache; adds no row to an old one.
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("version") == version)
@@ -50,4 +53,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str) -> DataFrame:
     texts.select("text", "digest").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("version") == version)
     counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Each share of copies looks its count up once, then its documents meet the count share by share.
+    counts = digests.select("digest", "share").distinct().join(counts, "digest")
+    return digests.join(counts, ["digest", "share"]).select("doc_id", "n_bytes", "n_tokens")
