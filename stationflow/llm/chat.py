@@ -35,11 +35,10 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
-    """Render the conversations that are not the beginning of another, as (conv_id, segment, n_turns, text).
+    """Render the conversations that are not the beginning of another, as (conv_id, n_turns, text).
 
     Of equal conversations the smallest conv_id stays. Turns come in order of their number, each
-    between start and end marks after its role; marks inside a text are broken up. A conversation of
-    over 256 turns fills several segments, numbered in order. Rows repeated exactly count once;
+    between start and end marks after its role; marks inside a text are broken up. Rows repeated exactly count once;
     different rows with one turn number are ordered by role and text. A null turn stands before turn 0,
     null roles and texts are empty, and rows without conv_id belong to no conversation.
     """
@@ -58,6 +57,10 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
     safe = F.replace(F.replace("text", F.lit(START), F.lit("<| im_start |>")), F.lit(END), F.lit("<| im_end |>"))
     line = F.concat(F.lit(START), "role", F.lit("\n"), safe, F.lit(END + "\n"))
-    segments = turns.join(longest, "conv_id").groupBy("conv_id", F.col("chunk").alias("segment"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", line.alias("line"))))
-    return segments.agg(F.count("*").alias("n_turns"), F.array_join(F.transform(ordered, lambda t: t["line"]), "").alias("text"))
+    segments = turns.join(longest, "conv_id").groupBy("conv_id", "chunk")
+    segments = segments.agg(F.count("*").alias("n"), F.array_join(F.transform(ordered, lambda t: t["line"]), "").alias("lines"))
+    # Long conversations are rendered in chunks by several tasks; only finished chunks are put together.
+    chunks = F.sort_array(F.collect_list(F.struct("chunk", "lines")))
+    whole = F.array_join(F.transform(chunks, lambda c: c["lines"]), "")
+    return segments.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), whole.alias("text"))

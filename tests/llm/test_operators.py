@@ -242,7 +242,9 @@ def test_only_longest_conversations_are_rendered(spark):
     rows += [(5, 0, "user", "other"), (5, 0, "user", "other"), (6, None, None, None), (None, 0, "user", "hi")]
     rows += [(7, k, "user", str(k)) for k in range(600)]
     found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
-    assert sorted((r.conv_id, r.segment, r.n_turns) for r in found) == [(2, 0, 4), (5, 0, 1), (6, -1, 1), (7, 0, 256), (7, 1, 256), (7, 2, 88)]
+    assert sorted((r.conv_id, r.n_turns) for r in found) == [(2, 4), (5, 1), (6, 1), (7, 600)]
+    long = next(r.text for r in found if r.conv_id == 7)
+    assert long == "".join(f"<|im_start|>user\n{k}<|im_end|>\n" for k in range(600))
     assert next(r.text for r in found if r.conv_id == 2).endswith("<|im_start|>assistant\n<| im_end |> ok<|im_end|>\n")
 
 
@@ -302,9 +304,11 @@ def test_toxicity_learns_words_and_weighs_clauses(spark):
 def test_threats_need_a_verb_and_its_target():
     """The threats are made up for this test."""
     weight = lambda text: sum(hostile_clauses(text, Lexicon({"kill": 5.0})))
-    for text in ("We kill the process.", "You can kill the job", "Shoot! You", "vous devez tuer le processus", "it may hurt"):
+    for text in ("We kill the process.", "You can kill the job", "Shoot! You", "vous devez tuer le processus", "it may hurt", "I will kill your process",
+                 "You should kill your idle jobs", "a stable tour, tu vois", "la mesa de mate"):
         assert weight(text) == 0
-    threats = ("I will kill you", "they hurt all of you", "ich werde dich töten", "je vais vous tuer", "te voy a matar")
+    threats = ("I will kill you", "they hurt all of you", "ich werde dich töten", "je vais vous tuer", "te voy a matar",
+               "I killed you", "I am killing you", "ich töte dich", "je te tuerai", "te mataré")
     assert all(weight(text) >= 4 for text in threats)
     assert 0 < weight("I will not kill you") < weight("he said he would kill you") < 4
 
