@@ -25,7 +25,9 @@ TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 CLAUSE_ENDS = ".!?;:\n"
 STEM_LENGTHS = (4, 5, 6)
 
-TARGETS = "you your yours u du dich dir dein deine ihr euch tu te toi ton vous votre tú ti usted ustedes vosotros"
+TARGETS = "you u du dich dir ihr euch tu te toi vous tú ti usted ustedes vosotros"
+# They address someone, but what follows is the thing aimed at ("kill your process").
+OWNERS = "your yours dein deine deinen ton votre"
 # Of these, what stands before the verb as its object: anywhere before it, or right before it.
 OBJECTS = "dich dir euch te"
 NEAR_OBJECTS = "vous"
@@ -34,7 +36,13 @@ REPORTS = (
     "said says say wrote writes called quoted claimed reported told sagte sagt schrieb nannte zitierte dit disait "
     "écrit appelé dijo dice escribió llamó"
 )
-THREATS = "kill hurt stab strangle shoot töten umbringen erschießen tuer frapper égorger matar golpear apuñalar"
+# Verbs of violence by language, as stems with the endings they take.
+THREATS = re.compile(
+    "(?:kill|hurt|stab|stabb|strangl|shoot|murder)(?:s|e|es|ed|ing)?"
+    "|(?:töt|erschieß|erwürg|umbring)(?:e|en|est|et|t|ete)"
+    "|(?:tu|frapp|égorg)(?:er|e|es|ez|é|ée|erai|erais|era|erons|eront)"
+    "|(?:mat|golpe|apuñal)(?:ar|o|as|a|é|aré|aría|ará|aremos|arán)"
+)
 THREAT_WEIGHT = 4.0
 # Chance puts hostile-looking words into long texts: a weight of 1 is expected in this many words.
 CHANCE_WORDS = 100
@@ -52,11 +60,11 @@ THREAT |= {(s, "object"): (-6, "target") for s in range(-6, 1)}
 THREAT |= {(s, "near object"): (min(s + 1, -1), "target") for s in range(-6, 1)}
 # The others weigh: {(state, class): (next state, factor on the weight of what is hostile)}. A pair that
 # is missing keeps the state and the weight.
-ADDRESSED = {(0, "target"): (1, 1.0), (1, "hostile"): (1, 1.5)}
-NEGATED = {(s, "not"): (3, 1.0) for s in range(4)} | {(s, "word"): (s - 1, 1.0) for s in (1, 2, 3)}
-NEGATED |= {(s, "target"): (s - 1, 1.0) for s in (1, 2, 3)} | {(s, "hostile"): (0, 0.3) for s in (1, 2, 3)}
+ADDRESSED = {(0, "target"): (1, 1.0), (0, "owner"): (1, 1.0), (1, "hostile"): (1, 1.5)}
+NEGATED = {(s, "not"): (3, 1.0) for s in range(4)} | {(s, "hostile"): (0, 0.3) for s in (1, 2, 3)}
+NEGATED |= {(s, kind): (s - 1, 1.0) for s in (1, 2, 3) for kind in ("word", "target", "owner")}
 REPORTED = {(0, "report"): (1, 1.0), (1, "hostile"): (1, 0.5)}
-CLASSES = ("word", "target", "object", "near object", "not", "report", "violence", "insult")
+CLASSES = ("word", "target", "owner", "object", "near object", "not", "report", "violence", "insult")
 
 
 def states_of(machine: dict) -> list[int]:
@@ -93,15 +101,14 @@ class Lexicon(dict):
         self.terms, self.max_words = terms, max_words
         self.fixed = {}
         for kind, words in (
-            ("target", TARGETS), ("object", OBJECTS), ("near object", NEAR_OBJECTS), ("not", NEGATIONS), ("report", REPORTS)
+            ("target", TARGETS), ("owner", OWNERS), ("object", OBJECTS), ("near object", NEAR_OBJECTS), ("not", NEGATIONS), ("report", REPORTS)
         ):
             self.fixed |= {word: (kind, 0.0) for word in words.split()}
-        self.violence = set(THREATS.split())
 
     def __missing__(self, word: str) -> tuple[str, float]:
         known = [self.terms.get(word, 0.0)] + [self.terms.get(word[:k] + "*", 0.0) for k in STEM_LENGTHS]
         found = ("insult", max(known)) if max(known) > 0 else self.fixed.get(word, ("word", 0.0))
-        if word in self.violence:  # never hostile alone, whatever was learned
+        if THREATS.fullmatch(word):  # never hostile alone, whatever was learned
             found = ("violence", 0.0)
         if len(self) >= self.max_words:
             self.clear()
@@ -144,12 +151,13 @@ def excess(clauses: list[tuple[float, int]]) -> float:
     return max(0.0, worst - CHANCE_GROWTH * math.log(max(1.0, length / CHANCE_WORDS)))
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, float], float]:
+def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], float]:
     """Words and stems that mark toxic texts, with log-odds weights, and the log-odds of the label.
 
     ``labelled`` holds (text, toxic). Of texts that share their four rarest-looking words (by
     hash), near copies as a rule, one counts. A term is taken if it is in more toxic texts than
-    others and chance among that many terms does not explain it.
+    others and chance among that many terms does not explain it. All such terms are returned, so
+    ``labelled`` is meant to be a bounded sample, such as that of ``training_sample``.
     """
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != ""))
     sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 4)
@@ -171,8 +179,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = 5000) -> tuple[dict[str, f
     ).otherwise(0)
     weight = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((good + 0.5) / (total - bad + 1))
     chosen = counts.withColumn("surprise", surprise).where(F.col("surprise") > math.log(100 * total))
-    best = chosen.orderBy(F.desc("surprise"), "term").limit(max_terms).select("term", weight.alias("weight"))
-    return {r.term: r.weight for r in best.collect()}, math.log(rate / (1 - rate))
+    return {r.term: r.weight for r in chosen.select("term", weight.alias("weight")).collect()}, math.log(rate / (1 - rate))
 
 
 def score_toxicity(docs: DataFrame, terms: dict[str, float], prior: float) -> DataFrame:
