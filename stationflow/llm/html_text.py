@@ -3,8 +3,12 @@
 The text density of a node is its characters per tag, lowered by the share of them in links.
 The main text is found from the node whose children have the largest sum of densities. The lowest
 density on the path from there up to the body is the threshold: blocks beside the path that reach it
-belong to the main text too, and a block of links inside that does not is clutter. An article element
-around the node is taken whole, and so are headings of what is kept.
+belong to the main text too. An article element around the node is taken whole, and so are headings of
+what is kept; elsewhere a block of links below the threshold is clutter.
+
+An element named only by words for parts of a page ("comment-list") is clutter. One whose name has
+other words too ("related-work", "market-share") may be a section of the text, so its name counts only
+if most of it is links.
 """
 
 from __future__ import annotations
@@ -12,7 +16,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,10 +38,14 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # All that can stand in a head, apart from what MARKUP takes whole; anything else begins the body.
 HEAD_TAGS = set("base link meta".split())
 CLUTTER_TAGS = set("nav footer aside form button select head dialog menu".split())
-CLUTTER_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|respond|sidebar|menu|navbar|nav|navigation|breadcrumbs?|footer"
-    r"|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|social|related|recommend\w*|widget)(?:$|[\s_-])",
-    re.I,
+CLUTTER_WORD = re.compile(
+    "ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|comments?|respond|sidebar|menu|navbar|nav|navigation|breadcrumbs?|footer"
+    "|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|social|related|recommend[a-z]*|widget"
+)
+# Words that stand beside those in names of page parts.
+PART_WORD = re.compile(
+    "[0-9]*|area|articles?|bar|block|bottom|box|buttons?|column|container|content|entry|form|group|header|icons?|inner|items?|left|links?"
+    "|list|main|media|outer|page|panel|posts?|primary|right|secondary|section|signup|site|slot|stories|thread|title|top|unit|wrap|wrapper"
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -46,58 +56,101 @@ CLOSES_ITSELF = set("p li dt dd tr td th option".split())
 class Node:
     """An element: its text and tag counts, those within links, and its children or texts in order.
 
-    A ``wrapper`` is clutter only by its class or as a form, and may hold the whole page.
+    A ``wrapper`` is clutter only by its class or as a form, and may hold the whole page. One that is
+    ``hinted`` at by its name is clutter if most of it is links.
     """
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "clutter", "wrapper")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "clutter", "wrapper", "hinted")
 
-    def __init__(self, tag: str, parent: Node | None, clutter: bool = False, wrapper: bool = False):
-        self.tag, self.parent, self.parts, self.clutter, self.wrapper = tag, parent, [], clutter, wrapper
+    def __init__(self, tag: str, parent: Node | None, clutter: bool = False, wrapper: bool = False, hinted: bool = False):
+        self.tag, self.parent, self.parts = tag, parent, []
+        self.clutter, self.wrapper, self.hinted = clutter, wrapper, hinted
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
     def children(self) -> list[Node]:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+class OpenElements:
+    """The elements open at some point of a page; the one to close is found without a walk up the tree."""
+
+    def __init__(self, root: Node):
+        self.nodes, self.blocks, self.depths = [root], [0], defaultdict(list)
+
+    def push(self, node: Node) -> None:
+        depth = len(self.nodes)
+        self.depths[node.tag].append(depth)
+        self.blocks.append(self.blocks[-1] if node.tag in INLINE else depth)
+        self.nodes.append(node)
+
+    def close(self, depth: int) -> None:
+        """Close all elements from a depth on."""
+        while len(self.nodes) > depth:
+            self.depths[self.nodes.pop().tag].pop()
+            self.blocks.pop()
+
+    def end(self, tag: str) -> None:
+        """Close the innermost element of a tag, if any; the end of a style does not end the block around it."""
+        depths = self.depths[tag]
+        if depths and (tag not in INLINE or depths[-1] > self.blocks[-1]):
+            self.close(depths[-1])
+
+    def end_last(self) -> None:
+        self.close(len(self.nodes) - 1)
+
+    def end_styles(self) -> None:
+        self.close(self.blocks[-1] + 1)
+
+
+@lru_cache(maxsize=10_000)
+def part_named(names: str) -> str:
+    """What an element's names say of it: "part" of a page, "hint" at one, or nothing."""
+    found = ""
+    for name in names.lower().split():
+        words = re.split("[_-]+", name)
+        others = [word for word in words if not CLUTTER_WORD.fullmatch(word)]
+        if len(others) < len(words):
+            if all(map(PART_WORD.fullmatch, others)):
+                return "part"
+            found = "hint"
+    return found
+
+
 def parse(page: str) -> Node:
     """The tree of a page, with unclosed elements closed where their parent ends."""
-    root = node = Node("body", None)
-    at = 0
+    root = Node("body", None)
+    above, at = OpenElements(root), 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
-            if node.tag == "head" and page[at : found.start()].strip():
-                node = node.parent
-            node.parts.append(page[at : found.start()])
+            if above.nodes[-1].tag == "head" and page[at : found.start()].strip():
+                above.end_last()
+            above.nodes[-1].parts.append(page[at : found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
-        if node.tag == "head" and tag and not found["end"] and tag not in HEAD_TAGS:
-            node = node.parent
+        if above.nodes[-1].tag == "head" and tag and not found["end"] and tag not in HEAD_TAGS:
+            above.end_last()
         if not tag or tag in ("html", "body"):
             continue
         if found["end"]:
-            above = node
-            while above is not root and above.tag != tag:
-                # A stray end tag of a style does not end the block around it.
-                above = root if tag in INLINE and above.tag not in INLINE else above.parent
-            if above is not root:
-                node = above.parent
+            above.end(tag)
             continue
         if tag not in INLINE:
-            while node.tag in INLINE and node.parent:  # a block ends the styles left open before it
-                node = node.parent
-            if tag in CLOSES_ITSELF and node.tag == tag or node.tag == "p" and tag not in VOID:
-                node = node.parent
+            above.end_styles()
+            last = above.nodes[-1].tag
+            if tag in CLOSES_ITSELF and last == tag or last == "p" and tag not in VOID:
+                above.end_last()
         names = " ".join(filter(None, (x for m in NAMED.findall(found["attrs"]) for x in m))) if found["attrs"] else ""
-        header = tag == "header" and not within(node, "article")
+        header = tag == "header" and not above.depths["article"]
         always = header or tag in CLUTTER_TAGS and tag != "form"
-        wrapper = not always and (tag == "form" or bool(names and CLUTTER_NAME.search(names)))
-        child = Node(tag, node, always or wrapper, wrapper)
-        node.parts.append(child)
+        named = part_named(names) if names and tag not in HEADINGS else ""
+        wrapper = not always and (tag == "form" or named == "part")
+        child = Node(tag, above.nodes[-1], always or wrapper, wrapper, named == "hint")
+        above.nodes[-1].parts.append(child)
         if tag not in VOID and not found["attrs"].endswith("/"):
-            node = child
-    if node.tag == "head" and page[at:].strip():
-        node = node.parent
-    node.parts.append(page[at:])
+            above.push(child)
+    if above.nodes[-1].tag == "head" and page[at:].strip():
+        above.end_last()
+    above.nodes[-1].parts.append(page[at:])
     keep_wrappers(root)
     return root
 
@@ -124,15 +177,6 @@ def keep_wrappers(root: Node) -> None:
             node.clutter = articles[id(node)] != 1 and 2 * chars[id(node)] <= chars[id(root)]
 
 
-def within(node: Node | None, tag: str) -> bool:
-    """Whether a node or one above it is such an element."""
-    while node:
-        if node.tag == tag:
-            return True
-        node = node.parent
-    return False
-
-
 def in_order(root: Node) -> list[Node]:
     """All nodes outside clutter, each before its children."""
     nodes, open_ = [], [root]
@@ -207,8 +251,14 @@ def main_text(page: str | None) -> str:
     path = path[next((k for k, node in enumerate(path) if node.tag == "article"), 0) :]
     whole = blocks_beside(path, dense, threshold) | {id(path[0])}
     above = {id(node) for node in path[1:]}
+    wanted = above | whole
+    in_article = path[0].tag == "article"
     blocks, line = [], []
 
+    def is_menu(node: Node) -> bool:
+        links = node.tag not in INLINE and 2 * node.link_chars > node.chars
+        return links and (node.hinted or not in_article and dense[id(node)] < threshold)
+
     def end_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(line))).strip()
         line.clear()
@@ -227,8 +277,8 @@ def main_text(page: str | None) -> str:
         elif id(part) in above:
             end_block()
             open_.append(None)
-            open_.extend(p for p in reversed(part.parts) if isinstance(p, Node) and id(p) in above | whole)
-        elif not part.clutter and not (part.link_chars > part.chars / 2 and dense[id(part)] < threshold and part.tag not in INLINE):
+            open_.extend(p for p in reversed(part.parts) if isinstance(p, Node) and id(p) in wanted)
+        elif not part.clutter and not is_menu(part):
             if part.tag not in INLINE:
                 end_block()
                 open_.append(None)

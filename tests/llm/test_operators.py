@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -288,6 +289,31 @@ def test_main_text_of_pages_inside_a_wrapper(page):
     assert main_text(page.format("".join(f"<p>{p}</p>" for p in paragraphs))).split("\n\n") == paragraphs
 
 
+def test_names_of_sections_do_not_remove_them():
+    """Sections about shares, social policy or related work are text; parts of the page with such names are not."""
+    texts = [prose(40) for _ in range(6)]
+    names = ("related-work", "market-share", "social-policy", "informed-consent")
+    sections = "".join(f"<section id={name}><h2 id=navigation>{name}</h2><p>{t}</p></section>" for name, t in zip(names, texts))
+    listed = "<ul>" + "".join(f"<li><a href=/{k}>Source {k}</a></li>" for k in range(5)) + "</ul>"
+    clutter = (
+        f"<div class='share-buttons'>Tell others</div><section id=comments><p>{texts[5]}</p></section><aside>{texts[5]}</aside>"
+        f"<div class='sidebar'>{texts[5]}</div><div class='more-related'><a href=/x>Other page</a> <a href=/y>And another</a></div>"
+    )
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{texts[4]}</p>{sections}{listed}{clutter}</article></body>"
+    wanted = ["Title", texts[4], *(x for pair in zip(names, texts) for x in pair), *(f"Source {k}" for k in range(5))]
+    assert main_text(page).split("\n\n") == wanted
+
+
+def test_unmatched_end_tags_take_linear_time():
+    def seconds(levels: int) -> float:
+        start = time.process_time()
+        assert main_text("<div>" * levels + "some text" + "</section></i>" * levels) == "some text"
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.02)
+
+
 def test_toxicity_learns_words_and_weighs_clauses(spark):
     """The hostile words are made up for this test."""
     rows = [(prose(40) + " you" + (f" grobian{rng.choice(VOCABULARY)} " if k % 4 == 0 else " ") + prose(9), int(k % 4 == 0)) for k in range(300)]
