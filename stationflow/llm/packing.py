@@ -1,16 +1,18 @@
-"""Packing of documents into training sequences that all hold the same mixture of sources.
-
-Each source is a queue of tokens. Deficit round-robin serves every window its share of each
-queue; what rounding withholds from a queue in one window, it gets in a later one. Served
-that way, a queue has given ``min(tokens, share x time)`` tokens by any (virtual) time, so the
-state of the round-robin at any window follows from the queues' totals alone. Every task thus
-places its own documents, and deficits carry over from window to window and task to task
-without one task having to see the windows of another.
+"""Packing of documents into training sequences that keep to a mixture of sources.
+
+Each source is a queue of documents, served by deficit round-robin: a queue earns tokens at its share
+and gives its next document once it has earned all of it. What a queue is owed at the end of a sequence
+it gets in a later one. A document's turn thus follows from the tokens before it in its queue, and
+sorting by turn serves all queues: deficits carry over from sequence to sequence and task to task.
+
+Documents stay whole, except where a sequence ends. One longer than a sequence takes a turn for each
+sequence's worth, so no source is ever further than that from its share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,102 +24,93 @@ from stationflow.llm.common import batched, part_offsets, rows_of, staged
 from stationflow.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
-
-
-class RoundRobin:
-    """Deficit round-robin over token queues: ``totals`` tokens each, served by ``shares``."""
-
-    def __init__(self, totals: np.ndarray, shares: np.ndarray, window: int = SEQUENCE_TOKENS):
-        self.totals, self.shares, self.window = totals.astype("i8"), shares.astype("f8"), window
-        self.windows = -(-int(self.totals.sum()) // window)
-        # Virtual times at which queues run dry, and the tokens served in all by then.
-        self.times = np.unique(np.append(self.totals / self.shares, 0.0))
-        self.served = np.array([np.minimum(self.totals, t * self.shares).sum() for t in self.times])
-
-    def taken(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens that each queue (row) has given before each window (column)."""
-        times = np.interp(windows * float(self.window), self.served, self.times)
-        given = np.minimum(self.totals[:, None], np.floor(times * self.shares[:, None])).astype("i8")
-        given[:, windows >= self.windows] = self.totals[:, None]
-        return given
-
-    def place(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-        """Pieces of the queue's tokens [start, end), as (first token, length, position in all sequences)."""
-        at = np.interp(np.array([start, end]) / self.shares[queue], self.times, self.served) / self.window
-        first, last = max(0, int(at[0]) - 1), min(self.windows, int(at[1]) + 2)
-        given = self.taken(np.arange(first, last + 1))
-        mine = given[queue]
-        base = given[:, :-1].sum(0) + (given[:queue, 1:] - given[:queue, :-1]).sum(0)
-        for k in range(len(mine) - 1):
-            a, b = max(start, int(mine[k])), min(end, int(mine[k + 1]))
-            while a < b:
-                position = int(base[k]) + a - int(mine[k])
-                length = min(b - a, self.window - position % self.window)
-                yield a, length, position
-                a += length
+TURN = pa.schema(
+    [("part", pa.int32()), ("source", pa.string()), ("end_in_part", pa.int64()), ("doc_id", pa.int64())]
+    + [("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
+)
+PIECE = pa.schema(
+    [("doc_id", pa.int64()), ("source", pa.string()), ("start", pa.int64()), ("length", pa.int64())]
+    + [("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
+)
+
+
+def in_turn(tokens: DataFrame, shares: Mapping[str, float] | None) -> DataFrame:
+    """Rows of ``TURN`` in the order in which deficit round-robin serves them, over all partitions."""
+    totals = tokens.groupBy("source").agg(F.sum("length").alias("total"))
+    share = F.col("total")
+    if shares is not None:
+        given = F.create_map(*map(F.lit, chain(*shares.items()))) if shares else F.lit(None).cast("map<string,double>")
+        share = F.coalesce(F.element_at(given, F.col("source")), F.lit(1.0))
+    before = part_offsets(tokens.select("source", "part", "length"), "length", ["source"])
+    queues = staged(before.join(totals, "source").select("source", "part", "before_part", share.alias("share")), "queues")
+    earned = (F.col("before_part") + F.col("end_in_part")) / F.col("share")
+    turns = tokens.join(queues, ["source", "part"]).select("doc_id", "source", "doc_tokens", "start", "length", "ids", earned.alias("turn"))
+    return turns.repartitionByRange("turn", "source", "start").sortWithinPartitions("turn", "source", "start").drop("turn")
 
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, shares: Mapping[str, float] | None = None, vocabulary: int = 65_536
 ) -> DataFrame:
-    """Cut all documents into pieces of sequences of 4096 tokens, with each source at its share.
+    """Pack all documents into sequences of 4096 tokens, with each source at its share.
 
     Returns one row per piece: doc_id, source, start (the document's tokens before it), length,
-    ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in that sequence. Every token, ``end_id`` after each document included, is in exactly
-    one piece; only the last sequence can be short.
+    ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in that sequence. Every
+    token, ``end_id`` after each document included, is in exactly one piece; only the last sequence
+    can be short. A document of up to 4096 tokens is cut only where a sequence ends.
 
     ``shares`` are the wanted proportions of tokens by source, 1 where a source is missing; by
-    default those of the table, which then hold to the last sequence. Between the two passes, ids
-    of a ``vocabulary`` up to 65,536 are stored in 16 bits. Otherwise, the sources that
-    remain go on when one runs dry. Sources are the parts of a mixture that someone sets, so their
-    totals (not their documents) pass through the driver. Null sources form a queue of their own;
-    null and empty texts have the end id only; repeated ids are packed each.
+    default those of the table, which then hold to the last sequence. Otherwise, the sources that
+    remain go on when one runs dry. Between the passes, ids of a ``vocabulary`` up to 65,536 are stored
+    in 16 bits. Null sources form a queue of their own; null and empty texts have the end id only;
+    repeated ids are packed each.
     """
     kind = "<u2" if vocabulary <= 65_536 else "<u4"
     end = np.array([end_id], "<u4").tobytes()
-    encoded = pa.schema(
-        [("part", pa.int32()), ("source", pa.string()), ("start_in_part", pa.int64()), ("doc_id", pa.int64())]
-        + [("n_tokens", pa.int64()), ("ids", pa.binary())]
-    )
 
     def encode(batches) -> Iterator[tuple]:
         ids_of, part, queued = encoder(tokenizer).encode, TaskContext.get().partitionId(), {}
         for doc_id, source, text in rows_of(batches):
-            ids = np.frombuffer(ids_of(text) + end, "<u4")
-            start = queued.get(source, 0)
-            queued[source] = start + len(ids)
-            yield part, source, start, doc_id, len(ids), ids.astype(kind).tobytes()
+            ids = np.frombuffer(ids_of(text) + end, "<u4").astype(kind)
+            at = queued.get(source, 0)
+            queued[source] = at + len(ids)
+            for k in range(0, len(ids), SEQUENCE_TOKENS):
+                some = ids[k : k + SEQUENCE_TOKENS]
+                yield part, source, at + k + len(some), doc_id, len(ids), k, len(some), some.tobytes()
 
     tokens = staged(
         docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text").mapInArrow(
-            lambda b: batched(encode(b), encoded, weight=lambda row: len(row[5])),
-            "part int, source string, start_in_part long, doc_id long, n_tokens long, ids binary",
+            lambda b: batched(encode(b), TURN, weight=lambda row: len(row[-1])),
+            "part int, source string, end_in_part long, doc_id long, doc_tokens long, start long, length long, ids binary",
         ),
         "packed-ids",
     )
-    totals = {r[0]: r[1] for r in tokens.groupBy("source").agg(F.sum("n_tokens")).orderBy("source").collect()}
-    queue_of = {source: k for k, source in enumerate(totals)}
-    amounts = np.array(list(totals.values()), "i8")
-    wanted = amounts if shares is None else np.array([shares.get(s, 1.0) for s in totals])
-    offsets = staged(part_offsets(tokens.select("source", "part", "n_tokens"), "n_tokens", ["source"]), "queue-offsets")
-    pieces = pa.schema(
-        [("doc_id", pa.int64()), ("source", pa.string()), ("start", pa.int64()), ("length", pa.int64())]
-        + [("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
-    )
+
+    def number(batches) -> Iterator[pa.RecordBatch]:
+        part, at = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            ends = at + np.cumsum(lengths)
+            at = int(ends[-1]) if len(ends) else at
+            columns = {"part": np.full(len(ends), part, "i4"), "start_in_part": ends - lengths}
+            yield pa.record_batch([*map(pa.array, columns.values()), *batch.columns], [*columns, *batch.schema.names])
+
+    served = in_turn(tokens, shares)
+    columns = "part int, start_in_part long, doc_id long, source string, doc_tokens long, start long, length long, ids binary"
+    served = staged(served.mapInArrow(number, columns), "served")
+    offsets = part_offsets(served.select("part", "length"), "length", [])
 
     def cut(batches) -> Iterator[tuple]:
-        schedule = RoundRobin(amounts, wanted)
-        for doc_id, source, first, n, ids in rows_of(batches):
-            ids = np.frombuffer(ids, kind).astype("<u4")
-            for a, length, position in schedule.place(queue_of[source], first, first + n):
-                a -= first
-                sequence, offset = divmod(position, SEQUENCE_TOKENS)
-                yield doc_id, source, a, length, ids[a : a + length].tobytes(), n, sequence, offset
-
-    placed = tokens.join(offsets, ["source", "part"]).select(
-        "doc_id", "source", (F.col("before_part") + F.col("start_in_part")).alias("first"), "n_tokens", "ids"
-    )
+        for doc_id, source, doc_tokens, start, length, ids, position in rows_of(batches):
+            ids, at = np.frombuffer(ids, kind).astype("<u4"), 0
+            while at < length:
+                sequence, offset = divmod(position + at, SEQUENCE_TOKENS)
+                some = ids[at : at + SEQUENCE_TOKENS - offset]
+                yield doc_id, source, start + at, len(some), some.tobytes(), doc_tokens, sequence, offset
+                at += len(some)
+
+    position = (F.col("before_part") + F.col("start_in_part")).alias("position")
+    placed = served.join(offsets, "part").select("doc_id", "source", "doc_tokens", "start", "length", "ids", position)
     return placed.mapInArrow(
-        lambda b: batched(cut(b), pieces, 20_000, weight=lambda row: len(row[4])),
+        lambda b: batched(cut(b), PIECE, 20_000, weight=lambda row: len(row[4])),
         "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

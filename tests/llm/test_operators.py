@@ -17,7 +17,7 @@ from corpus_pipeline import keep_one_of_each_group
 from stationflow.llm.chat import format_conversations
 from stationflow.llm.decontaminate import contaminated
 from stationflow.llm.html_text import main_text
-from stationflow.llm.packing import RoundRobin, pack_documents
+from stationflow.llm.packing import pack_documents
 from stationflow.llm.passages import remove_repeated_passages
 from stationflow.llm.quality import judge_quality
 from stationflow.llm.simhash_dedup import covering_masks, near_duplicates, simhash, stars
@@ -121,10 +121,29 @@ def test_packing_places_each_token_once(docs, texts, empty, shares):
     assert pack_documents(empty, path, 2).count() == 0
 
 
-def test_round_robin_holds_the_mixture_in_every_window():
-    schedule = RoundRobin(np.array([70_000, 30_000, 900]), np.array([7.0, 3.0, 0.09]))
-    given = np.diff(schedule.taken(np.arange(schedule.windows)), axis=1)
-    assert abs(given - 4096 * np.array([[0.694], [0.297], [0.0089]])).max() < 3
+@pytest.mark.parametrize("shares", [None, {"a": 3.0, "b": 1.0}])
+def test_packing_keeps_documents_whole_and_sources_at_their_shares(spark, shares):
+    own = random.Random(3)
+    sources = [own.choice("aaaaaabbbc") for _ in range(600)]
+    rows = [(k, prose(own.choice((5, 60, 300, 900)) if k % 100 else 9000), s) for k, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    pieces = sorted(pack_documents(docs, tokenizer("word_bpe_49k.json"), 2, shares).collect(), key=lambda p: (p.sequence_id, p.offset))
+    for p in pieces:
+        assert p.start + p.length == p.doc_tokens or p.offset + p.length == 4096 or (p.start + p.length) % 4096 == 0
+    totals, given = defaultdict(int), defaultdict(int)
+    for p in pieces:
+        totals[p.source] += p.length
+    wanted = {s: (shares or totals).get(s, 1.0) for s in totals}
+    for p in pieces:
+        given[p.source] += p.length
+        if max(given[s] / wanted[s] for s in totals) > min(totals[s] / wanted[s] for s in totals):
+            break  # the first source has run dry
+        # Any two sources are level but for what the next turn of each would bring.
+        for s in totals:
+            ahead = given[p.source] / wanted[p.source] - given[s] / wanted[s]
+            assert ahead <= 4096 / wanted[s] + 1e-9
+    else:
+        assert given == totals
 
 
 def brute_simhash(text, k):
