@@ -97,7 +97,7 @@ def pack_documents(
     served = in_turn(tokens, shares)
     columns = "part int, start_in_part long, doc_id long, source string, doc_tokens long, start long, length long, ids binary"
     served = staged(served.mapInArrow(number, columns), "served")
-    offsets = part_offsets(served.select("part", "length"), "length", [])
+    offsets = staged(part_offsets(served.select("part", "length"), "length", []), "sequence-offsets")
 
     def cut(batches) -> Iterator[tuple]:
         for doc_id, source, doc_tokens, start, length, ids, position in rows_of(batches):
