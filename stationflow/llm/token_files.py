@@ -23,6 +23,8 @@ from stationflow.llm.common import batched, part_offsets, partitions_for, rows_o
 from stationflow.llm.tokens import encoder
 
 RANK_STEP = 512
+# Tokens in a stretch: at most so many positions are looked up in one go.
+STRETCH = 1 << 18
 SEGMENT_SCHEMA = (
     "part int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "chunks array<binary>, goes_on array<binary>, ranks array<binary>"
@@ -130,3 +132,34 @@ def read_documents(segments: DataFrame) -> DataFrame:
     return placed.mapInArrow(
         lambda b: batched(documents(b), schema, weight=lambda row: len(row[2])), "doc_id long, start long, ids binary"
     )
+
+
+def read_tokens(segments: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ids at given positions among those of all files, as (position, token_id).
+
+    ``positions`` has a column ``position``, counted as ``start`` in ``read_documents``. Each id is
+    looked up through the ranks of its segment, and only segments that are asked for are opened.
+    A repeated position comes back once; null ones and those outside the files give no row.
+    """
+    offsets = staged(part_offsets(segments.select("part", "n_tokens"), "n_tokens", []), "token-offsets")
+    first = F.col("before_part") + F.col("start_in_part")
+    places = segments.select("part", "start_in_part", "n_tokens").join(offsets, "part").withColumn("first", first)
+    places = places.withColumn("end", F.col("first") + F.col("n_tokens"))
+    # Positions meet the few segments that share a stretch of tokens with them.
+    stretch = F.explode(F.sequence(F.expr(f"first div {STRETCH}"), F.expr(f"(end - 1) div {STRETCH}"))).alias("stretch")
+    places = places.select("part", "start_in_part", "first", "end", stretch)
+    asked = positions.select(F.col("position").cast("long").alias("position")).distinct()
+    asked = asked.withColumn("stretch", F.expr(f"position div {STRETCH}")).join(places, "stretch")
+    asked = asked.where("position >= first and position < end")
+    asked = asked.groupBy("part", "start_in_part", "first", "stretch").agg(F.collect_list("position").alias("positions"))
+    schema = pa.schema([("position", pa.int64()), ("token_id", pa.int64())])
+
+    def look_up(batches) -> Iterator[tuple]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                start, wanted, *levels = (c[k].as_py() for c in batch.columns)
+                ids = AddressableIds(list(zip(*levels)))
+                yield from ((position, ids[position - start]) for position in wanted)
+
+    found = segments.join(asked, ["part", "start_in_part"]).select("first", "positions", "chunks", "goes_on", "ranks")
+    return found.mapInArrow(lambda b: batched(look_up(b), schema), "position long, token_id long")

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -22,7 +23,7 @@ from stationflow.llm.passages import remove_repeated_passages
 from stationflow.llm.quality import judge_quality
 from stationflow.llm.simhash_dedup import covering_masks, near_duplicates, simhash, stars
 from stationflow.llm.token_counts import count_tokens
-from stationflow.llm.token_files import AddressableIds, read_documents, write_token_files
+from stationflow.llm.token_files import AddressableIds, read_documents, read_tokens, write_token_files
 from stationflow.llm.tokens import TextEncoder
 from stationflow.llm.toxicity import Lexicon, hostile_clauses, learn_terms, score_toxicity
 
@@ -107,6 +108,31 @@ def test_token_files_round_trip(docs, texts, empty):
     assert read_documents(write_token_files(empty, path, 0)).count() == 0
 
 
+def test_tokens_are_read_by_position(spark, docs, texts):
+    path = tokenizer("byte_bpe_50k.json")
+    segments = write_token_files(docs, path, 0, segment_tokens=300)
+    ids = [x for _, t, _ in sorted(texts, key=lambda r: r[0]) for x in ids_of(path, t) + [0]]
+    wanted = [0, 1, len(ids) - 1, *rng.sample(range(len(ids)), 200)]
+    asked = spark.createDataFrame([(p,) for p in wanted + [wanted[5], len(ids), -1, None]], "position long")
+    found = read_tokens(segments, asked).collect()
+    assert len(found) == len(set(wanted)) and {r.position: r.token_id for r in found} == {p: ids[p] for p in wanted}
+    assert read_tokens(segments, asked.limit(0)).count() == read_tokens(segments.limit(0), asked).count() == 0
+
+
+def test_conversations_match_brute_force(spark):
+    """Random turns from few texts, so that many conversations begin others; all are made up for this test."""
+    own = random.Random(9)
+    talks = {c: [(own.choice(("user", "assistant")), own.choice(("yes", "no"))) for _ in range(own.randint(1, 5))] for c in range(150)}
+    rows = [(c, k, *turn) for c, talk in talks.items() for k, turn in enumerate(talk)]
+    kept = {
+        c: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in talk)
+        for c, talk in talks.items()
+        if not any(o[: len(talk)] == talk and (len(o) > len(talk) or d < c) for d, o in talks.items())
+    }
+    docs = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("chunk", F.lit("clash"))
+    assert {r.conv_id: r.text for r in format_conversations(docs).collect()} == kept
+
+
 @pytest.mark.parametrize("shares", [None, {"a": 1.0, "b": 5.0}])
 def test_packing_places_each_token_once(docs, texts, empty, shares):
     path = tokenizer("word_bpe_49k.json")
