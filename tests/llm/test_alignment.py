@@ -1,6 +1,7 @@
 """Token alignment against a statement over all pairs of tokens."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,19 @@ def test_empty_table(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
 
 
+def test_memory_for_new_words_is_bounded(files):
+    """Words are learnt in shares, whose intermediate arrays are what takes the memory."""
+    known = WordAligner(*files)
+    made_up = " ".join(np.char.add("word", np.arange(150_000).astype(str)))
+    numbers = known.words(made_up)
+    tracemalloc.start()
+    known.learn()
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(known.shown) == len(set(numbers)) == 150_000
+    assert peak < 4 * kept
+
+
 def test_galloping_equals_counting():
     random = np.random.default_rng(3)
     for size in (1, 5, 16, 17, 400):
