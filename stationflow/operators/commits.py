@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,9 @@ VERSIONS = T.StructType([
 ])
 # Stands for all commits before those that are being added.
 EARLIER = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-# Ids, and metres of elevation, that share a bucket when a version's middle rows are looked up.
-BUCKET_BITS = 5
+# Buckets of about as many counts each, among which a version's middle rows are looked up. Each
+# version takes one row per bucket and reads one or two of them whole.
+BUCKETS = 128
 
 
 def commit_frontiers(log: DataFrame) -> DataFrame:
@@ -56,6 +57,20 @@ def late_rows(log: DataFrame, length_s: int, slide_s: int, delay_s: int) -> Data
     return assign_windows(stations, "arrival_ts", length_s, slide_s).where(F.col("window_end") <= closed).drop("frontier")
 
 
+def even_buckets(counts: DataFrame, column: str) -> Column:
+    """The bucket of a value, in the order of values; buckets hold about as many rows of ``counts`` each."""
+    shares = [k / BUCKETS for k in range(1, BUCKETS)]
+    cuts = sorted(set(counts.agg(F.percentile_approx(column, shares)).first()[0] or []))
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(F.col(column) < cuts[middle], among(first, middle)).otherwise(among(middle + 1, last))
+
+    return among(0, len(cuts))
+
+
 def versioned_median(changes: DataFrame, totals: DataFrame, order: list[str], odd_rank: str) -> DataFrame:
     """A median of every version of every window, as (window_start, version, value).
 
@@ -63,7 +78,7 @@ def versioned_median(changes: DataFrame, totals: DataFrame, order: list[str], od
     The bucket that holds a version's middle rows is found from running totals per bucket; only
     that bucket's counts are then summed up to the version.
     """
-    tuples = changes.withColumn("bucket", F.shiftright(order[0], BUCKET_BITS))
+    tuples = changes.withColumn("bucket", even_buckets(changes, order[0]))
     sizes = tuples.groupBy("window_start", "bucket", F.col("commit_ts").alias("version")).agg(F.sum(N).alias("size"))
     grid = totals.select("window_start", "version", "row_count").join(sizes.select("window_start", "bucket").distinct(), "window_start")
     grid = grid.join(sizes, ["window_start", "bucket", "version"], "left")
@@ -99,7 +114,8 @@ def version_metrics(changes: DataFrame) -> DataFrame:
     )
     totals = stage_table(totals, "version-totals")
     median = versioned_median(changes, totals, ["id", "elevation"], "before_middle").withColumnRenamed("value", "median")
-    true_median = versioned_median(changes, totals, ["elevation"], "middle").withColumnRenamed("value", "true_median")
+    heights = changes.groupBy("window_start", "commit_ts", "elevation").agg(F.sum(N).alias(N))
+    true_median = versioned_median(heights, totals, ["elevation"], "middle").withColumnRenamed("value", "true_median")
     keys = ["window_start", "version"]
     return totals.join(median, keys).join(true_median, keys).withColumnRenamed("version", "commit_ts").select(*VERSIONS.names)
 

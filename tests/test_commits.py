@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators.commits import add_commits, read_versions
+from stationflow.operators.commits import BUCKETS, add_commits, even_buckets, read_versions
 from stationflow.operators.ingest import parse_stations
 from stationflow.operators.metrics import METRIC_COLUMNS, window_metrics
 from stationflow.plans.commits import stream_late_rows, window_level_versions
@@ -92,3 +92,12 @@ def test_late_and_timely_rows_add_up(spark, small_dir, log):
     late = stream_late_rows(spark, small_dir).groupBy("window_start").agg(F.count("*").alias("late"))
     whole = window_metrics(parse_stations(log), 600, 300).join(late, "window_start", "full")
     assert whole.where("row_count is null or late > row_count").count() == 0
+
+
+def test_buckets_are_even_whatever_the_values(spark):
+    """However many and far apart the ids are, no version looks through more buckets, and these stay small."""
+    ids = spark.range(20_000).select((F.col("id") * 100_003 - 1_000_000_000).cast("int").alias("id"))
+    found = ids.groupBy(even_buckets(ids, "id").alias("b")).agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    found = found.orderBy("b").collect()
+    assert len(found) == BUCKETS and max(r.n for r in found) < 2 * 20_000 / BUCKETS
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
