@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+# Partitions that a task writes side by side. Only the rows of further ones are sorted first.
+OPEN_FILES = 32
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-    Writing the same input again leaves the same files: the retry-safe append.
+    Writing the same input again leaves the same rows: the retry-safe append. Rows are written as
+    they come, so a task need not hold its share of the input to sort it by partition.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    conf = df.sparkSession.conf
+    before = conf.get(_WRITERS, "0")
+    conf.set(_WRITERS, str(OPEN_FILES))
+    try:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+    finally:
+        conf.set(_WRITERS, before)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence | None) -> None:

@@ -1,6 +1,7 @@
 """Retry safety of the outputs and the laws of the keyed upserts."""
 
 import os
+import time
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from stationflow.operators import reports
 from stationflow.operators.ingest import parse_stations
 from stationflow.operators.metrics import window_metrics
 from stationflow.plans.ingest import merge_latest
-from stationflow.sinks.outputs import ARCHIVE_DIR, read_window_outputs, write_window_outputs
+from stationflow.sinks.outputs import ARCHIVE_DIR, archive_window_rows, read_window_outputs, write_archive, write_window_outputs
 from stationflow.sinks.snapshots import replace_by_key, upsert
 
 
@@ -89,3 +90,30 @@ def test_warehouse_append_through_staging(spark, scratch):
         staged = append_table(rows, os.path.join(scratch, f"staging-{k}"), "parquet", {"path": target})
         assert [r.timestamp for r in staged.collect()] == ["2024-01-01_01:05"]
     assert spark.read.parquet(target).count() == 2
+
+
+def slow_stations(spark, folder):
+    """Made-up stations, of which the last arrive only once a file below ``folder`` has been begun."""
+    day = F.timestamp_seconds(1_772_600_000 + F.col("id") % 3 * 86_400)
+    text = F.repeat(F.lit("x"), 200)
+    rows = spark.range(0, 3000, 1, 1).select(
+        F.col("id").cast("int").alias("id"), text.alias("name"), text.alias("address"), F.lit(1.5).alias("lon"),
+        F.lit(2.5).alias("lat"), F.lit(7).alias("elevation"), day.alias("arrival_ts"),
+    )
+
+    def wait(batches):
+        for batch in batches:
+            yield from (batch, batch)
+            end = time.monotonic() + 20
+            while not any(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names):
+                assert time.monotonic() < end, "rows are held back"
+                time.sleep(0.05)
+            yield batch
+
+    return rows.mapInArrow(wait, rows.schema)
+
+
+def test_archive_is_written_as_rows_come(spark, scratch):
+    write_archive(archive_window_rows(slow_stations(spark, scratch), 600, 300), os.path.join(scratch, "archive"))
+    days = spark.read.parquet(os.path.join(scratch, "archive")).groupBy("window_date").count().collect()
+    assert sorted(r["count"] for r in days) == [6000] * 3
