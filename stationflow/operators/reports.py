@@ -12,7 +12,7 @@ from stationflow.operators.ingest import (
     field_quality_flags,
     split_payloads,
 )
-from stationflow.operators.windows import assign_windows
+from stationflow.operators.windows import assign_windows, pane_of
 
 
 def min_max(rows: DataFrame) -> DataFrame:
@@ -98,12 +98,17 @@ def empty_windows(rows: DataFrame, length_s: int, slide_s: int) -> DataFrame:
 def preview_window_rows(rows: DataFrame, length_s: int, slide_s: int, limit: int = 500) -> DataFrame:
     """Up to ``limit`` rows per window in (id, elevation, message_id, arrival_ts) order.
 
-    A row_number filter per window: Spark keeps only the first ``limit`` rows
-    of each window on every task before the shuffle, so a busy window sends at
-    most ``limit`` rows per task.
+    A row_number filter: Spark keeps only the first ``limit`` rows of each group
+    on every task before the shuffle. It runs per slide-long pane first, as the
+    first rows of a window are among the first of its panes: so rows are not
+    repeated for each of their windows before most of them are left out.
     """
-    windowed = assign_windows(rows, "arrival_ts", length_s, slide_s)
-    order = Window.partitionBy("window_start").orderBy("id", "elevation", "message_id", "arrival_ts")
+    by = ["id", "elevation", "message_id", "arrival_ts"]
+    in_pane = F.row_number().over(Window.partitionBy("_pane").orderBy(*by))
+    first = rows.withColumn("_pane", pane_of("arrival_ts", slide_s)).withColumn("_position", in_pane)
+    first = first.where(F.col("_position") <= limit).drop("_pane", "_position")
+    windowed = assign_windows(first, "arrival_ts", length_s, slide_s)
+    order = Window.partitionBy("window_start").orderBy(*by)
     return (
         windowed.withColumn("position", F.row_number().over(order))
         .where(F.col("position") <= limit)

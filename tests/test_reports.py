@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.operators import reports
+from stationflow.operators.windows import assign_windows
 from stationflow.plans import approx, ingest, metrics, outputs
 from tests import brute_force as bf
 
@@ -219,3 +221,19 @@ def test_quality_report_counts(spark, data_dir, odd_dir, folder):
     got = {r.hour_start: [r.deliveries, r.dropped, r.rejected, r.parsed, r.bad_id, r.bad_coordinate, r.bad_elevation]
            for r in ingest.ingest_quality_report(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_preview_repeats_few_rows(spark, monkeypatch):
+    """Rows that no preview can show are left out before rows are repeated for each of their windows."""
+    repeated = []
+
+    def spy(rows, *window):
+        repeated.append(rows.count())
+        return assign_windows(rows, *window)
+
+    monkeypatch.setattr(reports, "assign_windows", spy)
+    texts = [F.lit("x").alias(c) for c in ("name", "address", "lon", "lat")]
+    rows = spark.range(900).select(F.col("id").alias("message_id"), "id", (-F.col("id")).alias("elevation"), *texts)
+    shown = reports.preview_window_rows(rows.withColumn("arrival_ts", F.timestamp_seconds(F.lit(1_772_600_000))), 600, 300, 20)
+    assert repeated == [20]
+    assert sorted((r.position, r.id) for r in shown.collect()) == sorted([(k + 1, k) for k in range(20)] * 2)
