@@ -117,3 +117,8 @@ def test_archive_is_written_as_rows_come(spark, scratch):
     write_archive(archive_window_rows(slow_stations(spark, scratch), 600, 300), os.path.join(scratch, "archive"))
     days = spark.read.parquet(os.path.join(scratch, "archive")).groupBy("window_date").count().collect()
     assert sorted(r["count"] for r in days) == [6000] * 3
+
+
+def test_window_outputs_are_written_as_rows_come(spark, scratch):
+    write_window_outputs(slow_stations(spark, scratch), scratch, 600, 300)
+    assert sorted(r.median for r in read_window_outputs(spark, scratch).collect()) == [7.0] * 6
