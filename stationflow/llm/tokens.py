@@ -3,7 +3,8 @@
 The byte-level tokenizers used here never join characters across the start of a run of
 white space, nor a letter with the mark that follows it. A text can thus be cut at both, and each
 piece encoded by the library once and remembered: most pieces of a corpus are common words.
-Western words seen for the first time go straight to the library's BPE model.
+Western words seen for the first time go straight to the library's BPE model. Where white space has
+no ids, texts are first split at it, which is faster, and only new words are cut further.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # A run of white space with the word after it, up to a mark that ends a clause. \x1c-\x1f are no
-# white space to the tokenizers.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*+[^\W_]++(?=[.,;:!?])|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]+")
+# white space to the tokenizers. The lower case of İ ends in a combining dot, which joins the mark.
+MARKS = r'[.,;:!?)"#$%&*]'
+PIECE = re.compile(rf"[^\S\x1c-\x1f]*+[^\W_İ]++(?={MARKS})|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]+")
 LONG_PIECE = 64
 # Letters that every normaliser leaves alone or only lower-cases.
 WESTERN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -45,50 +47,77 @@ def cuts_at_words(settings: dict) -> bool:
     first = steps[0]
     plain = first["type"] == "ByteLevel" and first.get("use_regex", True)
     plain = plain or first["type"] == "Split" and SYMBOL_RUN in first["pattern"].get("Regex", "")
-    return plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s|\w[.,;:!?]", t["content"]) for t in added)
+    return plain and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(rf"\s|\w{MARKS}", t["content"]) for t in added)
 
 
 class TextEncoder(dict):
     """Maps a piece of text to its ids as little-endian unsigned 32-bit integers.
 
-    Holds at most ``max_pieces`` short pieces; when full it starts anew.
+    Remembers at most ``max_pieces`` short pieces, in two halves: when the newer one is full it takes the
+    place of the older one. Pieces in use move back to the newer half, so common words stay.
     """
 
     def __init__(self, path: str, max_pieces: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.by_piece = cuts_at_words(settings)
-        self.tokenizer, self.max_pieces = Tokenizer.from_file(path), max_pieces
+        self.tokenizer, self.max_pieces, self.older = Tokenizer.from_file(path), max_pieces, {}
         self.model = self.tokenizer.model
         steps = [s["type"] for s in steps_of(settings, "pre_tokenizer", "pretokenizers")]
         changes = [s["type"] for s in steps_of(settings, "normalizer", "normalizers")]
         self.lower, self.keeps_space = "Lowercase" in changes, steps == ["ByteLevel"]
         words = self.keeps_space or steps == ["Split", "ByteLevel"] and "Replace" in changes
         self.direct = self.by_piece and words and set(changes) <= {"NFC", "Replace", "Lowercase"}
+        self.special = [t["content"].lower() for t in settings.get("added_tokens") or []]
+        # Without ids for white space, a word has the same ids wherever it stands.
+        self.by_word = self.direct and self.library_ids(" a \n b ") == self.library_ids("a") + self.library_ids("b")
 
     def __missing__(self, piece: str) -> bytes:
-        short = len(piece) <= LONG_PIECE
-        if self.direct and short and WESTERN_WORD.fullmatch(piece):
-            word = piece if self.keeps_space else piece.lstrip(" ")
-            word = word.lower() if self.lower else word
-            ids = self[word] if word != piece else self.pack(self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(ids)}I", *ids)
-        if short:
-            if len(self) >= self.max_pieces:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.new_ids(piece)
+        if len(piece) <= LONG_PIECE:
+            if len(self) >= self.max_pieces // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
+    def new_ids(self, piece: str) -> bytes:
+        """Ids of a piece that is not remembered."""
+        if self.direct and len(piece) <= LONG_PIECE and WESTERN_WORD.fullmatch(piece):
+            word = piece if self.keeps_space else piece.lstrip(" ")
+            word = word.lower() if self.lower else word
+            return self[word] if word != piece else self.pack(self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
+        parts = PIECE.findall(piece) if self.by_word else ()
+        return b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self.library_ids(piece)
+
+    def library_ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     @staticmethod
     def pack(tokens: list) -> bytes:
         return struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
 
+    def lowered(self, text: str) -> str:
+        """The text in lower case if that leaves its ids as they are, else the text.
+
+        Beyond Latin-1, lower case can depend on the letters around; special tokens are told by their case.
+        """
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        low = text.lower()
+        return text if any(token in low for token in self.special) else low
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text (null: none), four bytes each."""
         if not text:
             return b""
+        if self.by_word and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
+            return b"".join(map(self.__getitem__, (self.lowered(text) if self.lower else text).split()))
         return b"".join(map(self.__getitem__, PIECE.findall(text))) if self.by_piece else self.__missing__(text)
 
 

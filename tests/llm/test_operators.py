@@ -79,6 +79,26 @@ def test_pieces_encode_like_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(tokenizer(name), text)
 
 
+def test_white_space_and_case_do_not_multiply_remembered_words():
+    encoder = TextEncoder(tokenizer("word_bpe_49k.json"))
+    ids = encoder.encode("Station")
+    assert encoder.encode("station\n\nSTATION \t station") == 3 * ids and len(encoder) == 1
+
+
+def test_common_words_stay_when_the_encoder_is_full():
+    encoder = TextEncoder(tokenizer("byte_bpe_50k.json"), max_pieces=20)
+    asked, new_ids = [], encoder.new_ids
+    encoder.new_ids = lambda piece: asked.append(piece) or new_ids(piece)
+    for k in range(100):
+        encoder.encode(f" the {k}")
+    assert asked.count(" the") == 1 and len(encoder) + len(encoder.older) <= 20
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_letter_whose_lower_case_has_a_combining_dot_is_not_cut_from_its_mark(name):
+    assert np.frombuffer(TextEncoder(tokenizer(name)).encode("İ, aİ!"), "<u4").tolist() == ids_of(tokenizer(name), "İ, aİ!")
+
+
 def test_token_counts_use_and_extend_the_cache(docs, texts, empty, tmp_path):
     path, cache = tokenizer("byte_bpe_50k.json"), str(tmp_path / "cache")
     for table in (docs.limit(5), docs, docs):
