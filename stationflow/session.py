@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,29 @@ def tune_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Rows that one task groups or sorts at a time.
+ROWS_PER_TASK = 1_000_000
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within it, jobs over ``rows`` narrow rows get as many tasks as these need, so a task's memory does not grow.
+
+    Scans are cut finer as well: of wide files, few columns are read, so a usual share of bytes holds many rows.
+    Adaptive execution joins shuffle partitions that turn out small.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.files.maxPartitionBytes": "32m"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder configured on the session, or None."""
     sc = spark.sparkContext

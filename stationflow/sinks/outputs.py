@@ -72,12 +72,15 @@ def write_window_outputs(
     no median; a median that becomes null in a re-run goes.
     """
     from stationflow.operators.metrics import group_metrics
-    from stationflow.session import stage_table
+    from stationflow.session import stage_table, tasks_for
 
+    if days is not None and not days:
+        return
     archive_path = os.path.join(out_dir, ARCHIVE_DIR)
     span = Observation()
     archived = archive_window_rows(stations, length_s, slide_s)
-    archived = archived.observe(span, F.min(window_date()).alias("first"), F.max(window_date()).alias("last"))
+    first, last = F.min(window_date()).alias("first"), F.max(window_date()).alias("last")
+    archived = archived.observe(span, F.count(F.lit(1)).alias("rows"), first, last)
     write_archive(archived, archive_path, days)
     schema = archived.withColumn("window_date", window_date()).schema
     written = read_back(stations.sparkSession, archive_path, schema)
@@ -85,8 +88,9 @@ def write_window_outputs(
         written = written.where(F.col("window_date").between(F.lit(span.get["first"]), F.lit(span.get["last"])))
     else:
         written = written.where(F.col("window_date").isin(list(days)))
-    metrics = group_metrics(written.select("window_start", "window_end", "id", "elevation"), ["window_start", "window_end"])
-    metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")
+    with tasks_for(stations.sparkSession, span.get["rows"]):
+        metrics = group_metrics(written.select("window_start", "window_end", "id", "elevation"), ["window_start", "window_end"])
+        metrics = stage_table(metrics.withColumn("timestamp", write_stamp(F.col("window_end"))), "window-metrics")
     for name, rows in metric_tables(metrics.withColumn("window_date", window_date())).items():
         replace_partitions(rows, os.path.join(out_dir, name), "window_date", days)
 

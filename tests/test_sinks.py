@@ -122,3 +122,17 @@ def test_archive_is_written_as_rows_come(spark, scratch):
 def test_window_outputs_are_written_as_rows_come(spark, scratch):
     write_window_outputs(slow_stations(spark, scratch), scratch, 600, 300)
     assert sorted(r.median for r in read_window_outputs(spark, scratch).collect()) == [7.0] * 6
+
+
+def test_metrics_of_a_larger_archive_get_more_tasks(spark, small_dir, scratch, monkeypatch):
+    from stationflow import session
+    from stationflow.operators import metrics
+
+    seen, group = [], metrics.group_metrics
+    partitions = "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(metrics, "group_metrics", lambda *a: seen.append(int(spark.conf.get(partitions))) or group(*a))
+    before = spark.conf.get(partitions)
+    rows = _stations(spark, small_dir).limit(500).localCheckpoint()
+    write_window_outputs(rows, scratch, 600, 300)
+    assert seen == [2 * rows.count() // 10] and spark.conf.get(partitions) == before
