@@ -68,6 +68,13 @@ def test_empty_table(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
 
 
+def test_aligned_batches_reach_python_one_by_one(spark, files):
+    """Aligned batches are large: an Arrow batch with all those of a task would take the memory of the sum."""
+    aligned = align_tokens(spark.createDataFrame([(1, "the cat")], "doc_id long, text string"), *files)
+    plan = aligned._jdf.queryExecution().sparkPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapCoGroupsInArrow", "")
+
+
 def test_memory_for_new_words_is_bounded(files):
     """Words are learnt in shares, whose intermediate arrays are what takes the memory."""
     known = WordAligner(*files)
