@@ -3,7 +3,7 @@
 The byte-level tokenizers used here never join characters across the start of a run of
 white space, nor a letter with the mark that follows it. A text can thus be cut at both, and each
 piece encoded by the library once and remembered: most pieces of a corpus are common words.
-Western words seen for the first time go straight to the library's BPE model. Where white space has
+Western words seen for the first time go straight to the library's BPE model, those of a text together. Where white space has
 no ids, texts are first split at it, which is faster, and only new words are cut further.
 """
 
@@ -15,21 +15,31 @@ import re
 import struct
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # A run of white space with the word after it, up to a mark that ends a clause. \x1c-\x1f are no
 # white space to the tokenizers. The lower case of İ ends in a combining dot, which joins the mark.
 MARKS = r'[.,;:!?)"#$%&*]'
-PIECE = re.compile(rf"[^\S\x1c-\x1f]*+[^\W_İ]++(?={MARKS})|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]+")
+PIECE = re.compile(rf" ?[A-Za-zß-öø-ÿ]++(?=[ {MARKS[1:]})|[^\S\x1c-\x1f]*+[^\W_İ]++(?={MARKS})|[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]+")
 LONG_PIECE = 64
 # Letters that every normaliser leaves alone or only lower-cases.
 WESTERN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+SPACED_WORD = re.compile("[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+")
 SYMBOL_RUN = r"[^\s\p{L}\p{N}]+"
 
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTED]
 #: How byte-level vocabularies spell the bytes that do not print: as the characters from 256 on.
 BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_OTHERS)}
+_ALL_LETTERS = "".join(chr(BYTE_LETTERS.get(byte, byte)) for byte in range(256))
+SPACE, LINE_END = _ALL_LETTERS[ord(" ")], _ALL_LETTERS[ord("\n")]
+JOINED = re.compile(f"[^{SPACE}{LINE_END}][{SPACE}{LINE_END}]|{LINE_END}[^{SPACE}{LINE_END}]")
+
+
+def byte_letters(text: str) -> str:
+    """The bytes of a text as byte-level vocabularies spell them."""
+    return text.encode().decode("latin-1").translate(_ALL_LETTERS)
 
 
 def steps_of(settings: dict, kind: str, parts: str) -> list[dict]:
@@ -68,6 +78,12 @@ class TextEncoder(dict):
         self.lower, self.keeps_space = "Lowercase" in changes, steps == ["ByteLevel"]
         words = self.keeps_space or steps == ["Split", "ByteLevel"] and "Replace" in changes
         self.direct = self.by_piece and words and set(changes) <= {"NFC", "Replace", "Lowercase"}
+        # New words are encoded together if no token joins a letter to the space or line end after it, or to
+        # the line end before it. Tokens with Â do not count: no western letter has that byte.
+        spelt = self.tokenizer.get_vocab(with_added_tokens=False) if self.direct and self.keeps_space and not changes else {}
+        self.together = bool(spelt) and not any(JOINED.search(t) and "Â" not in t for t in spelt)
+        self.opening = np.zeros(max(spelt.values(), default=0) + 1, bool)
+        self.opening[[k for t, k in spelt.items() if t[0] in SPACE + LINE_END]] = True
         self.special = [t["content"].lower() for t in settings.get("added_tokens") or []]
         # Without ids for white space, a word has the same ids wherever it stands.
         self.by_word = self.direct and self.library_ids(" a \n b ") == self.library_ids("a") + self.library_ids("b")
@@ -77,18 +93,31 @@ class TextEncoder(dict):
         if ids is None:
             ids = self.new_ids(piece)
         if len(piece) <= LONG_PIECE:
-            if len(self) >= self.max_pieces // 2:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
+            self.remember(piece, ids)
         return ids
 
+    def remember(self, piece: str, ids: bytes) -> None:
+        if len(self) >= self.max_pieces // 2:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the western words among new pieces in one call: a call costs more than a word."""
+        words = [p for p in pieces if len(p) <= LONG_PIECE and p not in self.older and SPACED_WORD.fullmatch(p)]
+        if len(words) < 2:
+            return
+        ids = np.array([token.id for token in self.model.tokenize(byte_letters("".join(words)))], "<u4")
+        starts, packed = (4 * np.flatnonzero(self.opening[ids])).tolist(), ids.tobytes()
+        for word, start, end in zip(words, starts, [*starts[1:], len(packed)], strict=True):
+            self.remember(word, packed[start:end])
+
     def new_ids(self, piece: str) -> bytes:
         """Ids of a piece that is not remembered."""
         if self.direct and len(piece) <= LONG_PIECE and WESTERN_WORD.fullmatch(piece):
             word = piece if self.keeps_space else piece.lstrip(" ")
             word = word.lower() if self.lower else word
-            return self[word] if word != piece else self.pack(self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
+            return self[word] if word != piece else self.pack(self.model.tokenize(byte_letters(word)))
         parts = PIECE.findall(piece) if self.by_word else ()
         return b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self.library_ids(piece)
 
@@ -118,7 +147,17 @@ class TextEncoder(dict):
             return b""
         if self.by_word and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
             return b"".join(map(self.__getitem__, (self.lowered(text) if self.lower else text).split()))
-        return b"".join(map(self.__getitem__, PIECE.findall(text))) if self.by_piece else self.__missing__(text)
+        if not self.by_piece:
+            return self.__missing__(text)
+        pieces = PIECE.findall(text)
+        if not self.together:
+            return b"".join(map(self.__getitem__, pieces))
+        found = list(map(self.get, pieces))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        self.learn({pieces[k] for k in new})
+        for k in new:
+            found[k] = self[pieces[k]]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

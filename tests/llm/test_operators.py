@@ -79,6 +79,14 @@ def test_pieces_encode_like_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(tokenizer(name), text)
 
 
+def test_new_words_of_a_text_are_encoded_together():
+    encoder, asked = TextEncoder(tokenizer("byte_bpe_50k.json")), []
+    encoder.new_ids = lambda piece: asked.append(piece) or TextEncoder.new_ids(encoder, piece)
+    text = "The new words\nÀ côté of a text, à la carte\nStand together\n\nHere x\xa0 \xa0y"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(tokenizer("byte_bpe_50k.json"), text)
+    assert encoder.together and not {" new", " words", "\nÀ", " côté", " à", "\nStand"} & set(asked)
+
+
 def test_white_space_and_case_do_not_multiply_remembered_words():
     encoder = TextEncoder(tokenizer("word_bpe_49k.json"))
     ids = encoder.encode("Station")
