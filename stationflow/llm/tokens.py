@@ -3,8 +3,9 @@
 The byte-level tokenizers used here never join characters across the start of a run of
 white space, nor a letter with the mark that follows it. A text can thus be cut at both, and each
 piece encoded by the library once and remembered: most pieces of a corpus are common words.
-Western words seen for the first time go straight to the library's BPE model, those of a text together. Where white space has
-no ids, texts are first split at it, which is faster, and only new words are cut further.
+Western words seen for the first time go straight to the library's BPE model, those of a text
+together. Where white space has no ids, texts are first split at it, which is faster, and only new
+words are cut further.
 """
 
 from __future__ import annotations
@@ -93,24 +94,25 @@ class TextEncoder(dict):
         if ids is None:
             ids = self.new_ids(piece)
         if len(piece) <= LONG_PIECE:
-            self.remember(piece, ids)
+            self.make_room(1)
+            self[piece] = ids
         return ids
 
-    def remember(self, piece: str, ids: bytes) -> None:
-        if len(self) >= self.max_pieces // 2:
+    def make_room(self, pieces: int) -> None:
+        if len(self) + pieces > max(1, self.max_pieces // 2):
             self.older = dict(self)
             self.clear()
-        self[piece] = ids
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the western words among new pieces in one call: a call costs more than a word."""
         words = [p for p in pieces if len(p) <= LONG_PIECE and p not in self.older and SPACED_WORD.fullmatch(p)]
+        words = words[: self.max_pieces // 2]
         if len(words) < 2:
             return
         ids = np.array([token.id for token in self.model.tokenize(byte_letters("".join(words)))], "<u4")
         starts, packed = (4 * np.flatnonzero(self.opening[ids])).tolist(), ids.tobytes()
-        for word, start, end in zip(words, starts, [*starts[1:], len(packed)], strict=True):
-            self.remember(word, packed[start:end])
+        self.make_room(len(words))
+        self.update(zip(words, map(packed.__getitem__, map(slice, starts, [*starts[1:], len(packed)])), strict=True))
 
     def new_ids(self, piece: str) -> bytes:
         """Ids of a piece that is not remembered."""
