@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # A field with the comma before it: runs without quotes or commas, and quoted runs.
 FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
+# A whole line as publishers send it: six fields, just the second and third in quotes.
+REGULAR_LINE = r'\A[^",]*+,"[^"]*+","[^"]*+",[^",]*+,[^",]*+,[^",]++\z'
+
 
 def decode_utf8(value: Column) -> Column:
     """Binary payload to text; each ill-formed UTF-8 sequence becomes U+FFFD.

@@ -23,7 +23,7 @@ from stationflow.functions.numbers import (
     is_int_literal,
     trim_padding,
 )
-from stationflow.functions.text import decode_utf8, split_trimmed
+from stationflow.functions.text import REGULAR_LINE, decode_utf8, split_trimmed
 
 STATION_WIDTH = 6
 REJECT_REASON = "too_few_fields"
@@ -114,8 +114,12 @@ def parse_stations(log: DataFrame, keep: tuple[str, ...] = ("message_id", "arriv
 
 
 def reject_messages(log: DataFrame, keep: tuple[str, ...] = ("message_id", "arrival_ts")) -> DataFrame:
-    """The quarantine: deliveries whose line cannot form a station record."""
-    return reject_split(split_log(log, keep), keep)
+    """The quarantine: deliveries whose line cannot form a station record.
+
+    Regular lines are told by one match, so only the few others are split.
+    """
+    lines = decode_messages(log, keep).where(~F.col("line").rlike(REGULAR_LINE))
+    return reject_split(drop_empty(split_payloads(lines)), keep)
 
 
 def field_quality_flags() -> list[Column]:

@@ -35,7 +35,7 @@ from stationflow.streaming.window_metrics import (
 )
 
 # How far an arrival may lie behind the newest one and still count in its windows.
-LATENESS = "4 hours"
+LATENESS_S = 4 * 3600
 
 
 def stations_in_time(spark: SparkSession, log_dir: str, batch_bytes: int = 16 << 30) -> DataFrame:
@@ -45,7 +45,7 @@ def stations_in_time(spark: SparkSession, log_dir: str, batch_bytes: int = 16 <<
     readable or not.
     """
     log = stream_message_log(spark, log_dir, batch_bytes)
-    return parse_stations(log.withWatermark("arrival_ts", LATENESS))
+    return parse_stations(log.withWatermark("arrival_ts", f"{LATENESS_S} seconds"))
 
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -148,20 +148,13 @@ def read_queue_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_level_stream(
     spark: SparkSession, log_dir: str, root: str, minutes: float, trigger: dict, batch_bytes: int = 16 << 30
 ) -> DataFrame:
-    """Archive the log and add its closed windows to the level tables below ``root``, side by side.
+    """Archive the log and add its closed windows to the level tables below ``root``, batch by batch.
 
-    Both queries go on from their checkpoints when run again, and both stop after ``minutes``
-    (0: when they end or are stopped) or when one fails. Returns the level tables.
+    The query goes on from its checkpoint when run again, and stops after ``minutes`` (0: when it
+    ends or is stopped). Returns the level tables.
     """
-    archived = start_ingest(
-        stream_message_log(spark, log_dir, batch_bytes), os.path.join(root, "archive"), os.path.join(root, "quarantine"),
-        os.path.join(root, "archive-checkpoint"), stamp=True, trigger=trigger,
-    )
-    levels = start_level_tables(
-        stations_in_time(spark, log_dir, batch_bytes), os.path.join(root, "levels"),
-        os.path.join(root, "levels-checkpoint"), trigger,
-    )
-    run_for([archived, levels], minutes)
+    log = stream_message_log(spark, log_dir, batch_bytes)
+    run_for([start_level_tables(log, root, os.path.join(root, "checkpoint"), LATENESS_S, trigger)], minutes)
     return read_level_tables(spark, os.path.join(root, "levels"))
 
 

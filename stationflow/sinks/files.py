@@ -102,6 +102,14 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_matching(spark: SparkSession, pattern: str, schema) -> DataFrame:
+    """Read the folders of an output that match ``pattern``, without listing its others; empty if none does."""
+    fs, jpattern = _fs(spark, pattern)
+    if not fs.globStatus(jpattern):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(pattern)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small text file, whole."""
     return spark.read.text(path, wholetext=True).first()[0]

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.stamps import write_stamp
-from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts
+from stationflow.operators.metrics import METRIC_COLUMNS, metrics_from_counts, pane_counts
 from stationflow.operators.ranking import N
-from stationflow.operators.windows import window_column
+from stationflow.operators.windows import assign_windows, window_column
 from stationflow.session import new_run_dir, stage_table
-from stationflow.sinks.files import exists, read_back, remove_own_folder
+from stationflow.sinks.files import exists, overwrite_partitions, read_back, remove_own_folder
 from stationflow.sinks.outputs import (
     AVERAGE_DIR,
     AVERAGE_OUTPUT,
@@ -22,8 +22,11 @@ from stationflow.sinks.outputs import (
     MINMAX_OUTPUT,
     metric_tables,
 )
+from stationflow.streaming.ingest import start_ingest
 from stationflow.streaming.sinks import write_batch
 
+# Windows of the level tables: 10 minutes sliding by 5.
+WINDOW_S, SLIDE_S = 600, 300
 # Names of the level tables in the warehouse.
 LEVEL_TABLES = {MINMAX_DIR: "min__and_max_levels", AVERAGE_DIR: "average_level", MEDIAN_DIR: "median_level"}
 
@@ -106,28 +109,65 @@ def read_open_windows(spark, checkpoint_path: str, with_stamp: bool = True) -> D
 
 
 def start_level_tables(
-    stations: DataFrame, out_dir: str, checkpoint_path: str, trigger: dict | None = None
+    log_stream: DataFrame, root: str, checkpoint_path: str, lateness_s: int, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the query that adds each closed 10-minute window to the three level tables below ``out_dir``.
+    """Start the query that archives the log and adds each closed 10-minute window to the three level tables.
 
-    A batch's rows lie in partitions of its own in each table. A batch that failed between two
-    tables is run again and replaces what it had written, so each window is in each table once.
+    The log is parsed once, into ``archive`` and ``quarantine`` below ``root``; windows are counted from
+    the archived rows. A window closes once a delivery arrives ``lateness_s`` after its end. A batch's rows
+    lie in partitions of its own in each table below ``levels``. A batch that failed between two tables is
+    run again and replaces what it had written, so each window is in each table once.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counted, computed = new_run_dir(spark, "closed-window-counts"), new_run_dir(spark, "closed-window-metrics")
-        batch.write.parquet(counted)
-        metrics = metrics_of_closed_windows(spark.read.schema(batch.schema).parquet(counted))
-        metrics.write.parquet(computed)
-        for name, rows in metric_tables(spark.read.schema(metrics.schema).parquet(computed)).items():
-            write_batch(rows, batch_id, f"{out_dir}/{name}")
-        remove_own_folder(spark, counted)
-        remove_own_folder(spark, computed)
-
-    counts = closed_window_counts(stations, 600, 300)
-    writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_path)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    def add(rows: DataFrame, batch_id: int, newest: int | None) -> None:
+        add_closed_windows(rows, batch_id, newest, f"{root}/levels", f"{root}/open-panes", lateness_s)
+
+    return start_ingest(
+        log_stream, f"{root}/archive", f"{root}/quarantine", checkpoint_path, stamp=True, trigger=trigger, then=add
+    )
+
+
+def add_closed_windows(
+    rows: DataFrame, batch_id: int, newest: int | None, out_dir: str, open_dir: str, lateness_s: int
+) -> None:
+    """Add the windows that a batch closes to the level tables, and keep the counts of the open ones.
+
+    Rows are counted per 5-minute pane. Only panes of windows still open are carried to the next batch, in
+    ``open_dir``, so a long backlog passes through as an ordinary job and what is carried stays small. Two
+    places there take turns: a batch reads what the one before it left and can be run again. A row without
+    elevation holds the newest arrival so far as its pane.
+    """
+    spark = rows.sparkSession
+    counts, before = pane_counts(rows, SLIDE_S), None
+    if batch_id > 0:
+        left = spark.read.schema(counts.schema).parquet(f"{open_dir}/turn={(batch_id - 1) % 2}")
+        before = left.where(F.col("elevation").isNull()).select(F.unix_micros("pane")).first()[0]
+        counts = counts.unionByName(left.where(F.col("elevation").isNotNull()))
+    newest = max((t for t in (before, newest) if t is not None), default=None)
+    counted, computed = new_run_dir(spark, "pane-counts"), new_run_dir(spark, "closed-window-metrics")
+    counts.write.parquet(counted)
+    counts = spark.read.schema(counts.schema).parquet(counted)
+
+    def closed(end: Column, time: int | None) -> Column:
+        return F.lit(False) if time is None else F.unix_micros(end) <= time - lateness_s * 1_000_000
+
+    windows = assign_windows(counts, "pane", WINDOW_S, SLIDE_S).where(
+        closed(F.col("window_end"), newest) & ~closed(F.col("window_end"), before)
+    )
+    metrics = metrics_from_counts(windows, ["window_start", "window_end"])
+    metrics = metrics.withColumn("timestamp", write_stamp(F.col("window_end")))
+    metrics.write.parquet(computed)
+    for name, level_rows in metric_tables(spark.read.schema(metrics.schema).parquet(computed)).items():
+        write_batch(level_rows, batch_id, f"{out_dir}/{name}")
+    last_end = F.col("pane") + F.make_dt_interval(secs=F.lit(WINDOW_S))
+    time = spark.range(1).select(
+        F.timestamp_micros(F.lit(newest).cast("long")).alias("pane"), F.lit(None).cast("int").alias("id"),
+        F.lit(None).cast("int").alias("elevation"), F.lit(0).cast("long").alias(N),
+    )
+    still_open = counts.where(~closed(last_end, newest)).unionByName(time)
+    overwrite_partitions(still_open.withColumn("turn", F.lit(batch_id % 2)), open_dir, ["turn"])
+    remove_own_folder(spark, counted)
+    remove_own_folder(spark, computed)
 
 
 def read_level_tables(spark, out_dir: str) -> DataFrame:

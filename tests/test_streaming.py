@@ -137,6 +137,47 @@ def test_level_tables_hold_each_closed_window_once(spark, small_dir, scratch):
     assert values.exceptAll(metrics.select(*values.columns)).count() == 0
 
 
+def test_level_stream_carries_open_windows_only(spark, scratch):
+    """Closed windows leave what is carried between batches, and a batch that is run again changes nothing."""
+    from stationflow.plans.streams import LATENESS_S, run_level_stream
+    from stationflow.streaming.window_metrics import add_closed_windows, read_level_tables
+
+    # Made-up log of four files: two stations, an unreadable line six hours later, a station after it, no time at all.
+    files = [[(100, b'1,"a","b",1,2,10'), (400, b'2,"a","b",1,2,20')], [(21700, b"no,station")],
+             [(21800, b'3,"a","b",1,2,30')], [(None, b'4,"a","b",1,2,40')]]
+    for rows in files:
+        log = spark.createDataFrame([(k, s, v) for k, (s, v) in enumerate(rows)], "message_id long, s long, value binary")
+        log.select("message_id", F.timestamp_seconds("s").alias("arrival_ts"), "value").coalesce(1).write.mode("append").parquet(scratch + "/log")
+    root = scratch + "/run"
+
+    def found():
+        rows = read_level_tables(spark, root + "/levels").where("level_table = 'average_level'").collect()
+        return sorted((int(r.window_start.timestamp()), r.avg_elevation) for r in rows)
+
+    for _ in range(2):
+        run_level_stream(spark, scratch + "/log", root, 0, {"availableNow": True}, batch_bytes=1)
+        assert found() == [(-300, 10.0), (0, 15.0), (300, 20.0)]
+    assert read_table(spark, root + "/archive", stamp=True).count() == 4
+    carried = spark.read.parquet(root + "/open-panes/turn=1").where("elevation is not null").collect()
+    assert [(int(r.pane.timestamp()), r.id) for r in carried] == [(21600, 3)]
+
+    nothing = spark.createDataFrame([], "arrival_ts timestamp, id int, elevation int")
+    for _ in range(2):
+        add_closed_windows(nothing, 4, (22200 + LATENESS_S) * 1_000_000, root + "/levels", root + "/open-panes", LATENESS_S)
+        assert found()[3:] == [(21300, 30.0), (21600, 30.0)]
+
+
+def test_regular_lines_are_never_rejected(spark):
+    from stationflow.operators.ingest import reject_messages, reject_split, split_log
+
+    # Made-up lines, regular and not.
+    lines = ['1,"a","b, c",1,2,3', '1,"a","b",1,2,', '1,"a","b",1,2', '1,"a,"b",1,2,3', '1,"a""x","b",1,2,3', ',"","",,,3', "1,2,3,4,5,6",
+             '1,"a","b",1,2,3\n', '1,"a,b,c,d,e",3', ",,,,,", " ", "", None, '1,"a","b",1,2,3,,', '1,"a","b",1,"2,3"']
+    log = spark.createDataFrame([(k, None if v is None else v.encode()) for k, v in enumerate(lines)], "message_id long, value binary")
+    got, want = reject_messages(log, ("message_id",)), reject_split(split_log(log, ("message_id",)), ("message_id",))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() >= 5
+
+
 def test_replay_equals_plain_python(spark, small_dir):
     from collections import defaultdict
 
